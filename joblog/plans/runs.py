@@ -347,7 +347,9 @@ def train_state_classifier(spark, data_dir):
     rows, _ = _training_rows(spark, data_dir)
     model = mdl.train(rows)
     mdl.save_model(model, work_dir(spark, "state_model"))
-    mdl.append_history(spark, mdl.loss_history(model, "Default-run"), work_dir(spark, "training_history"))
+    history = mdl.loss_history(model, "Default-run")
+    if history:
+        mdl.append_history(spark, history, work_dir(spark, "training_history"))
     return mdl.evaluate(model, rows)
 
 
@@ -366,7 +368,7 @@ def train_job_state_on_partition_only(spark, data_dir):
 
 def training_history(spark, data_dir):
     rows, _ = _training_rows(spark, data_dir)
-    model = mdl.train(rows)
+    model = mdl.train(rows, guard=False)
     return mdl.append_history(
         spark, mdl.loss_history(model, "Default-run"), work_dir(spark, "training_history")
     )
