@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from joblog.functions.times import MICROS_PER_SECOND, bucket_of
-from joblog.operators.jobs import allocations, has_interval, job_rows
-from joblog.operators.logs import log_rows
+from joblog.operators.jobs import JOB_ROWS_SQL, allocations, has_interval, job_rows
+from joblog.operators.logs import LOG_ROWS_SQL, log_rows
 
 # Width of the time buckets of the join key.  A day keeps the allocation side
 # small (a week-long job adds eight rows per host) while splitting a host's
@@ -112,3 +112,18 @@ def attribute_logs(logs_env: DataFrame, jobs_env: DataFrame, **join_options) ->
     return pairs.select(
         "log_id", "job_doc_id", "jobid", "host", "log_time", "job_start", "job_end"
     )
+
+
+# Reference SQL (DuckDB) of the matching pairs, after the job and log rows
+# common table expressions.
+PAIRS_SQL = r"""
+pairs AS (
+  SELECT l.log_id, l.host, l.log_time, l.severity, l.message, l._index AS log_index, l.index_day,
+         a.job_doc_id, a.jobid, a.state, a.exit_code, a.qos, a."partition", a.job_start, a.job_end,
+         a.cpu_hours, a.elapsed, a.queue_wait, a.ntasks, a.time_limit, a.total_cpus, a.total_nodes
+  FROM log_rows l JOIN job_allocs a
+    ON l.host = a.host AND l.log_time >= a.job_start AND l.log_time <= a.job_end
+)"""
+
+ATTRIBUTE_LOGS_SQL = f"""WITH {JOB_ROWS_SQL}, {LOG_ROWS_SQL}, {PAIRS_SQL}
+SELECT log_id, job_doc_id, jobid, host, log_time, job_start, job_end FROM pairs"""

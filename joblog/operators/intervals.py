@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from joblog.functions.times import MICROS_PER_DAY, bucket_of, micros
-from joblog.operators.jobs import allocations, distinct_jobs, has_interval, job_rows
+from joblog.operators.jobs import JOB_ROWS_SQL, allocations, distinct_jobs, has_interval, job_rows
 from joblog.operators.scan import running_totals
 
 
@@ -116,3 +116,60 @@ def overlapping_job_pairs(jobs_env: DataFrame, bucket_seconds: int = 86_400) ->
         start.alias("overlap_start"),
         F.least("job_end_a", "job_end_b").alias("overlap_end"),
     )
+
+
+# Reference SQL (DuckDB), as bodies following the job rows common table expressions.
+HOST_INTERVALS_SQL = """
+iv AS (
+  SELECT DISTINCT job_doc_id, jobid, host, job_start, job_end FROM job_allocs
+  WHERE job_start IS NOT NULL AND job_end IS NOT NULL AND job_start <= job_end
+)"""
+
+HOST_CONCURRENCY_SQL = """,
+ev AS (
+  SELECT host, job_start AS t, 0 AS kind, 1 AS delta FROM iv
+  UNION ALL SELECT host, job_end AS t, 1 AS kind, -1 AS delta FROM iv
+),
+run AS (
+  SELECT host, t, sum(delta) OVER (PARTITION BY host ORDER BY t, kind ROWS UNBOUNDED PRECEDING) AS open
+  FROM ev
+)
+SELECT c.host, c.n_jobs, CAST(p.m AS INTEGER) AS max_concurrent, p.t AS first_peak
+FROM (SELECT host, count(*) AS n_jobs FROM iv GROUP BY host) c
+JOIN (SELECT host, max(open) AS m, arg_min(t, (-open, t)) AS t FROM run GROUP BY host) p USING (host)"""
+
+OVERLAPPING_JOB_PAIRS_SQL = """
+SELECT a.host, a.job_doc_id AS job_a, b.job_doc_id AS job_b, a.jobid AS jobid_a, b.jobid AS jobid_b,
+       greatest(a.job_start, b.job_start) AS overlap_start, least(a.job_end, b.job_end) AS overlap_end
+FROM iv a JOIN iv b ON a.host = b.host AND a.job_doc_id < b.job_doc_id
+  AND a.job_start <= b.job_end AND b.job_start <= a.job_end"""
+
+HOST_BUSY_SECONDS_DAILY_SQL = """,
+marked AS (
+  SELECT *, CASE WHEN job_start > max(job_end) OVER (PARTITION BY host ORDER BY job_start, job_end
+                                         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+                 OR row_number() OVER (PARTITION BY host ORDER BY job_start, job_end) = 1 THEN 1 ELSE 0 END AS new_island
+  FROM iv
+),
+islands AS (
+  SELECT host, min(job_start) AS s, max(job_end) AS e
+  FROM (SELECT *, sum(new_island) OVER (PARTITION BY host ORDER BY job_start, job_end ROWS UNBOUNDED PRECEDING) AS isl
+        FROM marked)
+  GROUP BY host, isl
+),
+busy AS (
+  SELECT host, CAST(d AS DATE) AS day,
+         sum(epoch_us(least(e, d + INTERVAL 1 DAY)) - epoch_us(greatest(s, d))) / 1e6 AS busy_seconds
+  FROM (SELECT *, unnest(generate_series(date_trunc('day', s), date_trunc('day', e), INTERVAL 1 DAY)) AS d FROM islands)
+  GROUP BY ALL
+),
+touch AS (
+  SELECT host, CAST(d AS DATE) AS day, count(DISTINCT job_doc_id) AS n_jobs
+  FROM (SELECT *, unnest(generate_series(date_trunc('day', job_start), date_trunc('day', job_end), INTERVAL 1 DAY)) AS d FROM iv)
+  GROUP BY ALL
+)
+SELECT b.host, b.day, b.busy_seconds, t.n_jobs FROM busy b JOIN touch t USING (host, day) WHERE b.busy_seconds > 0"""
+
+HOST_CONCURRENCY_SQL = f"WITH {JOB_ROWS_SQL}, {HOST_INTERVALS_SQL}{HOST_CONCURRENCY_SQL}"
+OVERLAPPING_JOB_PAIRS_SQL = f"WITH {JOB_ROWS_SQL}, {HOST_INTERVALS_SQL}{OVERLAPPING_JOB_PAIRS_SQL}"
+HOST_BUSY_SECONDS_DAILY_SQL = f"WITH {JOB_ROWS_SQL}, {HOST_INTERVALS_SQL}{HOST_BUSY_SECONDS_DAILY_SQL}"

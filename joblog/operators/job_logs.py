@@ -14,9 +14,9 @@ from joblog.functions.labels import (
     normalise_severity,
 )
 from joblog.functions.times import MICROS_PER_SECOND, micros, seconds_between, utc_date
-from joblog.operators.attribution import attribute, job_side, log_side, matched_pairs
-from joblog.operators.jobs import allocations, distinct_jobs, has_interval, job_rows
-from joblog.operators.logs import distinct_logs, log_rows
+from joblog.operators.attribution import PAIRS_SQL, attribute, job_side, log_side, matched_pairs
+from joblog.operators.jobs import JOB_ROWS_SQL, allocations, distinct_jobs, has_interval, job_rows
+from joblog.operators.logs import LOG_ROWS_SQL, distinct_logs, log_rows
 
 
 def severity_by_job_state(logs_env: DataFrame, jobs_env: DataFrame, **join) -> DataFrame:
@@ -237,3 +237,112 @@ def hot_host_share(logs_env: DataFrame, jobs_env: DataFrame, **join) -> DataFram
         F.coalesce("hot.p", F.lit(0)).cast("long").alias("pair_rows"),
         F.when(F.col("all_pairs") > 0, F.coalesce("hot.p", F.lit(0)) / F.col("all_pairs")).alias("pair_share"),
     )
+
+
+# Reference SQL (DuckDB) of the queries above, as bodies following the job,
+# log and pair common table expressions.
+ERROR_SQL = "lower(trim(severity)) IN ('err', 'error', 'crit', 'alert', 'emerg')"
+ELIGIBLE_JOBS_SQL = r"""
+eligible AS (
+  SELECT DISTINCT ON (job_doc_id) job_doc_id, jobid, state, len(hosts) AS n_hosts, job_start, job_end
+  FROM job_hosts
+  WHERE job_start IS NOT NULL AND job_end IS NOT NULL AND job_start <= job_end AND len(hosts) > 0
+)"""
+
+SEVERITY_BY_JOB_STATE_SQL = "SELECT state, severity, count(*) AS n_lines FROM pairs GROUP BY ALL"
+
+JOB_LOG_SUMMARY_SQL = f"""SELECT job_doc_id, any_value(jobid) AS jobid, count(*) AS n_lines,
+       count(*) FILTER (WHERE {ERROR_SQL}) AS n_error_lines, count(DISTINCT host) AS n_hosts,
+       min(log_time) AS first_log_time, max(log_time) AS last_log_time
+FROM pairs GROUP BY job_doc_id"""
+
+JOBS_WITHOUT_LOGS_SQL = """SELECT job_doc_id, jobid, state, CAST(n_hosts AS INTEGER) AS n_hosts, job_start, job_end
+FROM eligible WHERE job_doc_id NOT IN (SELECT job_doc_id FROM pairs)"""
+
+UNATTRIBUTED_LOGS_BY_HOST_DAY_SQL = """SELECT host, CAST(log_time AS DATE) AS day, count(*) AS n_lines
+FROM log_rows WHERE host IS NOT NULL AND log_time IS NOT NULL AND log_id NOT IN (SELECT log_id FROM pairs)
+GROUP BY ALL"""
+
+SEVERITY_MIX_BY_PARTITION_SQL = """SELECT "partition", severity, n_lines, n_lines / sum(n_lines) OVER (PARTITION BY "partition") AS share
+FROM (SELECT "partition", CASE lower(trim(severity)) WHEN 'error' THEN 'err' WHEN 'warn' THEN 'warning'
+                                 ELSE lower(trim(severity)) END AS severity, count(*) AS n_lines
+      FROM pairs GROUP BY ALL)"""
+
+FIRST_ERROR_OFFSET_SQL = f"""SELECT job_doc_id, any_value(jobid) AS jobid, any_value(state) AS state,
+       min(log_time) AS first_error_time,
+       (epoch_us(min(log_time)) - epoch_us(any_value(job_start))) / 1e6 AS offset_seconds,
+       arg_min(host, (epoch_us(log_time), host)) AS error_host
+FROM pairs WHERE {ERROR_SQL} GROUP BY job_doc_id"""
+
+MENTIONED_JOB_CONSISTENCY_SQL = r"""
+SELECT m.log_id, m.mentioned_jobid,
+       m.mentioned_jobid IN (SELECT jobid FROM job_rows WHERE jobid IS NOT NULL) AS known,
+       coalesce(bool_or(p.jobid = m.mentioned_jobid), false) AS attributed,
+       count(DISTINCT p.jobid) AS n_attributed_jobs
+FROM (SELECT log_id, CAST(nullif(regexp_extract(message, '(?:StepId=|[Jj]ob |JOB )(\d+)', 1), '') AS BIGINT) AS mentioned_jobid
+      FROM log_distinct) m
+LEFT JOIN pairs p ON p.log_id = m.log_id
+WHERE m.mentioned_jobid IS NOT NULL
+GROUP BY m.log_id, m.mentioned_jobid"""
+
+UNMATCHED_JOB_HOSTS_SQL = r"""
+SELECT a.host, count(DISTINCT a.job_doc_id) AS n_jobs,
+       regexp_replace(split_part(lower(trim(a.host)), '.', 1), '(^|[^0-9])0+([0-9]+)$', '\1\2') IN (
+         SELECT regexp_replace(split_part(lower(trim(host)), '.', 1), '(^|[^0-9])0+([0-9]+)$', '\1\2')
+         FROM log_rows WHERE host IS NOT NULL) AS alt_spelling
+FROM job_allocs a
+WHERE a.host NOT IN (SELECT host FROM log_rows WHERE host IS NOT NULL)
+GROUP BY a.host"""
+
+PRE_END_ERROR_LINES_SQL = f"""SELECT e.job_doc_id, e.jobid, e.state, count(p.log_id) AS n_lines,
+       count(p.log_id) FILTER (WHERE p.log_time >= p.job_end - INTERVAL 30 MINUTE) AS n_final_lines,
+       count(p.log_id) FILTER (WHERE p.log_time >= p.job_end - INTERVAL 30 MINUTE AND {ERROR_SQL.replace('severity', 'p.severity')}) AS n_final_errors
+FROM eligible e LEFT JOIN pairs p ON p.job_doc_id = e.job_doc_id
+GROUP BY e.job_doc_id, e.jobid, e.state"""
+
+NODE_FAIL_PRECURSORS_SQL = r"""
+SELECT h.job_doc_id, h.host, h.jobid,
+       count(l.log_id) FILTER (WHERE lower(trim(l.severity)) IN ('crit', 'alert', 'emerg')) AS n_crit,
+       count(l.log_id) FILTER (WHERE lower(trim(l.severity)) IN ('err', 'error')) AS n_err
+FROM (SELECT DISTINCT job_doc_id, jobid, host, job_end FROM job_allocs WHERE state = 'NODE_FAIL' AND job_end IS NOT NULL) h
+LEFT JOIN log_distinct l
+  ON l.host = h.host AND l.log_time >= h.job_end - INTERVAL 1 HOUR AND l.log_time <= h.job_end
+GROUP BY h.job_doc_id, h.host, h.jobid"""
+
+OOM_EVIDENCE_BY_STATE_SQL = """SELECT state, count(*) AS n_jobs, count(*) FILTER (WHERE oom) AS n_with_oom,
+       count(*) FILTER (WHERE oom) / count(*) AS share
+FROM (SELECT e.*, e.job_doc_id IN (SELECT job_doc_id FROM pairs
+                                   WHERE message LIKE '%Out of memory%' OR message LIKE '%oom_kill%') AS oom
+      FROM eligible e)
+GROUP BY state"""
+
+HOT_HOST_SHARE_SQL = """SELECT h.host AS hot_host, h.n AS log_rows, h.n / (SELECT count(*) FROM log_rows) AS log_share,
+       (SELECT count(*) FROM pairs WHERE host = h.host) AS pair_rows,
+       CASE WHEN (SELECT count(*) FROM pairs) > 0
+            THEN (SELECT count(*) FROM pairs WHERE host = h.host) / (SELECT count(*) FROM pairs) END AS pair_share
+FROM (SELECT host, count(*) AS n FROM log_rows WHERE host IS NOT NULL GROUP BY host
+      ORDER BY n DESC, host LIMIT 1) h"""
+
+JOB_HOLDOUT_SPLIT_SQL = """SELECT jobid, count(*) AS n_rows,
+       coalesce(substr(md5(CAST(jobid AS VARCHAR)), 1, 8) < '33333333', false) AS is_test
+FROM pairs GROUP BY jobid"""
+
+
+def _with_pairs(body: str) -> str:
+    """A full statement: job rows, log rows, pairs and eligible jobs, then ``body``."""
+    return f"WITH {JOB_ROWS_SQL}, {LOG_ROWS_SQL}, {PAIRS_SQL}, {ELIGIBLE_JOBS_SQL}\n{body}"
+
+
+SEVERITY_BY_JOB_STATE_SQL = _with_pairs(SEVERITY_BY_JOB_STATE_SQL)
+JOB_LOG_SUMMARY_SQL = _with_pairs(JOB_LOG_SUMMARY_SQL)
+JOBS_WITHOUT_LOGS_SQL = _with_pairs(JOBS_WITHOUT_LOGS_SQL)
+UNATTRIBUTED_LOGS_BY_HOST_DAY_SQL = _with_pairs(UNATTRIBUTED_LOGS_BY_HOST_DAY_SQL)
+SEVERITY_MIX_BY_PARTITION_SQL = _with_pairs(SEVERITY_MIX_BY_PARTITION_SQL)
+FIRST_ERROR_OFFSET_SQL = _with_pairs(FIRST_ERROR_OFFSET_SQL)
+MENTIONED_JOB_CONSISTENCY_SQL = _with_pairs(MENTIONED_JOB_CONSISTENCY_SQL)
+UNMATCHED_JOB_HOSTS_SQL = _with_pairs(UNMATCHED_JOB_HOSTS_SQL)
+PRE_END_ERROR_LINES_SQL = _with_pairs(PRE_END_ERROR_LINES_SQL)
+NODE_FAIL_PRECURSORS_SQL = _with_pairs(NODE_FAIL_PRECURSORS_SQL)
+OOM_EVIDENCE_BY_STATE_SQL = _with_pairs(OOM_EVIDENCE_BY_STATE_SQL)
+HOT_HOST_SHARE_SQL = _with_pairs(HOT_HOST_SHARE_SQL)
+JOB_HOLDOUT_SPLIT_SQL = _with_pairs(JOB_HOLDOUT_SPLIT_SQL)

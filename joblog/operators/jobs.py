@@ -313,3 +313,124 @@ def job_record_checks(jobs: DataFrame) -> DataFrame:
         "job_doc_id", "jobid", F.explode(F.filter(rules, lambda r: r.isNotNull())).alias("rule")
     )
 
+
+
+# Reference SQL (DuckDB) of the flattened job rows and their host entries,
+# used as common table expressions by the queries' reference SQL.
+JOB_ROWS_SQL = r"""
+job_rows AS (
+  SELECT _id AS job_doc_id, _index, _source.jobid AS jobid, _source.nodes AS nodes,
+         _source."@start" AS start_raw, _source."@end" AS end_raw,
+         CASE WHEN regexp_full_match(_source."@start", '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}')
+              THEN try_strptime(_source."@start", '%Y-%m-%dT%H:%M:%S') END AS job_start,
+         CASE WHEN regexp_full_match(_source."@end", '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}')
+              THEN try_strptime(_source."@end", '%Y-%m-%dT%H:%M:%S') END AS job_end,
+         _source.state AS state, _source.exit_code AS exit_code, _source.qos AS qos,
+         _source."partition" AS "partition", _source.cpu_hours AS cpu_hours, _source.elapsed AS elapsed,
+         _source."@queue_wait" AS queue_wait, _source.time_limit AS time_limit, _source.ntasks AS ntasks,
+         _source.total_cpus AS total_cpus, _source.total_nodes AS total_nodes
+  FROM slurm_jobs
+),
+job_hosts AS (
+  SELECT *,
+    CASE
+      WHEN nodes IS NULL THEN NULL
+      WHEN regexp_matches(nodes, '^[A-Za-z]+\[[0-9,\-]+\]') THEN
+        CASE WHEN list_bool_and(list_transform(
+                 string_split(regexp_extract(nodes, '^[A-Za-z]+\[([0-9,\-]+)\]', 1), ','),
+                 lambda x: regexp_full_match(x, '[0-9]{1,18}(-[0-9]{1,18})?')))
+        THEN flatten(list_transform(
+                 string_split(regexp_extract(nodes, '^[A-Za-z]+\[([0-9,\-]+)\]', 1), ','),
+                 lambda x: CASE
+                   WHEN CAST(split_part(x, '-', 1) AS BIGINT) <= CAST(split_part(x || '-' || x, '-', 2) AS BIGINT)
+                   THEN list_transform(
+                          range(CAST(split_part(x, '-', 1) AS BIGINT), CAST(split_part(x || '-' || x, '-', 2) AS BIGINT) + 1),
+                          lambda n: regexp_extract(nodes, '^([A-Za-z]+)\[', 1) || printf('%04d', n))
+                   ELSE [] END))
+        END
+      ELSE [nodes]
+    END AS hosts
+  FROM job_rows
+),
+job_allocs AS (
+  SELECT * EXCLUDE (hosts, h, p), h AS host, CAST(p AS INTEGER) AS position
+  FROM (SELECT *, unnest(hosts) AS h, generate_subscripts(hosts, 1) - 1 AS p FROM job_hosts WHERE len(hosts) > 0)
+)"""
+
+EXPAND_JOB_HOSTS_SQL = f"""WITH {JOB_ROWS_SQL}
+SELECT job_doc_id, jobid, position, host FROM job_allocs"""
+
+# One current record per jobid: greatest start (null lowest), then greatest _id.
+LATEST_JOBS_SQL = r"""
+latest AS (
+  SELECT * FROM (
+    SELECT *, count(DISTINCT job_doc_id) OVER (PARTITION BY jobid) AS n_records,
+           row_number() OVER (PARTITION BY jobid ORDER BY job_start DESC NULLS LAST, job_doc_id DESC) AS rk
+    FROM job_rows WHERE jobid IS NOT NULL) WHERE rk = 1
+),
+latest_norm AS (
+  SELECT * REPLACE (CASE WHEN upper(trim(state)) LIKE 'CANCELLED%' THEN 'CANCELLED' ELSE upper(trim(state)) END AS state)
+  FROM latest
+)"""
+
+LATEST_JOB_RECORDS_SQL = f"""WITH {JOB_ROWS_SQL}, {LATEST_JOBS_SQL}
+SELECT jobid, job_doc_id, n_records, nodes, state, exit_code, "partition", qos, job_start AS start_time,
+       job_end AS end_time, elapsed, time_limit, total_nodes, total_cpus, cpu_hours FROM latest"""
+
+JOB_STATE_COUNTS_SQL = f"""WITH {JOB_ROWS_SQL}, {LATEST_JOBS_SQL}
+SELECT "partition", state, count(*) AS n_jobs FROM latest_norm GROUP BY ALL"""
+
+JOB_RUNTIME_STATS_SQL = f"""WITH {JOB_ROWS_SQL}, {LATEST_JOBS_SQL}
+SELECT "partition", state, avg(elapsed) AS mean_elapsed, stddev_samp(elapsed) AS std_elapsed,
+       min(elapsed) AS min_elapsed, max(elapsed) AS max_elapsed, count(*) AS n_jobs
+FROM latest_norm WHERE elapsed IS NOT NULL GROUP BY ALL ORDER BY "partition" NULLS FIRST, state NULLS FIRST"""
+
+EXIT_CODE_BREAKDOWN_SQL = f"""WITH {JOB_ROWS_SQL}, {LATEST_JOBS_SQL}
+SELECT "partition", state, exit_code,
+       CASE WHEN regexp_full_match(exit_code, '\\d+:\\d+') THEN CAST(split_part(exit_code, ':', 1) AS INTEGER) END AS exit_status,
+       CASE WHEN regexp_full_match(exit_code, '\\d+:\\d+') THEN CAST(split_part(exit_code, ':', 2) AS INTEGER) END AS signal,
+       count(*) AS n_jobs
+FROM latest_norm GROUP BY ALL"""
+
+TIME_LIMIT_USAGE_SQL = f"""WITH {JOB_ROWS_SQL}, {LATEST_JOBS_SQL}
+SELECT "partition", state, count(*) AS n_jobs, avg(elapsed / time_limit) AS mean_usage,
+       count(*) FILTER (WHERE elapsed / time_limit >= 0.9) AS n_over_90,
+       count(*) FILTER (WHERE elapsed > time_limit) AS n_over_limit
+FROM latest_norm WHERE elapsed IS NOT NULL AND time_limit > 0 GROUP BY ALL"""
+
+HOST_OUTCOMES_SQL = r"""
+host_outcomes AS (
+  SELECT host, count(*) AS n_jobs,
+         count(*) FILTER (WHERE upper(trim(state)) IN ('FAILED', 'NODE_FAIL', 'OUT_OF_MEMORY', 'TIMEOUT')) AS n_failed,
+         count(*) FILTER (WHERE upper(trim(state)) = 'NODE_FAIL') AS n_node_fail
+  FROM (SELECT DISTINCT l.jobid, a.host, l.state FROM latest l JOIN job_allocs a ON a.job_doc_id = l.job_doc_id)
+  GROUP BY host
+)"""
+
+FAILURE_RATE_BY_HOST_SQL = f"""WITH {JOB_ROWS_SQL}, {LATEST_JOBS_SQL}, {HOST_OUTCOMES_SQL}
+SELECT host, n_jobs, n_failed, n_node_fail, n_failed / n_jobs AS failure_rate FROM host_outcomes"""
+
+TOP_NODE_FAIL_HOSTS_SQL = f"""WITH {JOB_ROWS_SQL}, {LATEST_JOBS_SQL}, {HOST_OUTCOMES_SQL}
+SELECT CAST(row_number() OVER (ORDER BY n_node_fail DESC, n_jobs DESC, host) AS INTEGER) AS rank, host, n_node_fail, n_jobs
+FROM host_outcomes WHERE n_node_fail > 0 ORDER BY rank LIMIT 20"""
+
+REQUEUED_JOBS_SQL = f"""WITH {JOB_ROWS_SQL}, d AS (SELECT DISTINCT ON (job_doc_id) * FROM job_rows WHERE jobid IS NOT NULL)
+SELECT jobid, count(*) AS n_attempts,
+       list(state ORDER BY job_start ASC NULLS FIRST, job_doc_id) AS states,
+       last(state ORDER BY job_start ASC NULLS FIRST, job_doc_id) AS final_state
+FROM d GROUP BY jobid HAVING count(*) >= 2"""
+
+INVALID_HOST_LISTS_SQL = f"""WITH {JOB_ROWS_SQL}
+SELECT job_doc_id, jobid, nodes,
+       CASE WHEN nodes IS NULL THEN 'null' WHEN hosts IS NULL THEN 'malformed' ELSE 'empty' END AS reason
+FROM job_hosts WHERE hosts IS NULL OR len(hosts) = 0"""
+
+CORE_HOURS_BY_PARTITION_DAY_SQL = f"""WITH {JOB_ROWS_SQL}, {LATEST_JOBS_SQL},
+days AS (
+  SELECT "partition", total_cpus, d,
+         epoch_us(least(job_end, d + INTERVAL 1 DAY)) - epoch_us(greatest(job_start, d)) AS us
+  FROM (SELECT *, unnest(generate_series(date_trunc('day', job_start), date_trunc('day', job_end), INTERVAL 1 DAY)) AS d
+        FROM latest WHERE job_start IS NOT NULL AND job_end IS NOT NULL AND job_start <= job_end AND total_cpus IS NOT NULL)
+)
+SELECT "partition", CAST(d AS DATE) AS day, sum(total_cpus * us / 3.6e9) AS core_hours, count(*) AS n_jobs
+FROM days WHERE total_cpus * us > 0 GROUP BY ALL"""

@@ -217,3 +217,81 @@ def sample_log_events(logs_env: DataFrame, fraction: float = 0.01, seed: int = 4
         F.col(f"{s}.program").alias("program"),
         F.col(f"{s}.message").alias("message"),
     )
+
+
+# Reference SQL (DuckDB) of the flattened log rows, used as a common table
+# expression by the queries' reference SQL.
+LOG_ROWS_SQL = r"""
+log_rows AS (
+  SELECT _id AS log_id, _index, _source."@timestamp" AS timestamp_raw,
+         CASE WHEN regexp_full_match(_source."@timestamp",
+                   '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})')
+              THEN make_timestamp(epoch_us(try_cast(_source."@timestamp" AS TIMESTAMPTZ))) END AS log_time,
+         _source.host AS host, _source.severity AS severity, _source.facility AS facility,
+         _source."program" AS "program", _source.message AS message, _source.tags AS tags,
+         CASE WHEN regexp_full_match(_index, 'logstash-\d{4}\.\d{2}\.\d{2}')
+              THEN CAST(try_strptime(substr(_index, 10), '%Y.%m.%d') AS DATE) END AS index_day
+  FROM log_events
+),
+log_distinct AS (SELECT DISTINCT ON (log_id) * FROM log_rows),
+log_norm AS (
+  SELECT * REPLACE (split_part(lower(trim(host)), '.', 1) AS host),
+         lower(trim(severity)) IN ('err', 'error', 'crit', 'alert', 'emerg') AS is_error,
+         coalesce(CASE lower(trim(severity)) WHEN 'error' THEN 'err' WHEN 'warn' THEN 'warning'
+                  ELSE lower(trim(severity)) END, 'unknown') AS sev
+  FROM log_distinct
+)"""
+
+DEDUPE_LOG_EVENTS_SQL = f"""WITH {LOG_ROWS_SQL}
+SELECT log_id, index_day, log_time, host, severity, facility, "program", message, tags FROM log_distinct"""
+
+DUPLICATE_LOG_REPORT_SQL = """SELECT _index, sum(c) AS n_rows, count(*) AS n_distinct, sum(c) - count(*) AS n_duplicate_rows,
+       max(c) AS max_copies
+FROM (SELECT _index, _id, count(*) AS c FROM log_events GROUP BY ALL) GROUP BY _index"""
+
+HOURLY_SEVERITY_COUNTS_SQL = f"""WITH {LOG_ROWS_SQL}
+SELECT date_trunc('hour', log_time) AS hour_start, sev AS severity, count(*) AS n_lines
+FROM log_norm WHERE log_time IS NOT NULL GROUP BY ALL"""
+
+LATE_LOG_ARRIVALS_SQL = f"""WITH {LOG_ROWS_SQL}
+SELECT index_day, CAST(index_day - CAST(log_time AS DATE) AS INTEGER) AS lag_days, count(*) AS n_lines
+FROM log_distinct WHERE log_time IS NOT NULL AND index_day IS NOT NULL GROUP BY ALL"""
+
+INVALID_LOG_TIMESTAMPS_SQL = f"""WITH {LOG_ROWS_SQL}
+SELECT _index, timestamp_raw AS raw_value, count(*) AS n_rows FROM log_rows WHERE log_time IS NULL GROUP BY ALL"""
+
+LOG_VOLUME_BY_HOST_DAY_SQL = f"""WITH {LOG_ROWS_SQL},
+per AS (
+  SELECT host, CAST(log_time AS DATE) AS day, count(*) AS n_lines, count(*) FILTER (WHERE is_error) AS n_error_lines
+  FROM log_norm WHERE host IS NOT NULL AND log_time IS NOT NULL GROUP BY ALL
+)
+SELECT *, n_lines / sum(n_lines) OVER (PARTITION BY day) AS share_of_day FROM per"""
+
+TOP_ERROR_HOSTS_SQL = f"""WITH {LOG_ROWS_SQL},
+per AS (SELECT host, count(*) FILTER (WHERE is_error) AS n_error_lines, count(*) AS n_lines
+        FROM log_norm WHERE host IS NOT NULL GROUP BY host)
+SELECT CAST(row_number() OVER (ORDER BY n_error_lines DESC, host) AS INTEGER) AS rank, host, n_error_lines, n_lines
+FROM per WHERE n_error_lines > 0 ORDER BY rank LIMIT 10"""
+
+HOST_SILENCE_GAPS_SQL = f"""WITH {LOG_ROWS_SQL},
+g AS (
+  SELECT host, log_time, lag(log_time) OVER (PARTITION BY host ORDER BY log_time) AS prev
+  FROM log_norm WHERE host IS NOT NULL AND log_time IS NOT NULL
+),
+ranked AS (
+  SELECT host, prev, (epoch_us(log_time) - epoch_us(prev)) / 1e6 AS gap,
+         row_number() OVER (PARTITION BY host ORDER BY epoch_us(log_time) - epoch_us(prev) DESC, prev) AS rk
+  FROM g WHERE prev IS NOT NULL
+)
+SELECT r.host, c.n_lines, r.gap AS max_gap_seconds, r.prev AS gap_start
+FROM ranked r JOIN (SELECT host, count(*) AS n_lines FROM g GROUP BY host) c USING (host) WHERE rk = 1"""
+
+PROGRAM_SEVERITY_MATRIX_SQL = f"""WITH {LOG_ROWS_SQL}
+SELECT "program",
+       count(*) FILTER (WHERE sev = 'debug') AS debug, count(*) FILTER (WHERE sev = 'info') AS info,
+       count(*) FILTER (WHERE sev = 'notice') AS notice, count(*) FILTER (WHERE sev = 'warning') AS warning,
+       count(*) FILTER (WHERE sev = 'err') AS err, count(*) FILTER (WHERE sev = 'crit') AS crit,
+       count(*) FILTER (WHERE sev = 'alert') AS alert, count(*) FILTER (WHERE sev = 'emerg') AS emerg,
+       count(*) FILTER (WHERE sev NOT IN ('debug', 'info', 'notice', 'warning', 'err', 'crit', 'alert', 'emerg')) AS other,
+       count(*) AS total
+FROM log_norm GROUP BY "program\""""
