@@ -295,3 +295,17 @@ SELECT "program",
        count(*) FILTER (WHERE sev NOT IN ('debug', 'info', 'notice', 'warning', 'err', 'crit', 'alert', 'emerg')) AS other,
        count(*) AS total
 FROM log_norm GROUP BY "program\""""
+
+# Lines counted by the streaming hourly job: those whose hour starts no
+# earlier than a day before their arrival (index) day.
+HOURLY_SEVERITY_WITH_LATENESS_SQL = f"""WITH {LOG_ROWS_SQL}
+SELECT date_trunc('hour', log_time) AS hour_start, sev AS severity, count(*) AS n_lines
+FROM log_norm
+WHERE log_time IS NOT NULL AND date_trunc('hour', log_time) >= CAST(index_day AS TIMESTAMP) - INTERVAL 1 DAY
+GROUP BY ALL"""
+
+ERROR_BURSTS_SQL = f"""WITH {LOG_ROWS_SQL}
+SELECT host, time_bucket(INTERVAL 10 MINUTE, log_time) AS window_start, count(*) AS n_errors,
+       min(log_time) AS first_error
+FROM log_norm WHERE host IS NOT NULL AND log_time IS NOT NULL AND is_error
+GROUP BY ALL HAVING count(*) >= 20"""

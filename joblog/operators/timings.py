@@ -112,3 +112,41 @@ def read_timings(spark: SparkSession, path: str) -> DataFrame:
     """Scan a timing table written by :func:`write_timings`; the empty last field is dropped."""
     df = spark.read.csv(path, sep=";", header=True, schema=TIMINGS_SCHEMA, enforceSchema=True)
     return df.drop("_c3")
+
+
+# Reference SQL (DuckDB) of the timing queries.
+RUNS_SQL = r"""
+runs AS (
+  SELECT CAST(regexp_extract(file_name, 'speed_up_analizes_(\d+)_(\d+)\.log', 1) AS INTEGER) AS nodes_number,
+         CAST(regexp_extract(file_name, 'speed_up_analizes_(\d+)_(\d+)\.log', 2) AS INTEGER) AS run_number,
+         CAST(regexp_extract(line, 'Time to process all files: ([0-9]+(\.[0-9]+)?) seconds', 1) AS DOUBLE) AS time
+  FROM run_logs
+  WHERE regexp_matches(line, 'Time to process all files: [0-9]+(\.[0-9]+)? seconds')
+    AND regexp_matches(file_name, 'speed_up_analizes_\d+_\d+\.log')
+)"""
+
+RUN_TIMINGS_TABLE_SQL = f"WITH {RUNS_SQL}\nSELECT nodes_number, run_number, time FROM runs"
+
+TIMING_REPORT_SQL = f"""WITH {RUNS_SQL}
+SELECT nodes_number, avg(time) AS mean, stddev_samp(time) AS std, min(time) AS min, max(time) AS max,
+       count(time) AS count
+FROM runs GROUP BY nodes_number ORDER BY nodes_number"""
+
+TIMING_MEAN_BY_NODES_SQL = f"""WITH {RUNS_SQL}
+SELECT nodes_number, avg(time) AS mean_time FROM runs GROUP BY nodes_number ORDER BY nodes_number"""
+
+SPEEDUP_BY_NODES_SQL = f"""WITH {RUNS_SQL},
+per AS (SELECT nodes_number, avg(time) AS mean_time, count(*) AS runs FROM runs GROUP BY nodes_number),
+base AS (SELECT nodes_number AS b, mean_time AS tb FROM per ORDER BY nodes_number LIMIT 1)
+SELECT nodes_number, mean_time, tb / mean_time AS speedup, tb / mean_time * b / nodes_number AS efficiency, runs
+FROM per, base ORDER BY nodes_number"""
+
+TIMING_OUTLIER_RUNS_SQL = f"""WITH {RUNS_SQL},
+s AS (SELECT nodes_number, avg(time) AS m, stddev_samp(time) AS sd FROM runs GROUP BY nodes_number)
+SELECT r.nodes_number, r.run_number, r.time, (r.time - s.m) / s.sd AS z
+FROM runs r JOIN s USING (nodes_number) WHERE s.sd > 0 AND abs(r.time - s.m) > 2 * s.sd"""
+
+UNRECOGNISED_RUN_LOGS_SQL = r"""SELECT file_name, count(*) AS n_timing_lines FROM run_logs
+WHERE regexp_matches(line, 'Time to process all files: [0-9]+(\.[0-9]+)? seconds')
+  AND NOT regexp_matches(file_name, 'speed_up_analizes_\d+_\d+\.log')
+GROUP BY file_name"""

@@ -241,3 +241,99 @@ def label_dictionary_table(logs_env: DataFrame, jobs_env: DataFrame, folder: str
     rows = attributed_rows(logs_env, jobs_env, **join).select(*LABEL_COLUMNS)
     save_dictionaries(fit_dictionaries(rows), f"{base}/dictionaries")
     return load_dictionaries(spark, f"{base}/dictionaries")
+
+
+# Reference SQL (DuckDB) of the feature table and its dictionaries, after the
+# job rows, log rows and pairs common table expressions.
+def _label_dictionary_sql(source: str) -> str:
+    """Dictionaries fitted over the rows of ``source``."""
+    return f"""
+dict AS (
+  SELECT column_name, label,
+         CAST(row_number() OVER (PARTITION BY column_name ORDER BY label_count DESC, label) - 1 AS DOUBLE) AS label_index,
+         label_count
+  FROM (SELECT column_name, label, count(*) AS label_count FROM (
+          SELECT 'severity' AS column_name, severity AS label FROM {source}
+          UNION ALL SELECT 'state', state FROM {source}
+          UNION ALL SELECT 'exit_code', exit_code FROM {source}
+          UNION ALL SELECT 'qos', qos FROM {source})
+        WHERE label IS NOT NULL GROUP BY ALL)
+),
+dict_size AS (
+  SELECT c AS column_name, (SELECT count(*) FROM dict d WHERE d.column_name = c) AS n
+  FROM (VALUES ('severity'), ('state'), ('exit_code'), ('qos')) t(c)
+)"""
+
+
+def _encode_sql(column: str) -> str:
+    return (
+        f"coalesce((SELECT label_index FROM dict d WHERE d.column_name = '{column}' AND d.label = r.{column}), "
+        f"(SELECT CAST(n AS DOUBLE) FROM dict_size s WHERE s.column_name = '{column}')) AS {column}_index"
+    )
+
+
+def _with_pairs(body: str) -> str:
+    from joblog.operators.attribution import PAIRS_SQL
+    from joblog.operators.jobs import JOB_ROWS_SQL
+    from joblog.operators.logs import LOG_ROWS_SQL
+
+    return f"WITH {JOB_ROWS_SQL}, {LOG_ROWS_SQL}, {PAIRS_SQL}, {body}"
+
+
+FEATURES_SQL_BODY = f"""{_label_dictionary_sql("pairs")},
+features AS (
+  SELECT r.host, CAST(year(r.log_time) AS INTEGER) AS year, CAST(month(r.log_time) AS INTEGER) AS month,
+         CAST(day(r.log_time) AS INTEGER) AS day, CAST(dayofweek(r.log_time) + 1 AS INTEGER) AS day_of_week,
+         CAST(hour(r.log_time) AS INTEGER) AS hour, CAST(minute(r.log_time) AS INTEGER) AS minute,
+         CAST(second(r.log_time) AS INTEGER) AS second, r.cpu_hours, r.elapsed, r.queue_wait, r.ntasks,
+         r."partition", r.time_limit, r.total_cpus, r.total_nodes,
+         {_encode_sql("severity")}, {_encode_sql("state")}, {_encode_sql("exit_code")}, {_encode_sql("qos")},
+         r.jobid, r.state IS NULL AS null_state
+  FROM pairs r
+)"""
+
+BUILD_FEATURES_SQL = _with_pairs(
+    FEATURES_SQL_BODY
+    + "\nSELECT * EXCLUDE (jobid, null_state) FROM features"
+)
+LABEL_DICTIONARIES_SQL = _with_pairs(
+    _label_dictionary_sql("pairs") + "\nSELECT column_name, label, label_index, label_count FROM dict"
+)
+STATE_CLASSES_SQL = _with_pairs(FEATURES_SQL_BODY + "\nSELECT DISTINCT state_index FROM features")
+STATE_CLASS_COUNT_SQL = _with_pairs(
+    FEATURES_SQL_BODY + "\nSELECT count(DISTINCT state_index) AS n_classes FROM features"
+)
+STATE_CLASS_DISTRIBUTION_SQL = _with_pairs(
+    FEATURES_SQL_BODY + "\nSELECT state_index, count(*) AS n_rows FROM features GROUP BY state_index"
+)
+FEATURE_TABLE_SHAPE_SQL = _with_pairs(
+    FEATURES_SQL_BODY + "\nSELECT count(*) AS n_rows, CAST(20 AS INTEGER) AS n_columns FROM features"
+)
+ENCODE_WITH_SAVED_DICTIONARIES_SQL = _with_pairs(
+    "early AS (SELECT * FROM pairs WHERE log_time < TIMESTAMP '2025-03-01 00:00:00'),"
+    + _label_dictionary_sql("early")
+    + f"""
+SELECT r.log_id, r.jobid, {_encode_sql("severity")}, {_encode_sql("state")}, {_encode_sql("exit_code")},
+       {_encode_sql("qos")}
+FROM pairs r WHERE r.log_time >= TIMESTAMP '2025-03-01 00:00:00'"""
+)
+INCREMENTAL_FEATURE_DAYS_SQL = _with_pairs(
+    "x AS (SELECT 1)\nSELECT index_day, log_id, jobid, host, severity, log_time, state FROM pairs WHERE index_day IS NOT NULL"
+)
+MAJORITY_CLASS_BASELINE_SQL = _with_pairs(
+    FEATURES_SQL_BODY
+    + """,
+rows AS (
+  SELECT state_index, coalesce(substr(md5(CAST(jobid AS VARCHAR)), 1, 8) < '33333333', false) AS is_test
+  FROM features WHERE NOT null_state
+),
+maj AS (
+  SELECT state_index, count(*) AS n FROM rows WHERE NOT is_test GROUP BY state_index
+  ORDER BY n DESC, state_index LIMIT 1
+)
+SELECT maj.state_index AS majority_index,
+       maj.n / (SELECT count(*) FROM rows WHERE NOT is_test) AS train_share,
+       (SELECT avg(CASE WHEN state_index = maj.state_index THEN 1.0 ELSE 0.0 END) FROM rows WHERE is_test) AS test_share,
+       (SELECT count(*) FROM rows WHERE is_test) AS n_test
+FROM maj"""
+)
