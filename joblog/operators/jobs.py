@@ -434,3 +434,16 @@ days AS (
 )
 SELECT "partition", CAST(d AS DATE) AS day, sum(total_cpus * us / 3.6e9) AS core_hours, count(*) AS n_jobs
 FROM days WHERE total_cpus * us > 0 GROUP BY ALL"""
+
+JOB_RECORD_CHECKS_SQL = f"""WITH {JOB_ROWS_SQL}
+SELECT job_doc_id, jobid, rule FROM (
+  SELECT job_doc_id, jobid, unnest(list_filter([
+    CASE WHEN start_raw IS NULL OR (job_start IS NULL AND start_raw <> 'Unknown') THEN 'bad_start' END,
+    CASE WHEN end_raw IS NULL OR (job_end IS NULL AND end_raw <> 'Unknown') THEN 'bad_end' END,
+    CASE WHEN job_end < job_start THEN 'inverted' END,
+    CASE WHEN abs(cpu_hours - total_cpus * elapsed / 3600.0) > 0.01 THEN 'cpu_hours' END,
+    CASE WHEN total_nodes IS NOT NULL AND len(hosts) > 0 AND total_nodes <> len(list_distinct(hosts))
+         THEN 'nodes_count' END
+  ], lambda x: x IS NOT NULL)) AS rule
+  FROM job_hosts
+)"""

@@ -57,3 +57,13 @@ def write_parquet(df: DataFrame, path: str, files: int | None = None) -> None:
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     """Scan a Parquet dataset with the schema stored in its footers."""
     return spark.read.parquet(path)
+
+
+def read_run_logs(spark: SparkSession, path: str) -> DataFrame:
+    """Scan a folder of benchmark driver logs as ``(file_name, line)`` rows."""
+    return read_text_files(spark, path)
+
+
+def preview(df: DataFrame, n: int = 20) -> tuple[str, DataFrame]:
+    """The schema as a tree and any ``n`` rows, for a quick look at a table."""
+    return df.schema.treeString(), df.limit(n)

@@ -18,6 +18,7 @@ CASES = {
     "requeued_jobs": jobs.REQUEUED_JOBS_SQL,
     "invalid_host_lists": jobs.INVALID_HOST_LISTS_SQL,
     "core_hours_by_partition_day": jobs.CORE_HOURS_BY_PARTITION_DAY_SQL,
+    "job_record_checks": jobs.JOB_RECORD_CHECKS_SQL,
     "severity_by_job_state": job_logs.SEVERITY_BY_JOB_STATE_SQL,
     "job_log_summary": job_logs.JOB_LOG_SUMMARY_SQL,
     "jobs_without_logs": job_logs.JOBS_WITHOUT_LOGS_SQL,
