@@ -22,8 +22,9 @@ from joblog.operators.logs import LOG_ROWS_SQL, log_rows
 # small (a week-long job adds eight rows per host) while splitting a host's
 # lines over one key per day.
 DEFAULT_BUCKET_SECONDS = 86_400
-# Largest allocation side, in rows, that the broadcast strategy will ship.
-MAX_BROADCAST_ROWS = 2_000_000
+# Largest allocation side, in rows, that is ever broadcast (about 100 bytes a
+# row after projection, so some 100 MB per executor at the limit).
+MAX_BROADCAST_ROWS = 1_000_000
 
 
 def attribute(
@@ -41,11 +42,13 @@ def attribute(
     through; the result has the log side's ``host``.  Rows with a null host,
     time or bound never match.
 
-    ``strategy``: ``auto`` lets the planner and AQE choose (AQE turns the
-    shuffle join into a broadcast at run time when the measured allocation
-    side is small); ``broadcast`` counts the allocation rows and broadcasts
-    only below ``max_broadcast_rows``, shuffling otherwise; ``shuffle`` forces
-    a sort-merge join on ``(host, bucket)``.
+    ``strategy``: ``auto`` counts the allocation rows (a pass over the small
+    job table) and broadcasts them when there are at most
+    ``max_broadcast_rows``, otherwise joins with a sort-merge join on
+    ``(host, bucket)`` whose skewed partitions AQE splits; ``broadcast``
+    always broadcasts; ``shuffle`` always sort-merges.  The planner's own
+    size estimate is never trusted for the broadcast, since it does not see
+    how many rows the host and bucket explosions add.
 
     ``how`` may be ``inner`` (the pairs), ``left_semi`` (log rows inside at
     least one job) or ``left_anti`` (log rows inside none).
@@ -62,12 +65,13 @@ def attribute(
             F.explode(F.sequence(bucket_of("job_start", unit), bucket_of("job_end", unit))),
         )
     )
+    if strategy == "auto":
+        strategy = "broadcast" if right.count() <= max_broadcast_rows else "shuffle"
     if strategy == "broadcast":
-        if right.count() <= max_broadcast_rows:
-            right = F.broadcast(right)
+        right = F.broadcast(right)
     elif strategy == "shuffle":
         right = right.hint("merge")
-    elif strategy != "auto":
+    else:
         raise ValueError(f"unknown strategy {strategy!r}")
     cond = (
         (left["host"] == right["_alloc_host"])
