@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from joblog.functions.times import MICROS_PER_SECOND, bucket_of
+from joblog.session import spread
 from joblog.operators.jobs import JOB_ROWS_SQL, allocations, has_interval, job_rows
 from joblog.operators.logs import LOG_ROWS_SQL, log_rows
 
@@ -69,6 +70,7 @@ def attribute(
         strategy = "broadcast" if right.count() <= max_broadcast_rows else "shuffle"
     if strategy == "broadcast":
         right = F.broadcast(right)
+        left = spread(left)
     elif strategy == "shuffle":
         right = right.hint("merge")
     else:

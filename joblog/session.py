@@ -44,3 +44,17 @@ def work_dir(spark: SparkSession, name: str) -> str:
 def table_path(sf_dir: str, name: str) -> str:
     """Path of one Parquet table inside a data folder."""
     return f"{sf_dir.rstrip('/')}/{name}.parquet"
+
+
+def spread(df):
+    """Repartition a DataFrame that has fewer partitions than the cluster has cores.
+
+    A small input read as one file split would otherwise keep every
+    downstream map-side step in one task.  Inputs already split at least as
+    finely as the default parallelism are returned unchanged, so a large
+    scan never pays for an extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
