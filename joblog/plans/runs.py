@@ -152,9 +152,12 @@ def overlapping_job_pairs(spark, data_dir):
 def latest_job_records(spark, data_dir):
     """Current record per job id, merged into a keyed job table."""
     table = work_dir(spark, "latest_job_records")
-    merged = upsert.merge_latest(None, _job_rows(spark, data_dir))
-    merged.write.mode("overwrite").parquet(table)
-    return upsert.job_table_view(spark.read.parquet(table))
+    rows = _job_rows(spark, data_dir)
+    upsert.merge_latest(None, rows).write.mode("overwrite").parquet(f"{table}/version=0")
+    # Merging the same records again leaves the table as it was.
+    current = spark.read.parquet(f"{table}/version=0")
+    upsert.merge_latest(current, rows).write.mode("overwrite").parquet(f"{table}/version=1")
+    return upsert.job_table_view(spark.read.parquet(f"{table}/version=1"))
 
 
 def job_state_counts(spark, data_dir):
@@ -476,12 +479,15 @@ def export_file_summary(spark, data_dir):
 
 
 def export_rejects(spark, data_dir):
-    """Partial fragments, written beside the records, keyed by file."""
-    _, rejects, _ = repair.repair(_export_lines(spark, data_dir))
+    """Partial fragments, written beside the repaired records, keyed by file."""
+    records, rejects, _ = repair.repair(_export_lines(spark, data_dir))
     out = work_dir(spark, "export_rejects")
+    repair.write_records(records, f"{out}/records")
     partial = repair.export_rejects(rejects)
-    repair.write_rejects(partial, out)
-    return partial
+    repair.write_rejects(partial, f"{out}/rejects")
+    return spark.read.schema(
+        "file_name string, day date, first_line long, fragment string"
+    ).json(f"{out}/rejects")
 
 
 def export_records_by_day(spark, data_dir):

@@ -1,4 +1,3 @@
-from pyspark.sql import functions as F
 
 from joblog.operators.encoding import dictionary_model, encode, fit_dictionaries, load_dictionaries, save_dictionaries
 
