@@ -54,6 +54,8 @@ def spread(df):
     finely as the default parallelism are returned unchanged, so a large
     scan never pays for an extra shuffle.
     """
+    if df.isStreaming:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
