@@ -48,14 +48,20 @@ def _expand_items(prefix: Column, items: Column, pad: int | None) -> Column:
     return F.flatten(F.transform(items, one))
 
 
-def expand_hosts(nodes, pad: int | None = 4) -> Column:
+def expand_hosts(nodes, pad: int | None = 4, all_groups: bool = False) -> Column:
     """Expand a host list the way the feature job always has.
 
     ``letters[items]`` at the start expands each item (a number or an
     inclusive range) to the letters plus the number, zero-padded to ``pad``
     digits; descending ranges give nothing and repeats stay.  Any other text
     is a single host as written.  Null input or a malformed item gives null.
+
+    ``pad=None`` keeps each number's own width; ``all_groups=True`` expands
+    every comma-separated group instead of the first (see
+    :func:`expand_hosts_exact`).
     """
+    if all_groups:
+        return expand_hosts_exact(nodes, pad)
     text = _col(nodes)
     prefix = F.regexp_extract(text, BRACKET_LIST, 1)
     items = F.split(F.regexp_extract(text, BRACKET_LIST, 2), ",")
@@ -86,12 +92,13 @@ def host_list_problem(nodes) -> Column:
     )
 
 
-def expand_hosts_exact(nodes) -> Column:
+def expand_hosts_exact(nodes, pad: int | None = None) -> Column:
     """Expand every comma-separated group, keeping each number's own width.
 
     ``gfx[501-502]`` gives ``gfx501 gfx502`` and ``arc[0009-0011],xpc0002``
     gives four hosts.  Null, ``None assigned`` or any malformed item gives
-    null for the whole list.
+    null for the whole list.  ``pad`` zero-pads every number to at least
+    that many digits instead.
     """
     text = _col(nodes)
     groups = F.filter(
@@ -103,7 +110,7 @@ def expand_hosts_exact(nodes) -> Column:
     def expand_group(g: Column) -> Column:
         prefix = F.regexp_extract(g, group_form, 1)
         items = F.split(F.regexp_extract(g, group_form, 2), ",")
-        return F.when(g.rlike(group_form), _expand_items(prefix, items, None)).otherwise(F.array(g))
+        return F.when(g.rlike(group_form), _expand_items(prefix, items, pad)).otherwise(F.array(g))
 
     def group_ok(g: Column) -> Column:
         items = F.split(F.regexp_extract(g, group_form, 2), ",")

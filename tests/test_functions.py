@@ -116,3 +116,9 @@ def test_host_spelling_key(spark):
     rows = [("gfx0516",), ("GFX516.hpc.internal ",), ("arc1000",), ("arc0000",)]
     got = spark.createDataFrame(rows, "h string").select(host_spelling_key("h")).collect()
     assert [r[0] for r in got] == ["gfx516", "gfx516", "arc1000", "arc0"]
+
+
+def test_all_groups_with_padding(spark):
+    df = spark.createDataFrame([("gfx[501-502],arc7",)], "nodes string")
+    got = df.select(expand_hosts("nodes", pad=4, all_groups=True), expand_hosts("nodes", pad=None, all_groups=True)).first()
+    assert got[0] == ["gfx0501", "gfx0502", "arc7"] and got[1] == ["gfx501", "gfx502", "arc7"]
