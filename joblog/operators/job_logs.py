@@ -10,6 +10,7 @@ from joblog.functions.labels import (
     host_spelling_key,
     is_critical,
     is_error,
+    is_failed,
     mentioned_jobid,
     normalise_severity,
 )
@@ -239,6 +240,64 @@ def hot_host_share(logs_env: DataFrame, jobs_env: DataFrame, **join) -> DataFram
     )
 
 
+
+def job_failure_signals(logs_env: DataFrame, jobs_env: DataFrame, **join) -> DataFrame:
+    """One row per job record that ran: its log evidence and whether it failed.
+
+    A job-level table (one vote per job, not per log line) of the signals a
+    failure predictor starts from: matched lines, warnings, errors, critical
+    lines and out-of-memory lines on the job's hosts during its run.  Jobs
+    without a matched line get zeros.
+    """
+    pairs = matched_pairs(logs_env, jobs_env, ["severity", "message"], ["job_doc_id"], **join)
+    sev = normalise_severity("severity")
+    msg = F.col("message")
+    per_job = pairs.groupBy("job_doc_id").agg(
+        F.count("*").alias("n_lines"),
+        F.count_if(sev == "warning").alias("n_warning"),
+        F.count_if(sev == "err").alias("n_err"),
+        F.count_if(is_critical("severity")).alias("n_crit"),
+        F.count_if(msg.contains("Out of memory") | msg.contains("oom_kill")).alias("n_oom"),
+    )
+    jobs = _eligible_jobs(jobs_env).select("job_doc_id", "jobid", "state")
+    counts = ["n_lines", "n_warning", "n_err", "n_crit", "n_oom"]
+    return jobs.join(per_job, "job_doc_id", "left").select(
+        "job_doc_id",
+        "jobid",
+        "state",
+        is_failed("state").alias("failed"),
+        *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counts],
+    )
+
+
+def host_error_rates_in_and_out_of_jobs(logs_env: DataFrame, jobs_env: DataFrame, **join) -> DataFrame:
+    """Per host, error rates of its lines written during jobs and outside them.
+
+    A host whose errors come mostly while idle is noisy on its own; one whose
+    errors cluster inside jobs points at workloads.  Lines are distinct
+    documents with a host and time; a line is inside when it falls in at
+    least one job on its host (a semi join), outside otherwise (an anti join).
+    """
+    logs = distinct_logs(log_rows(logs_env)).select("log_id", "host", "log_time", "severity")
+    allocs = job_side(jobs_env, [])
+    inside = attribute(logs, allocs, how="left_semi", **join).withColumn("inside", F.lit(True))
+    outside = attribute(logs, allocs, how="left_anti", **join).withColumn("inside", F.lit(False))
+    lines = inside.unionByName(outside)
+    err = is_error("severity")
+    per_host = lines.groupBy("host").agg(
+        F.count_if(F.col("inside")).alias("n_in_jobs"),
+        F.count_if(F.col("inside") & err).alias("n_errors_in_jobs"),
+        F.count_if(~F.col("inside")).alias("n_outside_jobs"),
+        F.count_if(~F.col("inside") & err).alias("n_errors_outside_jobs"),
+    )
+    return per_host.select(
+        "*",
+        F.when(F.col("n_in_jobs") > 0, F.col("n_errors_in_jobs") / F.col("n_in_jobs")).alias("error_rate_in_jobs"),
+        F.when(F.col("n_outside_jobs") > 0, F.col("n_errors_outside_jobs") / F.col("n_outside_jobs")).alias(
+            "error_rate_outside_jobs"
+        ),
+    )
+
 # Reference SQL (DuckDB) of the queries above, as bodies following the job,
 # log and pair common table expressions.
 ERROR_SQL = "lower(trim(severity)) IN ('err', 'error', 'crit', 'alert', 'emerg')"
@@ -328,6 +387,30 @@ JOB_HOLDOUT_SPLIT_SQL = """SELECT jobid, count(*) AS n_rows,
 FROM pairs GROUP BY jobid"""
 
 
+JOB_FAILURE_SIGNALS_SQL = """SELECT e.job_doc_id, e.jobid, e.state,
+       coalesce(upper(trim(e.state)) IN ('FAILED', 'NODE_FAIL', 'OUT_OF_MEMORY', 'TIMEOUT'), false) AS failed,
+       count(p.log_id) AS n_lines,
+       count(p.log_id) FILTER (WHERE lower(trim(p.severity)) IN ('warning', 'warn')) AS n_warning,
+       count(p.log_id) FILTER (WHERE lower(trim(p.severity)) IN ('err', 'error')) AS n_err,
+       count(p.log_id) FILTER (WHERE lower(trim(p.severity)) IN ('crit', 'alert', 'emerg')) AS n_crit,
+       count(p.log_id) FILTER (WHERE p.message LIKE '%Out of memory%' OR p.message LIKE '%oom_kill%') AS n_oom
+FROM eligible e LEFT JOIN pairs p ON p.job_doc_id = e.job_doc_id
+GROUP BY e.job_doc_id, e.jobid, e.state"""
+
+HOST_ERROR_RATES_IN_AND_OUT_OF_JOBS_SQL = f"""SELECT host,
+       count(*) FILTER (WHERE inside) AS n_in_jobs,
+       count(*) FILTER (WHERE inside AND {ERROR_SQL}) AS n_errors_in_jobs,
+       count(*) FILTER (WHERE NOT inside) AS n_outside_jobs,
+       count(*) FILTER (WHERE NOT inside AND {ERROR_SQL}) AS n_errors_outside_jobs,
+       CASE WHEN count(*) FILTER (WHERE inside) > 0
+            THEN count(*) FILTER (WHERE inside AND {ERROR_SQL}) / count(*) FILTER (WHERE inside) END AS error_rate_in_jobs,
+       CASE WHEN count(*) FILTER (WHERE NOT inside) > 0
+            THEN count(*) FILTER (WHERE NOT inside AND {ERROR_SQL}) / count(*) FILTER (WHERE NOT inside) END
+            AS error_rate_outside_jobs
+FROM (SELECT *, log_id IN (SELECT log_id FROM pairs) AS inside FROM log_distinct
+      WHERE host IS NOT NULL AND log_time IS NOT NULL)
+GROUP BY host"""
+
 def _with_pairs(body: str) -> str:
     """A full statement: job rows, log rows, pairs and eligible jobs, then ``body``."""
     return f"WITH {JOB_ROWS_SQL}, {LOG_ROWS_SQL}, {PAIRS_SQL}, {ELIGIBLE_JOBS_SQL}\n{body}"
@@ -346,3 +429,5 @@ NODE_FAIL_PRECURSORS_SQL = _with_pairs(NODE_FAIL_PRECURSORS_SQL)
 OOM_EVIDENCE_BY_STATE_SQL = _with_pairs(OOM_EVIDENCE_BY_STATE_SQL)
 HOT_HOST_SHARE_SQL = _with_pairs(HOT_HOST_SHARE_SQL)
 JOB_HOLDOUT_SPLIT_SQL = _with_pairs(JOB_HOLDOUT_SPLIT_SQL)
+JOB_FAILURE_SIGNALS_SQL = _with_pairs(JOB_FAILURE_SIGNALS_SQL)
+HOST_ERROR_RATES_IN_AND_OUT_OF_JOBS_SQL = _with_pairs(HOST_ERROR_RATES_IN_AND_OUT_OF_JOBS_SQL)

@@ -98,6 +98,14 @@ def oom_evidence_by_state(spark, data_dir):
     return job_logs.oom_evidence_by_state(_logs_env(spark, data_dir), _jobs_env(spark, data_dir))
 
 
+def job_failure_signals(spark, data_dir):
+    return job_logs.job_failure_signals(_logs_env(spark, data_dir), _jobs_env(spark, data_dir))
+
+
+def host_error_rates_in_and_out_of_jobs(spark, data_dir):
+    return job_logs.host_error_rates_in_and_out_of_jobs(_logs_env(spark, data_dir), _jobs_env(spark, data_dir))
+
+
 def hot_host_share(spark, data_dir):
     return job_logs.hot_host_share(_logs_env(spark, data_dir), _jobs_env(spark, data_dir))
 
