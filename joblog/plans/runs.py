@@ -55,58 +55,72 @@ def attribute_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def severity_by_job_state(spark, data_dir):
+    """Matched log lines per job state and log severity."""
     return job_logs.severity_by_job_state(_logs_env(spark, data_dir), _jobs_env(spark, data_dir))
 
 
 def job_log_summary(spark, data_dir):
+    """Per job record: matched lines, error lines, hosts and first and last line times."""
     return job_logs.job_log_summary(_logs_env(spark, data_dir), _jobs_env(spark, data_dir))
 
 
 def jobs_without_logs(spark, data_dir):
+    """Job records that ran on at least one host but match no log line."""
     return job_logs.jobs_without_logs(_logs_env(spark, data_dir), _jobs_env(spark, data_dir))
 
 
 def unattributed_logs_by_host_day(spark, data_dir):
+    """Log lines inside no job, per host and UTC day."""
     return job_logs.unattributed_logs_by_host_day(_logs_env(spark, data_dir), _jobs_env(spark, data_dir))
 
 
 def severity_mix_by_partition(spark, data_dir):
+    """Share of each normalised severity among matched lines, per partition."""
     return job_logs.severity_mix_by_partition(_logs_env(spark, data_dir), _jobs_env(spark, data_dir))
 
 
 def first_error_offset(spark, data_dir):
+    """Per job record, its first matched error line and the delay after its start."""
     return job_logs.first_error_offset(_logs_env(spark, data_dir), _jobs_env(spark, data_dir))
 
 
 def mentioned_job_consistency(spark, data_dir):
+    """For lines naming a job id, whether attribution paired them with that job."""
     return job_logs.mentioned_job_consistency(_logs_env(spark, data_dir), _jobs_env(spark, data_dir))
 
 
 def unmatched_job_hosts(spark, data_dir):
+    """Expanded job hosts that wrote no log line, and whether a respelling did."""
     return job_logs.unmatched_job_hosts(_logs_env(spark, data_dir), _jobs_env(spark, data_dir))
 
 
 def pre_end_error_lines(spark, data_dir):
+    """Per job record, matched lines and errors in its last 30 minutes."""
     return job_logs.pre_end_error_lines(_logs_env(spark, data_dir), _jobs_env(spark, data_dir))
 
 
 def node_fail_precursors(spark, data_dir):
+    """Critical and error lines on each host of a NODE_FAIL job in its last hour."""
     return job_logs.node_fail_precursors(_logs_env(spark, data_dir), _jobs_env(spark, data_dir))
 
 
 def oom_evidence_by_state(spark, data_dir):
+    """Share of jobs per final state with out-of-memory kills in their logs."""
     return job_logs.oom_evidence_by_state(_logs_env(spark, data_dir), _jobs_env(spark, data_dir))
 
 
 def job_failure_signals(spark, data_dir):
+    """Per job record that ran, its log evidence and whether it failed."""
     return job_logs.job_failure_signals(_logs_env(spark, data_dir), _jobs_env(spark, data_dir))
 
 
 def host_error_rates_in_and_out_of_jobs(spark, data_dir):
+    """Per host, error rates of lines written during jobs and outside them."""
     return job_logs.host_error_rates_in_and_out_of_jobs(_logs_env(spark, data_dir), _jobs_env(spark, data_dir))
 
 
 def hot_host_share(spark, data_dir):
+    """Share of log rows and attributed rows carried by the busiest host."""
     return job_logs.hot_host_share(_logs_env(spark, data_dir), _jobs_env(spark, data_dir))
 
 
@@ -143,14 +157,17 @@ def invalid_host_lists(spark, data_dir):
 
 
 def host_concurrency(spark, data_dir):
+    """Per host, the most jobs allocated at one instant and when first reached."""
     return intervals.host_concurrency(_jobs_env(spark, data_dir))
 
 
 def host_busy_seconds_daily(spark, data_dir):
+    """Per host and UTC day, the seconds covered by at least one job."""
     return intervals.host_busy_seconds_daily(_jobs_env(spark, data_dir))
 
 
 def overlapping_job_pairs(spark, data_dir):
+    """Pairs of distinct jobs on one host whose intervals overlap."""
     return intervals.overlapping_job_pairs(_jobs_env(spark, data_dir))
 
 
@@ -169,34 +186,42 @@ def latest_job_records(spark, data_dir):
 
 
 def job_state_counts(spark, data_dir):
+    """Current jobs per partition and normalised final state."""
     return jobs.job_state_counts(_job_rows(spark, data_dir))
 
 
 def failure_rate_by_host(spark, data_dir):
+    """Per host, the share of its current jobs that failed."""
     return jobs.failure_rate_by_host(_job_rows(spark, data_dir))
 
 
 def top_node_fail_hosts(spark, data_dir):
+    """The 20 hosts with most NODE_FAIL jobs."""
     return jobs.top_node_fail_hosts(_job_rows(spark, data_dir))
 
 
 def exit_code_breakdown(spark, data_dir):
+    """Current jobs per partition, state and exit code, status and signal split out."""
     return jobs.exit_code_breakdown(_job_rows(spark, data_dir))
 
 
 def queue_wait_quantiles(spark, data_dir):
+    """Approximate queue-wait percentiles per partition and service class."""
     return jobs.queue_wait_quantiles(_job_rows(spark, data_dir))
 
 
 def core_hours_by_partition_day(spark, data_dir):
+    """Core-hours per partition and UTC day, jobs split at midnight."""
     return jobs.core_hours_by_partition_day(_job_rows(spark, data_dir))
 
 
 def time_limit_usage(spark, data_dir):
+    """How close current jobs run to their time limit, per partition and state."""
     return jobs.time_limit_usage(_job_rows(spark, data_dir))
 
 
 def job_runtime_stats(spark, data_dir):
+    """Run-time statistics per partition and normalised state."""
     return jobs.job_runtime_stats(_job_rows(spark, data_dir))
 
 
@@ -211,6 +236,7 @@ def job_record_checks(spark, data_dir):
 
 
 def requeued_jobs(spark, data_dir):
+    """Job ids exported under several document ids, attempts in start order."""
     return jobs.requeued_jobs(_job_rows(spark, data_dir))
 
 
@@ -227,14 +253,17 @@ def dedupe_log_events(spark, data_dir):
 
 
 def duplicate_log_report(spark, data_dir):
+    """Per daily index, rows, distinct documents and re-exported copies."""
     return logs.duplicate_log_report(_log_rows(spark, data_dir))
 
 
 def hourly_severity_counts(spark, data_dir):
+    """Distinct lines per UTC hour and normalised severity."""
     return logs.hourly_severity_counts(_log_rows(spark, data_dir))
 
 
 def late_log_arrivals(spark, data_dir):
+    """Lines per index day and lag in days between event and indexing."""
     return logs.late_log_arrivals(_log_rows(spark, data_dir))
 
 
@@ -249,26 +278,32 @@ def invalid_log_timestamps(spark, data_dir):
 
 
 def log_volume_by_host_day(spark, data_dir):
+    """Lines and error lines per normalised host and UTC day."""
     return logs.log_volume_by_host_day(_log_rows(spark, data_dir))
 
 
 def top_error_hosts(spark, data_dir):
+    """The ten hosts writing most error lines."""
     return logs.top_error_hosts(_log_rows(spark, data_dir))
 
 
 def host_silence_gaps(spark, data_dir):
+    """Each host's longest gap between consecutive log lines."""
     return logs.host_silence_gaps(_log_rows(spark, data_dir))
 
 
 def approx_distinct_hosts_daily(spark, data_dir):
+    """Per UTC day, lines and estimated distinct hosts and mentioned jobs."""
     return logs.approx_distinct_hosts_daily(_log_rows(spark, data_dir))
 
 
 def program_severity_matrix(spark, data_dir):
+    """Lines per writing program and severity level, one wide row per program."""
     return logs.program_severity_matrix(_log_rows(spark, data_dir))
 
 
 def sample_log_events(spark, data_dir):
+    """A 1% Bernoulli sample of the log rows."""
     return logs.sample_log_events(_logs_env(spark, data_dir))
 
 
@@ -290,18 +325,22 @@ def build_features_sampled_dictionary(spark, data_dir):
 
 
 def label_dictionaries(spark, data_dir):
+    """The four label dictionaries fitted over all attributed rows, saved and listed."""
     return feat.label_dictionary_table(_logs_env(spark, data_dir), _jobs_env(spark, data_dir))
 
 
 def state_classes(spark, data_dir):
+    """The distinct encoded job-state classes of the feature table."""
     return feat.state_classes(build_features(spark, data_dir))
 
 
 def state_class_count(spark, data_dir):
+    """The number of encoded job-state classes in the feature table."""
     return feat.state_class_count(build_features(spark, data_dir))
 
 
 def state_class_distribution(spark, data_dir):
+    """Feature rows per encoded job-state class."""
     return feat.state_class_distribution(build_features(spark, data_dir))
 
 
@@ -313,6 +352,7 @@ def feature_table_shape(spark, data_dir):
 
 
 def encode_with_saved_dictionaries(spark, data_dir):
+    """Pairs from the cutoff on, encoded with dictionaries saved from earlier pairs."""
     return feat.encode_with_saved_dictionaries(_logs_env(spark, data_dir), _jobs_env(spark, data_dir))
 
 
@@ -343,6 +383,7 @@ def _training_rows(spark, data_dir):
 
 
 def job_holdout_split(spark, data_dir):
+    """Matched pairs per job id and whether the job is held out for testing."""
     pairs = matched_pairs(_logs_env(spark, data_dir), _jobs_env(spark, data_dir), [], ["jobid"])
     return pairs.groupBy("jobid").agg(F.count("*").alias("n_rows")).withColumn(
         "is_test", mdl.is_test("jobid")
@@ -350,11 +391,13 @@ def job_holdout_split(spark, data_dir):
 
 
 def majority_class_baseline(spark, data_dir):
+    """The largest training class and its share of training and test rows."""
     rows, _ = _training_rows(spark, data_dir)
     return mdl.majority_baseline(rows)
 
 
 def train_state_classifier(spark, data_dir):
+    """Train the job-state classifier and report held-out accuracy."""
     rows, _ = _training_rows(spark, data_dir)
     model = mdl.train(rows)
     mdl.save_model(model, work_dir(spark, "state_model"))
@@ -365,6 +408,7 @@ def train_state_classifier(spark, data_dir):
 
 
 def train_without_leaky_features(spark, data_dir):
+    """Train only on inputs known before a job ends and report accuracy."""
     rows, _ = _training_rows(spark, data_dir)
     continuous = [c for c in mdl.CONTINUOUS if c not in mdl.LEAKY]
     model = mdl.train(rows, continuous=continuous)
@@ -372,12 +416,14 @@ def train_without_leaky_features(spark, data_dir):
 
 
 def train_job_state_on_partition_only(spark, data_dir):
+    """Train with partition as the only categorical input and report accuracy."""
     rows, _ = _training_rows(spark, data_dir)
     model = mdl.train(rows, categorical=["partition"])
     return mdl.evaluate(model, rows)
 
 
 def training_history(spark, data_dir):
+    """The classifier's training loss per iteration under a run name."""
     rows, _ = _training_rows(spark, data_dir)
     model = mdl.train(rows, guard=False)
     return mdl.append_history(
@@ -386,6 +432,7 @@ def training_history(spark, data_dir):
 
 
 def assemble_model_inputs(spark, data_dir):
+    """Each feature row's assembled input vector and label."""
     rows, _ = _training_rows(spark, data_dir)
     out = mdl.assemble_model_inputs(rows)
     return out.select("row_id", "log_id", "job_doc_id", "jobid", "is_test", "label", "features")
@@ -398,6 +445,7 @@ def _test_predictions(spark, data_dir):
 
 
 def predict_job_state(spark, data_dir):
+    """Predicted and actual state labels of the held-out rows."""
     preds, dicts = _test_predictions(spark, data_dir)
     return mdl.with_state_labels(preds, dicts).select(
         "log_id", "job_doc_id", "jobid", "actual_state", "predicted_state"
@@ -405,16 +453,19 @@ def predict_job_state(spark, data_dir):
 
 
 def class_accuracy(spark, data_dir):
+    """Held-out rows, correct predictions and recall per state class."""
     preds, _ = _test_predictions(spark, data_dir)
     return mdl.class_accuracy(preds)
 
 
 def confusion_matrix(spark, data_dir):
+    """Held-out rows per actual and predicted state class."""
     preds, _ = _test_predictions(spark, data_dir)
     return mdl.confusion_matrix(preds)
 
 
 def save_and_reload_model(spark, data_dir):
+    """Save the classifier, load it back and compare predictions."""
     rows, _ = _training_rows(spark, data_dir)
     model = mdl.train(rows)
     path = work_dir(spark, "state_model")
@@ -443,18 +494,22 @@ def timing_report(spark, data_dir):
 
 
 def timing_mean_by_nodes(spark, data_dir):
+    """Mean benchmark run time per cluster size."""
     return timings.timing_mean(timings.run_timings(_run_lines(spark, data_dir)))
 
 
 def unrecognised_run_logs(spark, data_dir):
+    """Timed driver logs whose names do not fit the benchmark pattern."""
     return timings.unrecognised_run_logs(_run_lines(spark, data_dir))
 
 
 def speedup_by_nodes(spark, data_dir):
+    """Speed-up and parallel efficiency against the smallest cluster measured."""
     return timings.speedup_by_nodes(timings.run_timings(_run_lines(spark, data_dir)))
 
 
 def timing_outlier_runs(spark, data_dir):
+    """Runs more than two deviations from their cluster size's mean."""
     return timings.timing_outliers(timings.run_timings(_run_lines(spark, data_dir)))
 
 
@@ -481,6 +536,7 @@ def repair_exports_arrays(spark, data_dir):
 
 
 def export_file_summary(spark, data_dir):
+    """Per export file: day, lines, records, pages, empty pages and whether cut off."""
     lines = _export_lines(spark, data_dir)
     records, _, structure = repair.repair(lines)
     return repair.file_summary(lines, structure, records)
@@ -499,10 +555,12 @@ def export_rejects(spark, data_dir):
 
 
 def export_records_by_day(spark, data_dir):
+    """Recovered records per file day, log host and severity."""
     records, _, _ = repair.repair(_export_lines(spark, data_dir))
     return repair.records_by_day(records)
 
 
 def export_day_mismatch(spark, data_dir):
+    """Recovered records whose index or event day differs from their file's day."""
     records, _, _ = repair.repair(_export_lines(spark, data_dir))
     return repair.day_mismatch(records)
