@@ -65,7 +65,7 @@ def host_spelling_key(c) -> Column:
 def mentioned_jobid(c, pattern: str = JOB_MENTION) -> Column:
     """The first job id named in a message, or null."""
     text = F.regexp_extract(_col(c), pattern, 1)
-    return F.when(text != "", text).cast("long")
+    return F.when(text != "", text).try_cast("long")
 
 
 def mentioned_jobids(c, pattern: str = JOB_MENTION_LOWER) -> Column:

@@ -338,7 +338,7 @@ SELECT m.log_id, m.mentioned_jobid,
        m.mentioned_jobid IN (SELECT jobid FROM job_rows WHERE jobid IS NOT NULL) AS known,
        coalesce(bool_or(p.jobid = m.mentioned_jobid), false) AS attributed,
        count(DISTINCT p.jobid) AS n_attributed_jobs
-FROM (SELECT log_id, CAST(nullif(regexp_extract(message, '(?:StepId=|[Jj]ob |JOB )(\d+)', 1), '') AS BIGINT) AS mentioned_jobid
+FROM (SELECT log_id, TRY_CAST(nullif(regexp_extract(message, '(?:StepId=|[Jj]ob |JOB )(\d+)', 1), '') AS BIGINT) AS mentioned_jobid
       FROM log_distinct) m
 LEFT JOIN pairs p ON p.log_id = m.log_id
 WHERE m.mentioned_jobid IS NOT NULL

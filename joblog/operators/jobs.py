@@ -158,8 +158,8 @@ def exit_code_breakdown(jobs: DataFrame) -> DataFrame:
     latest = with_normalised_state(latest_job_records(jobs))
     parts = F.regexp_extract("exit_code", r"^(\d+):(\d+)$", 0) != ""
     return latest.groupBy("partition", "state", "exit_code").agg(
-        F.first(F.when(parts, F.split("exit_code", ":")[0].cast("int"))).alias("exit_status"),
-        F.first(F.when(parts, F.split("exit_code", ":")[1].cast("int"))).alias("signal"),
+        F.first(F.when(parts, F.split("exit_code", ":")[0].try_cast("int"))).alias("exit_status"),
+        F.first(F.when(parts, F.split("exit_code", ":")[1].try_cast("int"))).alias("signal"),
         F.count("*").alias("n_jobs"),
     )
 
@@ -387,8 +387,8 @@ FROM latest_norm WHERE elapsed IS NOT NULL GROUP BY ALL ORDER BY "partition" NUL
 
 EXIT_CODE_BREAKDOWN_SQL = f"""WITH {JOB_ROWS_SQL}, {LATEST_JOBS_SQL}
 SELECT "partition", state, exit_code,
-       CASE WHEN regexp_full_match(exit_code, '\\d+:\\d+') THEN CAST(split_part(exit_code, ':', 1) AS INTEGER) END AS exit_status,
-       CASE WHEN regexp_full_match(exit_code, '\\d+:\\d+') THEN CAST(split_part(exit_code, ':', 2) AS INTEGER) END AS signal,
+       CASE WHEN regexp_full_match(exit_code, '\\d+:\\d+') THEN TRY_CAST(split_part(exit_code, ':', 1) AS INTEGER) END AS exit_status,
+       CASE WHEN regexp_full_match(exit_code, '\\d+:\\d+') THEN TRY_CAST(split_part(exit_code, ':', 2) AS INTEGER) END AS signal,
        count(*) AS n_jobs
 FROM latest_norm GROUP BY ALL"""
 

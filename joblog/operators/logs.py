@@ -191,7 +191,7 @@ def approx_distinct_hosts_daily(logs: DataFrame, rsd: float = 0.01) -> DataFrame
     return lines.groupBy("day").agg(
         F.count_if(F.coalesce(F.col("pos"), F.lit(0)) == 0).alias("n_lines"),
         F.approx_count_distinct("host", rsd).alias("approx_hosts"),
-        F.approx_count_distinct(F.col("job").cast("long"), rsd).alias("approx_jobs"),
+        F.approx_count_distinct(F.col("job").try_cast("long"), rsd).alias("approx_jobs"),
     )
 
 

@@ -31,8 +31,8 @@ def run_timings(lines: DataFrame) -> DataFrame:
     """One row per timing line of a benchmark log: node count, run number, seconds."""
     timed = timing_lines(lines).filter(F.col("file_name").rlike(RUN_LOG_NAME))
     return timed.select(
-        F.regexp_extract("file_name", RUN_LOG_NAME, 1).cast("int").alias("nodes_number"),
-        F.regexp_extract("file_name", RUN_LOG_NAME, 2).cast("int").alias("run_number"),
+        F.regexp_extract("file_name", RUN_LOG_NAME, 1).try_cast("int").alias("nodes_number"),
+        F.regexp_extract("file_name", RUN_LOG_NAME, 2).try_cast("int").alias("run_number"),
         "time",
     )
 
@@ -117,8 +117,8 @@ def read_timings(spark: SparkSession, path: str) -> DataFrame:
 # Reference SQL (DuckDB) of the timing queries.
 RUNS_SQL = r"""
 runs AS (
-  SELECT CAST(regexp_extract(file_name, 'speed_up_analizes_(\d+)_(\d+)\.log', 1) AS INTEGER) AS nodes_number,
-         CAST(regexp_extract(file_name, 'speed_up_analizes_(\d+)_(\d+)\.log', 2) AS INTEGER) AS run_number,
+  SELECT TRY_CAST(regexp_extract(file_name, 'speed_up_analizes_(\d+)_(\d+)\.log', 1) AS INTEGER) AS nodes_number,
+         TRY_CAST(regexp_extract(file_name, 'speed_up_analizes_(\d+)_(\d+)\.log', 2) AS INTEGER) AS run_number,
          CAST(regexp_extract(line, 'Time to process all files: ([0-9]+(\.[0-9]+)?) seconds', 1) AS DOUBLE) AS time
   FROM run_logs
   WHERE regexp_matches(line, 'Time to process all files: [0-9]+(\.[0-9]+)? seconds')

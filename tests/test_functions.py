@@ -122,3 +122,20 @@ def test_all_groups_with_padding(spark):
     df = spark.createDataFrame([("gfx[501-502],arc7",)], "nodes string")
     got = df.select(expand_hosts("nodes", pad=4, all_groups=True), expand_hosts("nodes", pad=None, all_groups=True)).first()
     assert got[0] == ["gfx0501", "gfx0502", "arc7"] and got[1] == ["gfx501", "gfx502", "arc7"]
+
+
+def test_oversized_numbers_give_null_not_errors(spark):
+    # Made-up messages and names with numbers too large for their types.
+    rows = [("job 123456789012345678901234 failed", "speed_up_analizes_99999999999_1.log", "99999999999:0")]
+    df = spark.createDataFrame(rows, "message string, file_name string, exit_code string")
+    from joblog.operators.jobs import exit_code_breakdown
+    from joblog.operators.timings import run_timings
+
+    assert df.select(mentioned_jobid("message")).first()[0] is None
+    lines = df.select("file_name", F.lit(1).alias("line_no"), F.lit("Time to process all files: 5 seconds").alias("line"))
+    assert run_timings(lines).first().nodes_number is None
+    jobs = df.select(
+        F.lit(1).cast("long").alias("jobid"), F.lit("j").alias("job_doc_id"), F.lit(None).cast("timestamp").alias("job_start"),
+        F.lit("COMPLETED").alias("state"), F.lit("p").alias("partition"), "exit_code",
+    )
+    assert exit_code_breakdown(jobs).first().exit_status is None
