@@ -96,3 +96,14 @@ def test_skewed_host_is_split_over_buckets(spark):
     assert pairs.count() == 14400
     keys = pairs.select(F.floor(F.unix_seconds("log_time") / 86400).alias("b")).distinct().count()
     assert keys == 10
+
+
+def test_shuffle_path_is_a_sort_merge_join_on_host_and_bucket(spark, sf001):
+    pairs = attribute_logs(
+        read_logs(spark, f"{sf001}/log_events.parquet"),
+        read_jobs(spark, f"{sf001}/slurm_jobs.parquet"),
+        strategy="shuffle",
+    )
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+    assert "_bucket" in plan and "PushedFilters: [IsNotNull(_source.host)]" in plan
