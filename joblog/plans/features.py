@@ -127,16 +127,17 @@ def build_features(
     ``fit_fraction`` fits the dictionaries on a Bernoulli sample of that
     fraction instead of every row.  Given ``dictionaries``, nothing is
     fitted.  ``keep`` names extra columns (``log_id``, ``job_doc_id``,
-    ``jobid``, ...) carried after the 20 feature columns.
+    ``jobid``, ...) carried after the 20 feature columns; ``row_id`` adds a
+    unique row number, fixed when the rows are staged.
     """
     spark = logs_env.sparkSession
     base = output or work_dir(spark, "features")
     log_extra = [c for c in keep if c in ("log_id", "timestamp_raw", "facility", "program", "message")]
-    job_extra = [c for c in keep if c not in log_extra]
-    staged = stage(
-        attributed_rows(logs_env, jobs_env, log_extra, job_extra, **join),
-        f"{base}/_staged_rows",
-    )
+    job_extra = [c for c in keep if c not in log_extra and c != "row_id"]
+    rows = attributed_rows(logs_env, jobs_env, log_extra, job_extra, **join)
+    if "row_id" in keep:
+        rows = rows.withColumn("row_id", F.monotonically_increasing_id())
+    staged = stage(rows, f"{base}/_staged_rows")
     if dictionaries is None:
         fit_on = staged if fit_fraction is None else sample_rows(staged, fit_fraction, seed)
         save_dictionaries(fit_dictionaries(fit_on), f"{base}/_dictionaries")

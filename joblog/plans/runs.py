@@ -375,11 +375,9 @@ def incremental_feature_days(spark, data_dir):
 
 def _training_rows(spark, data_dir):
     table, dicts = feat.build_features(
-        _logs_env(spark, data_dir), _jobs_env(spark, data_dir), keep=["log_id", "job_doc_id", "jobid"]
+        _logs_env(spark, data_dir), _jobs_env(spark, data_dir), keep=["log_id", "job_doc_id", "jobid", "row_id"]
     )
-    rows = mdl.training_rows(table, dicts).withColumn("row_id", F.monotonically_increasing_id())
-    staged = feat.stage(rows, work_dir(spark, "training_rows"))
-    return staged, dicts
+    return mdl.training_rows(table, dicts), dicts
 
 
 def job_holdout_split(spark, data_dir):
