@@ -224,7 +224,7 @@ def incremental_feature_days(
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        out.write.mode("overwrite").partitionBy("index_day").parquet(output)
+        out.hint("rebalance", "index_day").write.mode("overwrite").partitionBy("index_day").parquet(output)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 

@@ -247,7 +247,7 @@ def dedupe_log_events(spark, data_dir):
     """Distinct log lines, written as Parquet partitioned by index day and read back."""
     out = work_dir(spark, "dedupe_log_events")
     lines = logs.dedupe_log_events(_log_rows(spark, data_dir))
-    lines.write.mode("overwrite").partitionBy("index_day").parquet(out)
+    lines.hint("rebalance", "index_day").write.mode("overwrite").partitionBy("index_day").parquet(out)
     back = spark.read.parquet(out)
     return back.select(*lines.columns)
 
