@@ -133,3 +133,23 @@ def test_sample_is_a_bernoulli_draw(spark, data_root):
         env["_source.message"].alias("message"),
     )
     assert sample.exceptAll(everything).count() == 0
+
+
+def test_laws_of_shares_splits_and_class_counts(spark, data_root):
+    from pyspark.sql import functions as F
+
+    data_dir = f"{data_root}/sf0.01"
+    mix = runs.severity_mix_by_partition(spark, data_dir).groupBy("partition").agg(F.sum("share").alias("s"))
+    assert all(abs(r.s - 1.0) < 1e-9 for r in mix.collect())
+    split = runs.job_holdout_split(spark, data_dir)
+    ids = split.filter(F.col("jobid").isNotNull())
+    share = ids.filter("is_test").count() / ids.count()
+    assert 0.12 < share < 0.28
+    assert split.agg(F.sum("n_rows")).first()[0] == runs.attribute_logs(spark, data_dir).count()
+    dist = sorted((r.state_index, r.n_rows) for r in runs.state_class_distribution(spark, data_dir).collect())
+    null_index = dist[-1][0]
+    counts = [n for idx, n in dist if idx != null_index]
+    assert counts == sorted(counts, reverse=True)
+    states = runs.job_state_counts(spark, data_dir).agg(F.sum("n_jobs")).first()[0]
+    distinct_ids = runs._job_rows(spark, data_dir).filter(F.col("jobid").isNotNull()).select("jobid").distinct().count()
+    assert states == distinct_ids
