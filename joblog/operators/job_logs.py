@@ -298,6 +298,32 @@ def host_error_rates_in_and_out_of_jobs(logs_env: DataFrame, jobs_env: DataFrame
         ),
     )
 
+
+def node_fail_lead_time(logs_env: DataFrame, jobs_env: DataFrame, **join) -> DataFrame:
+    """For each NODE_FAIL job, how long before its end the first critical line appeared.
+
+    Critical lines (crit, alert, emerg) on the job's hosts during its run are
+    matched as in the attribution; the earliest one, ties to the smaller host,
+    gives ``first_crit_time`` and ``lead_seconds`` (end minus that time), the
+    warning a node-health monitor would have had.  Jobs without a critical
+    line are left out.
+    """
+    logs = log_side(logs_env, ["severity"]).filter(is_critical("severity"))
+    jobs = job_side(jobs_env, ["job_doc_id", "jobid", "state"]).filter(F.col("state") == "NODE_FAIL")
+    pairs = attribute(logs, jobs, **join)
+    first = pairs.groupBy("job_doc_id").agg(
+        F.first("jobid").alias("jobid"),
+        F.first("job_end").alias("job_end"),
+        F.min_by(F.struct("log_time", "host"), F.struct("log_time", "host")).alias("f"),
+    )
+    return first.select(
+        "job_doc_id",
+        "jobid",
+        F.col("f.log_time").alias("first_crit_time"),
+        F.col("f.host").alias("first_crit_host"),
+        seconds_between(F.col("f.log_time"), F.col("job_end")).alias("lead_seconds"),
+    )
+
 # Reference SQL (DuckDB) of the queries above, as bodies following the job,
 # log and pair common table expressions.
 ERROR_SQL = "lower(trim(severity)) IN ('err', 'error', 'crit', 'alert', 'emerg')"
@@ -411,6 +437,12 @@ FROM (SELECT *, log_id IN (SELECT log_id FROM pairs) AS inside FROM log_distinct
       WHERE host IS NOT NULL AND log_time IS NOT NULL)
 GROUP BY host"""
 
+NODE_FAIL_LEAD_TIME_SQL = """SELECT job_doc_id, any_value(jobid) AS jobid, min(log_time) AS first_crit_time,
+       arg_min(host, (epoch_us(log_time), host)) AS first_crit_host,
+       (epoch_us(any_value(job_end)) - epoch_us(min(log_time))) / 1e6 AS lead_seconds
+FROM pairs WHERE state = 'NODE_FAIL' AND lower(trim(severity)) IN ('crit', 'alert', 'emerg')
+GROUP BY job_doc_id"""
+
 def _with_pairs(body: str) -> str:
     """A full statement: job rows, log rows, pairs and eligible jobs, then ``body``."""
     return f"WITH {JOB_ROWS_SQL}, {LOG_ROWS_SQL}, {PAIRS_SQL}, {ELIGIBLE_JOBS_SQL}\n{body}"
@@ -431,3 +463,4 @@ HOT_HOST_SHARE_SQL = _with_pairs(HOT_HOST_SHARE_SQL)
 JOB_HOLDOUT_SPLIT_SQL = _with_pairs(JOB_HOLDOUT_SPLIT_SQL)
 JOB_FAILURE_SIGNALS_SQL = _with_pairs(JOB_FAILURE_SIGNALS_SQL)
 HOST_ERROR_RATES_IN_AND_OUT_OF_JOBS_SQL = _with_pairs(HOST_ERROR_RATES_IN_AND_OUT_OF_JOBS_SQL)
+NODE_FAIL_LEAD_TIME_SQL = _with_pairs(NODE_FAIL_LEAD_TIME_SQL)

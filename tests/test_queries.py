@@ -32,6 +32,7 @@ CASES = {
     "oom_evidence_by_state": job_logs.OOM_EVIDENCE_BY_STATE_SQL,
     "hot_host_share": job_logs.HOT_HOST_SHARE_SQL,
     "job_failure_signals": job_logs.JOB_FAILURE_SIGNALS_SQL,
+    "node_fail_lead_time": job_logs.NODE_FAIL_LEAD_TIME_SQL,
     "host_error_rates_in_and_out_of_jobs": job_logs.HOST_ERROR_RATES_IN_AND_OUT_OF_JOBS_SQL,
     "job_holdout_split": job_logs.JOB_HOLDOUT_SPLIT_SQL,
     "host_concurrency": intervals.HOST_CONCURRENCY_SQL,
