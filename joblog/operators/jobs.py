@@ -315,6 +315,52 @@ def job_record_checks(jobs: DataFrame) -> DataFrame:
 
 
 
+
+def job_attempt_chains(jobs: DataFrame) -> DataFrame:
+    """Per job id with several attempts: the gaps between them and reuse of failed hosts.
+
+    Attempts are distinct export records of one job id in start order (null
+    start first, ties by ``_id``).  ``total_gap_seconds`` sums, over
+    consecutive attempts with known times, the time from one attempt's end
+    to the next one's start.  ``reused_failed_hosts`` tells whether the last
+    attempt was given a host on which an earlier attempt ended in NODE_FAIL,
+    the pattern of a faulty node taking a job down twice.  Attempts of one job
+    are few, so each job id's attempts are gathered into one array.
+    """
+    distinct = distinct_jobs(jobs).filter(F.col("jobid").isNotNull())
+    attempt = F.struct(
+        F.coalesce(micros("job_start"), F.lit(-(2**62))).alias("s"),
+        F.col("job_doc_id").alias("d"),
+        F.col("job_start").alias("start"),
+        F.col("job_end").alias("end"),
+        F.col("state").alias("state"),
+        F.coalesce(expand_hosts(F.col("nodes")), F.array().cast("array<string>")).alias("hosts"),
+    )
+    chains = distinct.groupBy("jobid").agg(F.sort_array(F.collect_list(attempt)).alias("a"))
+    chains = chains.filter(F.size("a") >= 2)
+    n = F.size("a")
+    gaps = F.transform(
+        F.sequence(F.lit(1), n - 1),
+        lambda i: (micros(F.col("a")[i]["start"]) - micros(F.col("a")[i - 1]["end"])).cast("double") / F.lit(1e6),
+    )
+    earlier = F.slice("a", 1, n - 1)
+    failed_hosts = F.flatten(
+        F.transform(
+            F.filter(earlier, lambda x: x["state"] == "NODE_FAIL"),
+            lambda x: x["hosts"],
+        )
+    )
+    last = F.element_at("a", -1)
+    return chains.select(
+        "jobid",
+        n.cast("long").alias("n_attempts"),
+        F.aggregate(F.filter(gaps, lambda g: g.isNotNull()), F.lit(0.0), lambda acc, g: acc + g).alias(
+            "total_gap_seconds"
+        ),
+        last["state"].alias("final_state"),
+        (F.size(F.array_intersect(last["hosts"], failed_hosts)) > 0).alias("reused_failed_hosts"),
+    )
+
 # Reference SQL (DuckDB) of the flattened job rows and their host entries,
 # used as common table expressions by the queries' reference SQL.
 JOB_ROWS_SQL = r"""
@@ -447,3 +493,24 @@ SELECT job_doc_id, jobid, rule FROM (
   ], lambda x: x IS NOT NULL)) AS rule
   FROM job_hosts
 )"""
+
+JOB_ATTEMPT_CHAINS_SQL = f"""WITH {JOB_ROWS_SQL},
+attempts AS (
+  SELECT *, row_number() OVER (PARTITION BY jobid ORDER BY job_start ASC NULLS FIRST, job_doc_id) AS k,
+         count(*) OVER (PARTITION BY jobid) AS n
+  FROM (SELECT DISTINCT ON (job_doc_id) * FROM job_hosts WHERE jobid IS NOT NULL)
+),
+gaps AS (
+  SELECT a.jobid, sum((epoch_us(b.job_start) - epoch_us(a.job_end)) / 1e6) AS g
+  FROM attempts a JOIN attempts b ON a.jobid = b.jobid AND b.k = a.k + 1
+  GROUP BY a.jobid
+),
+reuse AS (
+  SELECT l.jobid, bool_or(len(list_intersect(coalesce(l.hosts, []), coalesce(e.hosts, []))) > 0) AS r
+  FROM attempts l JOIN attempts e ON l.jobid = e.jobid AND l.k = l.n AND e.k < l.n AND e.state = 'NODE_FAIL'
+  GROUP BY l.jobid
+)
+SELECT a.jobid, a.n AS n_attempts, coalesce(g.g, 0.0) AS total_gap_seconds, a.state AS final_state,
+       coalesce(r.r, false) AS reused_failed_hosts
+FROM attempts a LEFT JOIN gaps g USING (jobid) LEFT JOIN reuse r USING (jobid)
+WHERE a.k = a.n AND a.n >= 2"""

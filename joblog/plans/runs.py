@@ -148,6 +148,11 @@ def expand_job_hosts_exact(spark, data_dir):
     )
 
 
+def job_attempt_chains(spark, data_dir):
+    """Per requeued job id, the gaps between attempts and reuse of hosts that failed."""
+    return jobs.job_attempt_chains(_job_rows(spark, data_dir))
+
+
 def invalid_host_lists(spark, data_dir):
     """Job rows whose host list gives no host; the whole records go to a quarantine folder."""
     env = _jobs_env(spark, data_dir)

@@ -16,6 +16,7 @@ CASES = {
     "failure_rate_by_host": jobs.FAILURE_RATE_BY_HOST_SQL,
     "top_node_fail_hosts": jobs.TOP_NODE_FAIL_HOSTS_SQL,
     "requeued_jobs": jobs.REQUEUED_JOBS_SQL,
+    "job_attempt_chains": jobs.JOB_ATTEMPT_CHAINS_SQL,
     "invalid_host_lists": jobs.INVALID_HOST_LISTS_SQL,
     "core_hours_by_partition_day": jobs.CORE_HOURS_BY_PARTITION_DAY_SQL,
     "job_record_checks": jobs.JOB_RECORD_CHECKS_SQL,
