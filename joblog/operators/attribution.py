@@ -58,14 +58,7 @@ def attribute(
     left = logs.filter(F.col("host").isNotNull() & F.col("log_time").isNotNull()).withColumn(
         "_bucket", bucket_of("log_time", unit)
     )
-    right = (
-        has_interval(allocs.filter(F.col("host").isNotNull()))
-        .withColumnRenamed("host", "_alloc_host")
-        .withColumn(
-            "_bucket",
-            F.explode(F.sequence(bucket_of("job_start", unit), bucket_of("job_end", unit))),
-        )
-    )
+    right = _bucketed_allocations(allocs, unit)
     if strategy == "auto":
         strategy = "broadcast" if right.count() <= max_broadcast_rows else "shuffle"
     if strategy == "broadcast":
@@ -85,6 +78,32 @@ def attribute(
     return joined.drop("_alloc_host", "_bucket")
 
 
+def _bucketed_allocations(allocs: DataFrame, unit: int) -> DataFrame:
+    """Allocations with a valid interval, one row per time bucket they span."""
+    return (
+        has_interval(allocs.filter(F.col("host").isNotNull()))
+        .withColumnRenamed("host", "_alloc_host")
+        .withColumn(
+            "_bucket",
+            F.explode(F.sequence(bucket_of("job_start", unit), bucket_of("job_end", unit))),
+        )
+    )
+
+
+def choose_strategy(
+    allocs: DataFrame,
+    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+) -> str:
+    """``broadcast`` when the bucketed allocations number at most ``max_broadcast_rows``, else ``shuffle``.
+
+    Deciding once lets several joins against the same allocations share one
+    count.
+    """
+    rows = _bucketed_allocations(allocs, bucket_seconds * MICROS_PER_SECOND).count()
+    return "broadcast" if rows <= max_broadcast_rows else "shuffle"
+
+
 def log_side(logs_env: DataFrame, columns: list[str]) -> DataFrame:
     """Flattened log rows restricted to the columns a job needs."""
     need = list(dict.fromkeys(["host", "log_time", *columns]))

@@ -15,7 +15,15 @@ from joblog.functions.labels import (
     normalise_severity,
 )
 from joblog.functions.times import MICROS_PER_SECOND, micros, seconds_between, utc_date
-from joblog.operators.attribution import PAIRS_SQL, attribute, job_side, log_side, matched_pairs
+from joblog.operators.attribution import (
+    DEFAULT_BUCKET_SECONDS,
+    PAIRS_SQL,
+    attribute,
+    choose_strategy,
+    job_side,
+    log_side,
+    matched_pairs,
+)
 from joblog.operators.jobs import JOB_ROWS_SQL, allocations, distinct_jobs, has_interval, job_rows
 from joblog.operators.logs import LOG_ROWS_SQL, distinct_logs, log_rows
 
@@ -280,6 +288,8 @@ def host_error_rates_in_and_out_of_jobs(logs_env: DataFrame, jobs_env: DataFrame
     """
     logs = distinct_logs(log_rows(logs_env)).select("log_id", "host", "log_time", "severity")
     allocs = job_side(jobs_env, [])
+    if join.get("strategy", "auto") == "auto":
+        join = {**join, "strategy": choose_strategy(allocs, join.get("bucket_seconds", DEFAULT_BUCKET_SECONDS))}
     inside = attribute(logs, allocs, how="left_semi", **join).withColumn("inside", F.lit(True))
     outside = attribute(logs, allocs, how="left_anti", **join).withColumn("inside", F.lit(False))
     lines = inside.unionByName(outside)
