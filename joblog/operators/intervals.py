@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from joblog.functions.times import MICROS_PER_DAY, bucket_of, micros
+from joblog.functions.times import MICROS_PER_DAY, bucket_of, micros, seconds_between
 from joblog.operators.jobs import JOB_ROWS_SQL, allocations, distinct_jobs, has_interval, job_rows
 from joblog.operators.scan import running_totals
 
@@ -118,6 +118,54 @@ def overlapping_job_pairs(jobs_env: DataFrame, bucket_seconds: int = 86_400) ->
     )
 
 
+
+def host_recovery_time(jobs_env: DataFrame, bucket_seconds: int = 86_400) -> DataFrame:
+    """Per NODE_FAIL job and host, the time until that host next ends a COMPLETED job.
+
+    An as-of join without a per-host window: completions are cut into (host,
+    day) buckets.  A failure first looks in its own bucket (a join bounded
+    by one host-day's jobs); failing that, it takes the earliest completion
+    of the nearest later bucket, found with a backward ``min`` over the small
+    table of per-bucket earliest completions.
+    """
+    unit = bucket_seconds * 1_000_000
+    jobs = distinct_jobs(job_rows(jobs_env)).filter(F.col("job_end").isNotNull())
+    ends = allocations(
+        jobs.select("job_doc_id", "jobid", "state", "job_end", "nodes"),
+        columns=["job_doc_id", "jobid", "state", "job_end"],
+    ).drop("position")
+    fails = (
+        ends.filter(F.col("state") == "NODE_FAIL")
+        .dropDuplicates(["job_doc_id", "host"])
+        .select("job_doc_id", "jobid", "host", F.col("job_end").alias("fail_end"))
+        .withColumn("bucket", bucket_of("fail_end", unit))
+    )
+    done = (
+        ends.filter(F.col("state") == "COMPLETED")
+        .select("host", F.col("job_end").alias("done_end"))
+        .withColumn("bucket", bucket_of("done_end", unit))
+    )
+    same = (
+        fails.join(done, ["host", "bucket"])
+        .filter(F.col("done_end") > F.col("fail_end"))
+        .groupBy("job_doc_id", "host")
+        .agg(F.min("done_end").alias("same_bucket"))
+    )
+    firsts = done.groupBy("host", "bucket").agg(F.min("done_end").alias("first_done"))
+    later = Window.partitionBy("host").orderBy("bucket").rowsBetween(1, Window.unboundedFollowing)
+    keys = fails.select("host", "bucket").distinct().join(firsts, ["host", "bucket"], "full")
+    after = keys.withColumn("next_bucket", F.min("first_done").over(later)).select("host", "bucket", "next_bucket")
+    out = fails.join(same, ["job_doc_id", "host"], "left").join(after, ["host", "bucket"], "left")
+    nxt = F.coalesce("same_bucket", "next_bucket")
+    return out.select(
+        "job_doc_id",
+        "jobid",
+        "host",
+        "fail_end",
+        nxt.alias("next_completed_end"),
+        seconds_between(F.col("fail_end"), nxt).alias("recovery_seconds"),
+    )
+
 # Reference SQL (DuckDB), as bodies following the job rows common table expressions.
 HOST_INTERVALS_SQL = """
 iv AS (
@@ -173,3 +221,14 @@ SELECT b.host, b.day, b.busy_seconds, t.n_jobs FROM busy b JOIN touch t USING (h
 HOST_CONCURRENCY_SQL = f"WITH {JOB_ROWS_SQL}, {HOST_INTERVALS_SQL}{HOST_CONCURRENCY_SQL}"
 OVERLAPPING_JOB_PAIRS_SQL = f"WITH {JOB_ROWS_SQL}, {HOST_INTERVALS_SQL}{OVERLAPPING_JOB_PAIRS_SQL}"
 HOST_BUSY_SECONDS_DAILY_SQL = f"WITH {JOB_ROWS_SQL}, {HOST_INTERVALS_SQL}{HOST_BUSY_SECONDS_DAILY_SQL}"
+
+HOST_RECOVERY_TIME_SQL = f"""WITH {JOB_ROWS_SQL},
+ends AS (
+  SELECT DISTINCT job_doc_id, jobid, state, job_end, host
+  FROM job_allocs WHERE job_end IS NOT NULL
+),
+fails AS (SELECT DISTINCT job_doc_id, jobid, host, job_end AS fail_end FROM ends WHERE state = 'NODE_FAIL')
+SELECT f.job_doc_id, f.jobid, f.host, f.fail_end, min(d.job_end) AS next_completed_end,
+       (epoch_us(min(d.job_end)) - epoch_us(f.fail_end)) / 1e6 AS recovery_seconds
+FROM fails f LEFT JOIN ends d ON d.host = f.host AND d.state = 'COMPLETED' AND d.job_end > f.fail_end
+GROUP BY f.job_doc_id, f.jobid, f.host, f.fail_end"""

@@ -176,6 +176,11 @@ def host_busy_seconds_daily(spark, data_dir):
     return intervals.host_busy_seconds_daily(_jobs_env(spark, data_dir))
 
 
+def host_recovery_time(spark, data_dir):
+    """Per NODE_FAIL job and host, the time until the host next completes a job."""
+    return intervals.host_recovery_time(_jobs_env(spark, data_dir))
+
+
 def overlapping_job_pairs(spark, data_dir):
     """Pairs of distinct jobs on one host whose intervals overlap."""
     return intervals.overlapping_job_pairs(_jobs_env(spark, data_dir))

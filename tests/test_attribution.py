@@ -107,3 +107,25 @@ def test_shuffle_path_is_a_sort_merge_join_on_host_and_bucket(spark, sf001):
     plan = pairs._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
     assert "_bucket" in plan and "PushedFilters: [IsNotNull(_source.host)]" in plan
+
+
+def test_host_recovery_time_across_days(spark):
+    from joblog.operators.intervals import host_recovery_time
+
+    # Made-up jobs: arc0001 fails and completes the same day, arc0002
+    # completes three days later (with a completion before the failure to
+    # ignore), arc0003 never completes again.
+    jobs = spark.createDataFrame(
+        [
+            _job(1, "arc[1-3]", "2025-03-01T00:00:00", "2025-03-01T10:00:00", "NODE_FAIL"),
+            _job(2, "arc0001", "2025-03-01T10:30:00", "2025-03-01T12:00:00"),
+            _job(3, "arc0002", "2025-02-28T00:00:00", "2025-03-01T09:00:00"),
+            _job(4, "arc0002", "2025-03-04T01:00:00", "2025-03-04T06:00:00"),
+            _job(5, "arc0002", "2025-03-05T01:00:00", "2025-03-05T06:00:00"),
+        ],
+        JOB_ENVELOPE,
+    )
+    rows = {r.host: r for r in host_recovery_time(jobs).collect()}
+    assert rows["arc0001"].recovery_seconds == 2 * 3600
+    assert rows["arc0002"].recovery_seconds == (3 * 24 - 4) * 3600
+    assert rows["arc0003"].next_completed_end is None and rows["arc0003"].recovery_seconds is None

@@ -38,6 +38,7 @@ CASES = {
     "job_holdout_split": job_logs.JOB_HOLDOUT_SPLIT_SQL,
     "host_concurrency": intervals.HOST_CONCURRENCY_SQL,
     "overlapping_job_pairs": intervals.OVERLAPPING_JOB_PAIRS_SQL,
+    "host_recovery_time": intervals.HOST_RECOVERY_TIME_SQL,
     "host_busy_seconds_daily": intervals.HOST_BUSY_SECONDS_DAILY_SQL,
     "dedupe_log_events": logs.DEDUPE_LOG_EVENTS_SQL,
     "duplicate_log_report": logs.DUPLICATE_LOG_REPORT_SQL,
