@@ -334,6 +334,48 @@ def node_fail_lead_time(logs_env: DataFrame, jobs_env: DataFrame, **join) -> Dat
         seconds_between(F.col("f.log_time"), F.col("job_end")).alias("lead_seconds"),
     )
 
+
+def error_rate_before_failure_by_program(
+    logs_env: DataFrame, jobs_env: DataFrame, window_minutes: int = 60
+) -> DataFrame:
+    """Per writing program, error lines in the last hour of NODE_FAIL jobs against COMPLETED ones.
+
+    Each distinct job record ending in NODE_FAIL or COMPLETED contributes the
+    window [end minus ``window_minutes``, end] on each of its hosts; distinct
+    error lines in those windows are counted per program and outcome, and
+    divided by the number of jobs of that outcome, so the two rates compare
+    like with like.  ``ratio`` is the NODE_FAIL rate over the COMPLETED rate.
+    """
+    jobs = distinct_jobs(job_rows(jobs_env)).filter(
+        F.col("state").isin("NODE_FAIL", "COMPLETED") & F.col("job_end").isNotNull()
+    )
+    totals = jobs.agg(
+        F.count_if(F.col("state") == "NODE_FAIL").alias("nf"), F.count_if(F.col("state") == "COMPLETED").alias("ok")
+    ).first()
+    hosts = allocations(
+        jobs.select("job_doc_id", "state", "job_end", "nodes"), columns=["job_doc_id", "state", "job_end"]
+    ).drop("position").dropDuplicates(["job_doc_id", "host"])
+    windows = hosts.withColumn(
+        "job_start", F.timestamp_micros(micros("job_end") - F.lit(window_minutes * 60 * MICROS_PER_SECOND))
+    )
+    errors = distinct_logs(log_rows(logs_env)).select("log_id", "host", "log_time", "program", "severity").filter(
+        is_error("severity")
+    )
+    out = attribute(errors, windows).groupBy("program").agg(
+        F.count_if(F.col("state") == "NODE_FAIL").alias("nf"), F.count_if(F.col("state") == "COMPLETED").alias("ok")
+    )
+    nf, ok = F.col("nf"), F.col("ok")
+    rate_nf = nf / F.lit(totals["nf"]) if totals["nf"] else F.lit(None).cast("double")
+    rate_ok = ok / F.lit(totals["ok"]) if totals["ok"] else F.lit(None).cast("double")
+    return out.select(
+        "program",
+        nf.alias("errors_before_node_fail"),
+        ok.alias("errors_before_completed"),
+        rate_nf.alias("per_job_node_fail"),
+        rate_ok.alias("per_job_completed"),
+        F.when(rate_ok > 0, rate_nf / rate_ok).alias("ratio"),
+    )
+
 # Reference SQL (DuckDB) of the queries above, as bodies following the job,
 # log and pair common table expressions.
 ERROR_SQL = "lower(trim(severity)) IN ('err', 'error', 'crit', 'alert', 'emerg')"
@@ -453,6 +495,25 @@ NODE_FAIL_LEAD_TIME_SQL = """SELECT job_doc_id, any_value(jobid) AS jobid, min(l
 FROM pairs WHERE state = 'NODE_FAIL' AND lower(trim(severity)) IN ('crit', 'alert', 'emerg')
 GROUP BY job_doc_id"""
 
+ERROR_RATE_BEFORE_FAILURE_BY_PROGRAM_SQL = f"""WITH {JOB_ROWS_SQL}, {LOG_ROWS_SQL},
+jobs AS (SELECT DISTINCT ON (job_doc_id) * FROM job_rows
+         WHERE state IN ('NODE_FAIL', 'COMPLETED') AND job_end IS NOT NULL),
+totals AS (SELECT count(*) FILTER (WHERE state = 'NODE_FAIL') AS jnf, count(*) FILTER (WHERE state = 'COMPLETED') AS jok FROM jobs),
+win AS (SELECT DISTINCT a.job_doc_id, a.host, a.state, a.job_end FROM job_allocs a
+        WHERE a.job_doc_id IN (SELECT job_doc_id FROM jobs)),
+hits AS (
+  SELECT l."program", w.state FROM log_distinct l JOIN win w
+    ON l.host = w.host AND l.log_time >= w.job_end - INTERVAL 1 HOUR AND l.log_time <= w.job_end
+  WHERE {ERROR_SQL.replace('severity', 'l.severity')}
+),
+per AS (SELECT "program", count(*) FILTER (WHERE state = 'NODE_FAIL') AS nf,
+               count(*) FILTER (WHERE state = 'COMPLETED') AS ok FROM hits GROUP BY "program")
+SELECT "program", nf AS errors_before_node_fail, ok AS errors_before_completed,
+       CASE WHEN jnf > 0 THEN nf / jnf END AS per_job_node_fail,
+       CASE WHEN jok > 0 THEN ok / jok END AS per_job_completed,
+       CASE WHEN jok > 0 AND ok > 0 AND jnf > 0 THEN (nf / jnf) / (ok / jok) END AS ratio
+FROM per, totals"""
+
 def _with_pairs(body: str) -> str:
     """A full statement: job rows, log rows, pairs and eligible jobs, then ``body``."""
     return f"WITH {JOB_ROWS_SQL}, {LOG_ROWS_SQL}, {PAIRS_SQL}, {ELIGIBLE_JOBS_SQL}\n{body}"

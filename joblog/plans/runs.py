@@ -124,6 +124,11 @@ def node_fail_lead_time(spark, data_dir):
     return job_logs.node_fail_lead_time(_logs_env(spark, data_dir), _jobs_env(spark, data_dir))
 
 
+def error_rate_before_failure_by_program(spark, data_dir):
+    """Per program, error lines in the last hour of NODE_FAIL jobs against COMPLETED ones."""
+    return job_logs.error_rate_before_failure_by_program(_logs_env(spark, data_dir), _jobs_env(spark, data_dir))
+
+
 def hot_host_share(spark, data_dir):
     """Share of log rows and attributed rows carried by the busiest host."""
     return job_logs.hot_host_share(_logs_env(spark, data_dir), _jobs_env(spark, data_dir))
