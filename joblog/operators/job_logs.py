@@ -14,7 +14,7 @@ from joblog.functions.labels import (
     mentioned_jobid,
     normalise_severity,
 )
-from joblog.functions.times import MICROS_PER_SECOND, micros, seconds_between, utc_date
+from joblog.functions.times import MICROS_PER_HOUR, MICROS_PER_SECOND, bucket_of, micros, seconds_between, utc_date
 from joblog.operators.attribution import (
     DEFAULT_BUCKET_SECONDS,
     PAIRS_SQL,
@@ -376,6 +376,42 @@ def error_rate_before_failure_by_program(
         F.when(rate_ok > 0, rate_nf / rate_ok).alias("ratio"),
     )
 
+
+def job_log_coverage(logs_env: DataFrame, jobs_env: DataFrame, **join) -> DataFrame:
+    """Per job record that ran, the share of its host-hours with at least one log line.
+
+    A job's host-hours are the UTC hours its interval touches on each of its
+    distinct hosts; an hour is covered when one of the job's matched lines
+    on that host falls in it.  Low coverage flags hosts whose logging stopped
+    while they ran a job.
+    """
+    pairs = matched_pairs(logs_env, jobs_env, [], ["job_doc_id"], **join)
+    hour = bucket_of("log_time", MICROS_PER_HOUR)
+    covered = pairs.select("job_doc_id", "host", hour.alias("h")).distinct().groupBy("job_doc_id").agg(
+        F.count("*").alias("covered_host_hours")
+    )
+    jobs = _eligible_jobs(jobs_env)
+    hosts = allocations(
+        jobs.select("job_doc_id", "jobid", "state", "job_start", "job_end", "nodes"),
+        columns=["job_doc_id", "jobid", "state", "job_start", "job_end"],
+    ).dropDuplicates(["job_doc_id", "host"])
+    spans = hosts.groupBy("job_doc_id", "jobid", "state").agg(
+        F.sum(bucket_of("job_end", MICROS_PER_HOUR) - bucket_of("job_start", MICROS_PER_HOUR) + 1).alias(
+            "host_hours"
+        )
+    )
+    out = spans.join(covered, "job_doc_id", "left").withColumn(
+        "covered_host_hours", F.coalesce("covered_host_hours", F.lit(0)).cast("long")
+    )
+    return out.select(
+        "job_doc_id",
+        "jobid",
+        "state",
+        F.col("host_hours").cast("long").alias("host_hours"),
+        "covered_host_hours",
+        (F.col("covered_host_hours") / F.col("host_hours")).alias("coverage"),
+    )
+
 # Reference SQL (DuckDB) of the queries above, as bodies following the job,
 # log and pair common table expressions.
 ERROR_SQL = "lower(trim(severity)) IN ('err', 'error', 'crit', 'alert', 'emerg')"
@@ -514,6 +550,18 @@ SELECT "program", nf AS errors_before_node_fail, ok AS errors_before_completed,
        CASE WHEN jok > 0 AND ok > 0 AND jnf > 0 THEN (nf / jnf) / (ok / jok) END AS ratio
 FROM per, totals"""
 
+JOB_LOG_COVERAGE_SQL = """
+SELECT e.job_doc_id, e.jobid, e.state, s.host_hours, coalesce(c.n, 0) AS covered_host_hours,
+       coalesce(c.n, 0) / s.host_hours AS coverage
+FROM eligible e
+JOIN (SELECT job_doc_id, sum(epoch_us(date_trunc('hour', job_end)) // 3600000000
+                             - epoch_us(date_trunc('hour', job_start)) // 3600000000 + 1) AS host_hours
+      FROM (SELECT DISTINCT job_doc_id, host, job_start, job_end FROM job_allocs) GROUP BY job_doc_id) s
+  USING (job_doc_id)
+LEFT JOIN (SELECT job_doc_id, count(*) AS n
+           FROM (SELECT DISTINCT job_doc_id, host, date_trunc('hour', log_time) FROM pairs) GROUP BY job_doc_id) c
+  USING (job_doc_id)"""
+
 def _with_pairs(body: str) -> str:
     """A full statement: job rows, log rows, pairs and eligible jobs, then ``body``."""
     return f"WITH {JOB_ROWS_SQL}, {LOG_ROWS_SQL}, {PAIRS_SQL}, {ELIGIBLE_JOBS_SQL}\n{body}"
@@ -535,3 +583,4 @@ JOB_HOLDOUT_SPLIT_SQL = _with_pairs(JOB_HOLDOUT_SPLIT_SQL)
 JOB_FAILURE_SIGNALS_SQL = _with_pairs(JOB_FAILURE_SIGNALS_SQL)
 HOST_ERROR_RATES_IN_AND_OUT_OF_JOBS_SQL = _with_pairs(HOST_ERROR_RATES_IN_AND_OUT_OF_JOBS_SQL)
 NODE_FAIL_LEAD_TIME_SQL = _with_pairs(NODE_FAIL_LEAD_TIME_SQL)
+JOB_LOG_COVERAGE_SQL = _with_pairs(JOB_LOG_COVERAGE_SQL)

@@ -129,6 +129,11 @@ def error_rate_before_failure_by_program(spark, data_dir):
     return job_logs.error_rate_before_failure_by_program(_logs_env(spark, data_dir), _jobs_env(spark, data_dir))
 
 
+def job_log_coverage(spark, data_dir):
+    """Per job record that ran, the share of its host-hours with at least one log line."""
+    return job_logs.job_log_coverage(_logs_env(spark, data_dir), _jobs_env(spark, data_dir))
+
+
 def hot_host_share(spark, data_dir):
     """Share of log rows and attributed rows carried by the busiest host."""
     return job_logs.hot_host_share(_logs_env(spark, data_dir), _jobs_env(spark, data_dir))

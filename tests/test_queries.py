@@ -34,6 +34,7 @@ CASES = {
     "hot_host_share": job_logs.HOT_HOST_SHARE_SQL,
     "job_failure_signals": job_logs.JOB_FAILURE_SIGNALS_SQL,
     "node_fail_lead_time": job_logs.NODE_FAIL_LEAD_TIME_SQL,
+    "job_log_coverage": job_logs.JOB_LOG_COVERAGE_SQL,
     "error_rate_before_failure_by_program": job_logs.ERROR_RATE_BEFORE_FAILURE_BY_PROGRAM_SQL,
     "host_error_rates_in_and_out_of_jobs": job_logs.HOST_ERROR_RATES_IN_AND_OUT_OF_JOBS_SQL,
     "job_holdout_split": job_logs.JOB_HOLDOUT_SPLIT_SQL,
