@@ -50,3 +50,10 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"),
     )
+
+
+def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which of each group of equal documents stays."""
+    from joblog.llm.exact_dedup import find_copies
+
+    return find_copies(spark, table_path(data_dir, "documents"))

@@ -152,8 +152,12 @@ def repeated_spans(docs: DataFrame, cut: Cutting, earlier_only: bool, job: str)
 
     found = staging.table(docs.mapInArrow(candidates, _schema(*kept)), "blocks")
     place = F.struct("doc", "site")
-    kinds = found.groupBy("key", "content").agg(
-        F.min(place).alias("head"), F.max(place).alias("tail"), F.count("*").alias("n")
+    # Counts are written before they are joined: Spark can then split a hot key.
+    kinds = staging.table(
+        found.groupBy("key", "content").agg(
+            F.min(place).alias("head"), F.max(place).alias("tail"), F.count("*").alias("n")
+        ),
+        "kinds",
     )
     joined = found.join(kinds, ["key", "content"])
     settled = F.col("head.doc") < F.col("doc") if earlier_only else F.col("n") > 1
@@ -162,6 +166,7 @@ def repeated_spans(docs: DataFrame, cut: Cutting, earlier_only: bool, job: str)
     # Blocks that share an anchor but differ.  Of equal ones, the first (when
     # places are counted, the last too) stands for all.
     differing = kinds.groupBy("key").agg(F.count("*").alias("kinds")).filter("kinds > 1").select("key")
+    differing = staging.table(differing, "differing")
     stands = F.col("head.doc") == F.col("doc") if earlier_only else (place == F.col("head")) | (place == F.col("tail"))
     edges = key_filter(joined.filter(stands).join(differing, "key", "left_semi"), "site")
 
@@ -177,15 +182,15 @@ def repeated_spans(docs: DataFrame, cut: Cutting, earlier_only: bool, job: str)
     single = staging.table(docs.mapInArrow(windows, _schema("value", "doc", "print", "start")), "windows")
     if earlier_only:
         repeated = single.groupBy("value").agg(F.min("doc").alias("least"), F.max("doc").alias("most")).filter("least < most")
-        hits = single.join(repeated, "value").filter("least < doc")
+        hits = single.join(staging.table(repeated, "repeated"), "value").filter("least < doc")
     else:
         repeated = single.groupBy("value").agg(F.count("*").alias("n")).filter("n > 1")
-        hits = single.join(repeated, "value")
+        hits = single.join(staging.table(repeated, "repeated"), "value")
     edge = hits.select("doc", "print", "start", (F.col("start") + cut.window).alias("end"))
     spans = staging.table(
         whole.union(edge).groupBy("doc", "print").agg(F.collect_list(F.struct("start", "end")).alias("spans")), "spans"
     )
-    staging.drop("blocks", "windows")
+    staging.drop("blocks", "kinds", "differing", "windows", "repeated")
     return spans
 
 
