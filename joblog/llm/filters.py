@@ -13,6 +13,8 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from joblog.llm.staging import tidy
+
 FILTER_BITS = 1 << 27
 
 
@@ -29,9 +31,10 @@ def key_filter(keys: DataFrame, key: str | Column, bits: int = FILTER_BITS) -> B
         .agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bitmap"))
     )
     table = np.zeros(bits // 8, np.uint8)
-    for row in blocks.toLocalIterator():
-        at = (row.block - 1) * 4096
-        table[at : at + 4096] = np.frombuffer(row.bitmap, np.uint8)
+    with tidy(keys.sparkSession):
+        for row in blocks.collect():
+            at = (row.block - 1) * 4096
+            table[at : at + 4096] = np.frombuffer(row.bitmap, np.uint8)
     return keys.sparkSession.sparkContext.broadcast(table)
 
 

@@ -18,7 +18,7 @@ from joblog.llm import texts
 from joblog.llm.repeats import NO_ID, Cutting, covered, cut_out, keyed, repeated_spans, word_symbols
 
 WINDOW_WORDS = 13
-ANCHOR_WORDS = 3
+ANCHOR_WORDS = 5
 
 
 def remove_repeated_passages(

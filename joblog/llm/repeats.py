@@ -97,7 +97,7 @@ def blocks(symbols: np.ndarray, first: np.ndarray, cut: Cutting):
 def _cut(batches: Iterator[pa.RecordBatch], cut: Cutting, only=None) -> Iterator[tuple]:
     """Blocks of each piece as columns, of those ``only`` lets through.
 
-    ``site`` tells one place of a block from any other.
+    ``site`` stands for a block's content in one text.
     """
     for batch in batches:
         ids, marks = (np.asarray(batch.column(c)) for c in ("doc", "print"))
@@ -107,7 +107,8 @@ def _cut(batches: Iterator[pa.RecordBatch], cut: Cutting, only=None) -> Iterator
             if not len(row):
                 continue
             doc, mark, rel = ids[at + row], marks[at + row], start - first[row]
-            site = texts.mix((key ^ doc ^ (rel << 20)).view(np.uint64) + texts.mix(mark.view(np.uint64))).view(np.int64)
+            owner = texts.mix(doc.view(np.uint64) + texts.mix(mark.view(np.uint64)))
+            site = texts.mix(owner ^ key.view(np.uint64) ^ (content.view(np.uint64) >> np.uint64(1))).view(np.int64)
             keep = slice(None) if only is None else only(key, site)
             columns = {"key": key, "content": content, "doc": doc, "print": mark, "site": site, "start": rel, "last": last - first[row], "at": start}
             yield {name: x[keep] for name, x in columns.items()}, prints
@@ -144,7 +145,7 @@ def repeated_spans(docs: DataFrame, cut: Cutting, earlier_only: bool, job: str)
         shared = seen.agg(F.count("*").alias("n")).filter("n > 1")
     again = key_filter(shared, "key")
 
-    kept = ("key", "content", "doc", "print", "site", "start", "last")
+    kept = ("key", "content", "site", "doc", "print", "start", "last")
 
     def candidates(batches):
         for found, _ in _cut(batches, cut, lambda key, site: passes(again.value, key)):
@@ -153,25 +154,30 @@ def repeated_spans(docs: DataFrame, cut: Cutting, earlier_only: bool, job: str)
     found = staging.table(docs.mapInArrow(candidates, _schema(*kept)), "blocks")
     place = F.struct("doc", "site")
     # Counts are written before they are joined: Spark can then split a hot key.
+    place = F.struct("doc", "site")
     kinds = staging.table(
         found.groupBy("key", "content").agg(
-            F.min(place).alias("head"), F.max(place).alias("tail"), F.count("*").alias("n")
+            F.min(place).alias("head"), F.max(place)["site"].alias("other"), F.count("*").alias("n")
         ),
         "kinds",
     )
-    joined = found.join(kinds, ["key", "content"])
     settled = F.col("head.doc") < F.col("doc") if earlier_only else F.col("n") > 1
-    whole = joined.filter(settled).select("doc", "print", "start", (F.col("last") + cut.window).alias("end"))
+    whole = staging.table(
+        found.join(kinds.select("content", "key", "head", "n"), ["key", "content"])
+        .filter(settled)
+        .select("doc", "print", "start", (F.col("last") + cut.window).alias("end")),
+        "whole",
+    )
 
-    # Blocks that share an anchor but differ.  Of equal ones, the first (when
-    # places are counted, the last too) stands for all.
-    differing = kinds.groupBy("key").agg(F.count("*").alias("kinds")).filter("kinds > 1").select("key")
-    differing = staging.table(differing, "differing")
-    stands = F.col("head.doc") == F.col("doc") if earlier_only else (place == F.col("head")) | (place == F.col("tail"))
-    edges = key_filter(joined.filter(stands).join(differing, "key", "left_semi"), "site")
+    # Blocks that share an anchor but differ.  Of equal ones, the first text's
+    # (and where places are counted, one other's) stand for all.
+    differing = key_filter(kinds.groupBy("key").agg(F.count("*").alias("kinds")).filter("kinds > 1"), "key")
+    stand = F.array("head.site") if earlier_only else F.array("head.site", "other")
+    edges = key_filter(kinds.select(F.explode(stand).alias("site")), "site")
+    staging.drop("blocks", "kinds")
 
     def windows(batches):
-        for found, prints in _cut(batches, cut, lambda key, site: passes(edges.value, site)):
+        for found, prints in _cut(batches, cut, lambda key, site: passes(differing.value, key) & passes(edges.value, site)):
             n = found["last"] - found["start"] + 1
             step = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
             at = np.repeat(found["at"], n) + step
@@ -190,7 +196,7 @@ def repeated_spans(docs: DataFrame, cut: Cutting, earlier_only: bool, job: str)
     spans = staging.table(
         whole.union(edge).groupBy("doc", "print").agg(F.collect_list(F.struct("start", "end")).alias("spans")), "spans"
     )
-    staging.drop("blocks", "kinds", "differing", "windows", "repeated")
+    staging.drop("whole", "windows", "repeated")
     return spans
 
 

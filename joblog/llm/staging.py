@@ -7,12 +7,26 @@ executor then costs a reread, not a recomputation.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from joblog.session import checkpoint_root
 
 
+@contextmanager
+def tidy(spark: SparkSession) -> Iterator[None]:
+    """Free the shuffle files of each query as soon as it has ended."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 class Staging:
     """A fresh folder below ``spark.checkpoint.dir`` for one run of one job."""
 
@@ -25,7 +39,8 @@ class Staging:
 
     def table(self, df: DataFrame, name: str) -> DataFrame:
         """Write ``df`` as Parquet and read it back."""
-        df.write.parquet(self.path(name))
+        with tidy(self.spark):
+            df.write.parquet(self.path(name))
         return self.spark.read.schema(df.schema).parquet(self.path(name))
 
     def drop(self, *names: str) -> None:
