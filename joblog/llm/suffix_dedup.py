@@ -5,7 +5,7 @@ positions: name the sampled suffixes by a stretch of text long enough to
 decide most comparisons, sort the names, keep only those that are not unique,
 and settle the suffixes between samples by comparing them with their equals.
 The samples are chosen by content (see :mod:`joblog.llm.repeats`), which keeps
-about one position in seventy, and a name covers all that a 200-byte prefix
+about one position in twenty, and a name covers all that a 200-byte prefix
 can reach, so that one round of naming is enough.
 """
 
@@ -20,7 +20,7 @@ from joblog.llm import texts
 from joblog.llm.repeats import NO_ID, Cutting, byte_symbols, covered, cut_out, keyed, repeated_spans
 
 WINDOW_BYTES = 200
-ANCHOR_BYTES = 64
+ANCHOR_BYTES = 160
 
 
 def remove_repeated_strings(
@@ -34,7 +34,7 @@ def remove_repeated_strings(
     text is empty.  A repeated row is a second place for each of its strings.
     """
     keys = keyed(docs, id_column, text_column)
-    cut = Cutting(byte_symbols, window, max(1, min(ANCHOR_BYTES, window // 2)))
+    cut = Cutting(byte_symbols, window, max(1, min(ANCHOR_BYTES, window * 4 // 5)))
     spans = repeated_spans(keys, cut, earlier_only=False, job="strings")
 
     def drop(batches):
