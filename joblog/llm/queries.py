@@ -57,3 +57,54 @@ def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     from joblog.llm.exact_dedup import find_copies
 
     return find_copies(spark, table_path(data_dir, "documents"))
+
+
+def main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every web page as plain text."""
+    from joblog.llm.html_text import extract_text
+
+    pages = extract_text(_read(spark, data_dir, "pages").select("page_id", "url", "html"))
+    return pages.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive every web page and list the records read back from the archives."""
+    from joblog.llm.warc import archive_folder, read_pages, write_pages
+
+    archives = write_pages(_read(spark, data_dir, "pages"), archive_folder(spark))
+    return read_pages(archives).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url"
+    )
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold benchmark items, with the items."""
+    from joblog.llm.decontaminate import find_benchmark_items
+
+    return find_benchmark_items(_read(spark, data_dir, "documents"), _read(spark, data_dir, "benchmark"))
+
+
+def text_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Perplexity of every document, and whether it is usual for its language."""
+    from joblog.llm.quality import judge_quality
+
+    docs = _read(spark, data_dir, "documents").select("doc_id", "lang", "text")
+    return judge_quality(docs, _read(spark, data_dir, "labels")).select("doc_id", "lang", "perplexity", "threshold", "kept")
+
+
+def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credentials found in every document, as counts, spans and a digest."""
+    from joblog.llm.secret_scan import scan_secrets
+
+    listed = lambda which: F.array_join(
+        F.transform(which, lambda x: F.concat_ws(":", x["kind"], x["start"].cast("string"), x["end"].cast("string"))), ","
+    )
+    of_kind = lambda kind: F.size(F.filter("findings", lambda x: x["kind"] == kind)).cast("long")
+    return scan_secrets(_read(spark, data_dir, "documents")).select(
+        "doc_id",
+        of_kind("assign").alias("n_assign"),
+        of_kind("access").alias("n_access"),
+        of_kind("hex").alias("n_hex"),
+        F.sha2(listed(F.filter("findings", lambda x: x["kind"] != "novel")), 256).alias("base_sha256"),
+        listed(F.col("findings")).alias("spans"),
+    )

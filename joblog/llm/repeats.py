@@ -106,11 +106,10 @@ def _cut(batches: Iterator[pa.RecordBatch], cut: Cutting, only=None) -> Iterator
             row, start, last, key, content, prints = blocks(symbols, first, cut)
             if not len(row):
                 continue
-            doc, mark, rel = ids[at + row], marks[at + row], start - first[row]
-            owner = texts.mix(doc.view(np.uint64) + texts.mix(mark.view(np.uint64)))
-            site = texts.mix(owner ^ key.view(np.uint64) ^ (content.view(np.uint64) >> np.uint64(1))).view(np.int64)
+            mark, rel = marks[at + row], start - first[row]
+            site = texts.mix(mark.view(np.uint64) ^ texts.mix(content.view(np.uint64))).view(np.int64)
             keep = slice(None) if only is None else only(key, site)
-            columns = {"key": key, "content": content, "doc": doc, "print": mark, "site": site, "start": rel, "last": last - first[row], "at": start}
+            columns = {"key": key, "content": content, "doc": ids[at + row], "print": mark, "site": site, "start": rel, "last": last - first[row], "at": start}
             yield {name: x[keep] for name, x in columns.items()}, prints
 
 
@@ -125,36 +124,35 @@ def _schema(*names: str) -> str:
 def repeated_spans(docs: DataFrame, cut: Cutting, earlier_only: bool, job: str) -> DataFrame:
     """Windows that occur elsewhere, as spans of symbols for each text.
 
-    ``docs`` has ``doc`` (never null), ``print`` (a hash of the text, so that
-    rows sharing an id stay apart) and ``text``.  With ``earlier_only`` a window
+    ``docs`` is the result of :func:`keyed`.  With ``earlier_only`` a window
     counts only if a smaller ``doc`` also has it; otherwise any other place
-    counts, the same text included.  Returns ``doc``, ``print`` and ``spans``, an
-    array of [start, end) pairs that may overlap, for texts that have any.
+    counts, the same text included.  Returns ``print`` and ``spans``, an array
+    of [start, end) pairs that may overlap, for texts that have any.
     """
     staging = Staging(docs.sparkSession, job)
     docs = docs.select("doc", "print", "text")
+    who = ["doc"] if earlier_only else []
 
     def anchors(batches):
         for found, _ in _cut(batches, cut):
-            yield _rows(found, "key", "doc")
+            yield _rows(found, "key", *who)
 
-    seen = docs.mapInArrow(anchors, _schema("key", "doc")).groupBy("key")
+    seen = docs.mapInArrow(anchors, _schema("key", *who)).groupBy("key")
     if earlier_only:
         shared = seen.agg(F.min("doc").alias("least"), F.max("doc").alias("most")).filter("least < most")
     else:
         shared = seen.agg(F.count("*").alias("n")).filter("n > 1")
     again = key_filter(shared, "key")
 
-    kept = ("key", "content", "site", "doc", "print", "start", "last")
+    kept = ("key", "content", "site", *who, "print", "start", "last")
 
     def candidates(batches):
         for found, _ in _cut(batches, cut, lambda key, site: passes(again.value, key)):
             yield _rows(found, *kept)
 
     found = staging.table(docs.mapInArrow(candidates, _schema(*kept)), "blocks")
-    place = F.struct("doc", "site")
     # Counts are written before they are joined: Spark can then split a hot key.
-    place = F.struct("doc", "site")
+    place = F.struct(*who, "site")
     kinds = staging.table(
         found.groupBy("key", "content").agg(
             F.min(place).alias("head"), F.max(place)["site"].alias("other"), F.count("*").alias("n")
@@ -163,9 +161,10 @@ def repeated_spans(docs: DataFrame, cut: Cutting, earlier_only: bool, job: str)
     )
     settled = F.col("head.doc") < F.col("doc") if earlier_only else F.col("n") > 1
     whole = staging.table(
-        found.join(kinds.select("content", "key", "head", "n"), ["key", "content"])
+        found.drop("site")
+        .join(kinds.filter("n > 1").drop("other", "site"), ["key", "content"])
         .filter(settled)
-        .select("doc", "print", "start", (F.col("last") + cut.window).alias("end")),
+        .select("print", "start", (F.col("last") + cut.window).alias("end")),
         "whole",
     )
 
@@ -181,38 +180,36 @@ def repeated_spans(docs: DataFrame, cut: Cutting, earlier_only: bool, job: str)
             n = found["last"] - found["start"] + 1
             step = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
             at = np.repeat(found["at"], n) + step
-            value = prints.of(at, at + cut.window).view(np.int64)
-            spread = {c: np.repeat(found[c], n) for c in ("doc", "print")}
-            yield _rows({"value": value, "start": np.repeat(found["start"], n) + step, **spread}, "value", "doc", "print", "start")
+            spread = {c: np.repeat(found[c], n) for c in (*who, "print")}
+            spread |= {"value": prints.of(at, at + cut.window).view(np.int64), "start": np.repeat(found["start"], n) + step}
+            yield _rows(spread, "value", *who, "print", "start")
 
-    single = staging.table(docs.mapInArrow(windows, _schema("value", "doc", "print", "start")), "windows")
+    single = staging.table(docs.mapInArrow(windows, _schema("value", *who, "print", "start")), "windows")
     if earlier_only:
         repeated = single.groupBy("value").agg(F.min("doc").alias("least"), F.max("doc").alias("most")).filter("least < most")
-        hits = single.join(staging.table(repeated, "repeated"), "value").filter("least < doc")
+        repeated = staging.table(repeated.drop("most"), "repeated")
+        hits = single.join(repeated, "value").filter("least < doc")
     else:
         repeated = single.groupBy("value").agg(F.count("*").alias("n")).filter("n > 1")
-        hits = single.join(staging.table(repeated, "repeated"), "value")
-    edge = hits.select("doc", "print", "start", (F.col("start") + cut.window).alias("end"))
-    spans = staging.table(
-        whole.union(edge).groupBy("doc", "print").agg(F.collect_list(F.struct("start", "end")).alias("spans")), "spans"
-    )
-    staging.drop("whole", "windows", "repeated")
+        hits = single.join(staging.table(repeated.drop("n"), "repeated"), "value")
+    edge = staging.table(hits.select("print", "start", (F.col("start") + cut.window).alias("end")), "edge")
+    staging.drop("windows", "repeated")
+    spans = whole.union(edge).groupBy("print").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    spans = staging.table(spans, "spans")
+    staging.drop("whole", "edge")
     return spans
 
 
 def keyed(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """The ``doc``, ``print`` and ``text`` that :func:`repeated_spans` takes."""
+    """The id (never null), the text, and a hash of both that names the row."""
     text = F.coalesce(F.col(text_column), F.lit(""))
-    return docs.select(
-        F.coalesce(F.col(id_column).cast("long"), F.lit(NO_ID)).alias("doc"),
-        F.xxhash64(text).alias("print"),
-        text.alias("text"),
-    )
+    doc = F.coalesce(F.col(id_column).cast("long"), F.lit(NO_ID))
+    return docs.select(doc.alias("doc"), F.xxhash64(doc, text).alias("print"), text.alias("text"))
 
 
 def cut_out(docs: DataFrame, spans: DataFrame, cutter: Callable, schema: str) -> DataFrame:
     """Give each text its spans and let ``cutter`` make the output rows."""
-    return docs.join(spans, ["doc", "print"], "left").select("doc", "text", "spans").mapInArrow(cutter, schema)
+    return docs.join(spans, "print", "left").select("doc", "text", "spans").mapInArrow(cutter, schema)
 
 
 def covered(column: pa.Array, row: int, n: int) -> np.ndarray:

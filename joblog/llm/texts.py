@@ -81,13 +81,14 @@ def pieces(column: pa.Array, limit: int = PIECE_BYTES) -> Iterator[tuple[int, np
         row = end
 
 
-def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def words(data: np.ndarray, offsets: np.ndarray, gaps: np.ndarray = SPACES) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Starts and ends of the words in a piece, and each row's first word.
 
-    A word is a run of bytes that are not white space; it ends with its row.
+    A word is a run of bytes that are not ``gaps`` (by default white space); it
+    ends with its row.
     """
     inside = np.zeros(len(data) + 2, bool)
-    inside[1:-1] = ~SPACES[data]
+    inside[1:-1] = ~gaps[data]
     starts = inside[1:] & ~inside[:-1]
     ends = inside[:-1] & ~inside[1:]
     cuts = offsets[1:-1]
