@@ -13,6 +13,8 @@ by the length of the word.
 from __future__ import annotations
 
 import json
+import re
+import unicodedata
 from array import array
 
 import ahocorasick
@@ -23,13 +25,32 @@ from pyspark.sql import DataFrame
 
 from joblog.llm import texts
 
-#: How byte-level tokenizers split a text before merging.
-WORDS = regex.compile(
-    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
-    r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
-)
-#: Words whose tokens a task remembers; past that it starts afresh.
-REMEMBERED_WORDS = 300_000
+def _splitter(engine, letters: str, numbers: str, spaces: str):
+    """How byte-level tokenizers split a text before merging."""
+    return engine.compile(
+        f"'s|'t|'re|'ve|'m|'ll|'d| ?[{letters}]+| ?[{numbers}]+| ?[^{spaces}{letters}{numbers}]+"
+        f"|[{spaces}]+(?![^{spaces}])|[{spaces}]+"
+    )
+
+
+def _latin(category: str) -> str:
+    """The Latin characters of a Unicode category, spelled out."""
+    return "".join(re.escape(chr(c)) for c in range(0x250) if unicodedata.category(chr(c))[0] == category)
+
+
+WORDS = _splitter(regex, r"\p{L}", r"\p{N}", r"\p{White_Space}")
+#: The same for texts of Latin characters alone, at twice the speed.
+LATIN_WORDS = _splitter(re, _latin("L"), _latin("N"), "\t-\r \x85\xa0")
+BEYOND_LATIN = re.compile("[\u0250-\U0010ffff]")
+
+
+def split_words(text: str) -> list[str]:
+    return (WORDS if BEYOND_LATIN.search(text) else LATIN_WORDS).findall(text)
+
+
+#: Words whose tokens a task remembers.  Frequent ones come early; later ones
+#: are encoded each time.
+REMEMBERED_WORDS = 400_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -63,18 +84,18 @@ class Vocabulary:
             self.merged[pair] = rank
             if whole not in self.born:
                 self.born[whole], self.parts[whole] = rank, pair
-        self.compatible: dict[tuple[int, int], bool] = {}
+        self.compatible: dict[int, bool] = {}
         self.automaton = ahocorasick.Automaton()
         by_text = {self.bytes[i].decode("latin-1"): i for i in ids.values()}
         for text, i in by_text.items():
             self.automaton.add_word(text, i)
         self.automaton.make_automaton()
-        self.length = {i: len(b) for i, b in self.bytes.items()}
-        self.shorter: dict[int, int | None] = {}
+        self.length = [len(self.bytes.get(i, b"")) for i in range(max(self.bytes) + 1)]
+        self.shorter = [-1] * len(self.length)  # the next shorter token with the same start
         for text, i in by_text.items():
             cuts = (by_text.get(text[:n]) for n in range(len(text) - 1, 0, -1))
-            self.shorter[i] = next((c for c in cuts if c is not None), None)
-        sizes = np.array([self.length.get(i, 0) for i in range(max(self.bytes) + 1)], np.int64)
+            self.shorter[i] = next((c for c in cuts if c is not None), -1)
+        sizes = np.array(self.length, np.int64)
         self.ends = np.cumsum(sizes)
         self.sizes = sizes
         self.flat = np.frombuffer(b"".join(self.bytes.get(i, b"") for i in range(len(sizes))), np.uint8)
@@ -94,39 +115,43 @@ class Vocabulary:
 
         Equal merges are done from left to right, hence the two comparisons.
         """
-        known = self.compatible.get((left, right))
-        if known is None:
-            known = not any(
-                (rank := self.merged.get((a, b))) is not None and rank < a_until and rank <= b_until
-                for a, a_until in self._border(left, 1)
-                for b, b_until in self._border(right, 0)
-            )
-            if len(self.compatible) > REMEMBERED_WORDS:
-                self.compatible.clear()
-            self.compatible[left, right] = known
-        return known
+        for a, a_until in self._border(left, 1):
+            for b, b_until in self._border(right, 0):
+                rank = self.merged.get((a, b))
+                if rank is not None and rank < a_until and rank <= b_until:
+                    return False
+        return True
 
     def encode_word(self, word: str) -> list[int]:
         """Token ids of one word as the splitting pattern gives it."""
         text = word.encode().decode("latin-1")
-        longest = [0] * len(text)
+        length, shorter, compatible = self.length, self.shorter, self.compatible
+        longest = [0] * (len(text) + 1)
         for end, token in self.automaton.iter(text):
-            longest[end + 1 - self.length[token]] = token  # later matches are longer
+            longest[end + 1 - length[token]] = token  # later matches are longer
         tokens: list[int] = []
-        open_end = bytearray(b"\1" * (len(text) + 1))
-        at, token = 0, longest[0]
+        dead = set()
+        at, before, token = 0, -1, longest[0]
         while at < len(text):
-            end = at + self.length[token]
-            if open_end[end] and (not tokens or self.fits(tokens[-1], token)):
+            end = at + length[token]
+            fits = end not in dead
+            if fits and before >= 0:
+                pair = before << 32 | token
+                fits = compatible.get(pair)
+                if fits is None:
+                    if len(compatible) > REMEMBERED_WORDS:
+                        compatible.clear()
+                    fits = compatible[pair] = self.fits(before, token)
+            if fits:
                 tokens.append(token)
-                at = end
-                token = longest[at] if at < len(text) else 0
-            elif self.shorter[token] is not None:
-                token = self.shorter[token]
+                at, before, token = end, token, longest[end]
+            elif shorter[token] >= 0:
+                token = shorter[token]
             else:
-                open_end[at] = 0
+                dead.add(at)
                 token = tokens.pop()
-                at -= self.length[token]
+                at -= length[token]
+                before = tokens[-1] if tokens else -1
         return tokens
 
 
@@ -148,24 +173,28 @@ class Encoder(dict):
         special = self.vocabulary.special.get(word)
         self.tokens.extend([special] if special is not None else self.vocabulary.encode_word(word))
         self.starts.append(len(self.tokens))
-        self[word] = at = len(self.starts) - 2
+        at = len(self.starts) - 2
+        if at < REMEMBERED_WORDS:
+            self[word] = at
         return at
 
     def split(self, text: str) -> list[str]:
         parts, at = [], 0
         for special in self.vocabulary.special_split.finditer(text):
-            parts += WORDS.findall(text[at : special.start()])
+            parts += split_words(text[at : special.start()])
             parts.append(special[0])
             at = special.end()
-        return parts + WORDS.findall(text[at:] if at else text)
+        return parts + split_words(text[at:] if at else text)
 
     def encode(self, text: str) -> np.ndarray:
-        if len(self) > REMEMBERED_WORDS:
-            self.clear()
-            self.tokens, self.starts = array("i"), array("q", [0])
         words = np.fromiter(map(self.__getitem__, self.split(text)), np.int64)
         starts = np.frombuffer(self.starts, np.int64)
-        return gather(np.frombuffer(self.tokens, np.int32), starts[words], starts[words + 1] - starts[words])
+        ids = gather(np.frombuffer(self.tokens, np.int32), starts[words], starts[words + 1] - starts[words])
+        del starts
+        if len(self.starts) > REMEMBERED_WORDS + 1:  # forget what only this text needed
+            del self.starts[REMEMBERED_WORDS + 1 :]
+            del self.tokens[self.starts[-1] :]
+        return ids
 
 
 _loaded: dict[bytes, Encoder] = {}
