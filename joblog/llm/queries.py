@@ -11,6 +11,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from joblog.llm.bpe import decode, encode
+from joblog.llm.decontaminate import find_benchmark_items
+from joblog.llm.exact_dedup import find_copies
+from joblog.llm.html_text import extract_text
+from joblog.llm.passage_dedup import remove_repeated_passages
+from joblog.llm.quality import judge_quality
+from joblog.llm.secret_scan import scan_secrets
+from joblog.llm.similarity_join import near_duplicates
+from joblog.llm.suffix_dedup import remove_repeated_strings
+from joblog.llm.warc import archive_folder, read_pages, write_pages
 from joblog.session import table_path
 
 
@@ -20,16 +30,12 @@ def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def passage_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What stays of each document once passages of earlier ones are removed."""
-    from joblog.llm.passage_dedup import remove_repeated_passages
-
     rows = remove_repeated_passages(_read(spark, data_dir, "documents"))
     return rows.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
 
 
 def string_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What stays of each document once strings found elsewhere are removed."""
-    from joblog.llm.suffix_dedup import remove_repeated_strings
-
     rows = remove_repeated_strings(_read(spark, data_dir, "documents"))
     return rows.select("doc_id", "n_bytes", F.octet_length("kept_bytes").cast("long").alias("n_kept"), "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256"))
 
@@ -39,8 +45,6 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The tokenizer file lies in the folder that TOKENIZER_DIR names.
     """
-    from joblog.llm.bpe import decode, encode
-
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), "rb") as file:
         tokenizer = file.read()
     docs = _read(spark, data_dir, "documents").select("doc_id", "text")
@@ -54,23 +58,17 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which of each group of equal documents stays."""
-    from joblog.llm.exact_dedup import find_copies
-
     return find_copies(spark, table_path(data_dir, "documents"))
 
 
 def main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of every web page as plain text."""
-    from joblog.llm.html_text import extract_text
-
     pages = extract_text(_read(spark, data_dir, "pages").select("page_id", "url", "html"))
     return pages.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive every web page and list the records read back from the archives."""
-    from joblog.llm.warc import archive_folder, read_pages, write_pages
-
     archives = write_pages(_read(spark, data_dir, "pages"), archive_folder(spark))
     return read_pages(archives).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url"
@@ -79,23 +77,17 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold benchmark items, with the items."""
-    from joblog.llm.decontaminate import find_benchmark_items
-
     return find_benchmark_items(_read(spark, data_dir, "documents"), _read(spark, data_dir, "benchmark"))
 
 
 def text_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Perplexity of every document, and whether it is usual for its language."""
-    from joblog.llm.quality import judge_quality
-
     docs = _read(spark, data_dir, "documents").select("doc_id", "lang", "text")
     return judge_quality(docs, _read(spark, data_dir, "labels")).select("doc_id", "lang", "perplexity", "threshold", "kept")
 
 
 def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credentials found in every document, as counts, spans and a digest."""
-    from joblog.llm.secret_scan import scan_secrets
-
     listed = lambda which: F.array_join(
         F.transform(which, lambda x: F.concat_ws(":", x["kind"], x["start"].cast("string"), x["end"].cast("string"))), ","
     )
@@ -108,3 +100,8 @@ def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed(F.filter("findings", lambda x: x["kind"] != "novel")), 256).alias("base_sha256"),
         listed(F.col("findings")).alias("spans"),
     )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near-duplicates that each document belongs to."""
+    return near_duplicates(_read(spark, data_dir, "documents"))
