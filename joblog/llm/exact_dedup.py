@@ -1,6 +1,6 @@
 """Exact de-duplication as a stream with lasting keyed state.
 
-Documents are read as a stream of files.  The state, one entry for each
+Documents are read as a stream of files and digested.  The state, one entry for each
 distinct text, lives in the disk-backed RocksDB store and never expires.  An
 entry holds the text's digest (its key), the smallest document id seen, which
 both names the group and locates the kept content, and the number of copies.
@@ -13,12 +13,20 @@ Only DataFrame operations are used; no Python runs on the executors.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from joblog.llm.staging import Staging
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STORE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Each partition's store is closed once its task has committed.
+    "spark.sql.streaming.stateStore.unloadOnCommit": "true",
+}
 #: Stands for a missing id, so that such rows are kept only if no other is equal.
 NO_ID = (1 << 63) - 1
 
@@ -28,11 +36,16 @@ def normalised(text: Column) -> Column:
     return F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+", " ")
 
 
-def _keyed(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    text = normalised(F.col(text_column))
-    return docs.select(
-        F.coalesce(F.col(id_column).cast("long"), F.lit(NO_ID)).alias("id"), text.alias("body")
-    ).withColumn("digest", F.sha2("body", 256))
+@contextmanager
+def _settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
 def _paths(path: str) -> str:
@@ -40,33 +53,36 @@ def _paths(path: str) -> str:
     return f"{path[:-1]}[{path[-1]}]"
 
 
+def _run(stream: DataFrame, sink: str, mode: str, checkpoint: str, path: str | None = None) -> None:
+    """Take in all files that are new and stop."""
+    writer = stream.writeStream.format(sink).outputMode(mode).option("checkpointLocation", checkpoint)
+    writer.trigger(availableNow=True).start(path).awaitTermination()
+
+
 def register(
-    spark: SparkSession, path: str, checkpoint: str, id_column: str = "doc_id", text_column: str = "text"
-) -> DataFrame:
-    """Take the Parquet files at ``path`` that are new into the state and return it.
+    spark: SparkSession, path: str, folder: str, id_column: str = "doc_id", text_column: str = "text"
+) -> tuple[DataFrame, DataFrame]:
+    """Take the Parquet files at ``path`` that are new into the state.
 
-    The result has ``digest``, ``keep_id`` and ``group_size`` for each distinct
-    text seen so far under this checkpoint.
+    ``folder`` holds the state and the progress; a later call with the same one
+    goes on from there.  Returns ``id`` and ``digest`` of each document seen so
+    far, and ``digest``, ``keep_id`` and ``group_size`` of each distinct text.
     """
     schema = spark.read.parquet(path).select(id_column, text_column).schema
-    stream = _keyed(spark.readStream.schema(schema).parquet(_paths(path)), id_column, text_column)
-    seen = stream.groupBy("digest").agg(F.min("id").alias("keep_id"), F.count("*").alias("group_size"))
-    setting = "spark.sql.streaming.stateStore.providerClass"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, ROCKSDB)
-    try:
-        query = (
-            seen.writeStream.format("noop")
-            .outputMode("update")
-            .option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True)
-            .start()
-        )
-        query.awaitTermination()
-    finally:
-        spark.conf.set(setting, before)
-    state = spark.read.format("statestore").load(checkpoint)
-    return state.select("key.digest", F.col("value.*")).toDF("digest", "keep_id", "group_size")
+    docs = spark.readStream.schema(schema).parquet(_paths(path))
+    digests = docs.select(_id(id_column), F.sha2(normalised(F.col(text_column)), 256).alias("digest"))
+    with _settings(spark, STORE):
+        _run(digests, "parquet", "append", f"{folder}/progress", f"{folder}/digests")
+        seen = spark.readStream.schema(digests.schema).parquet(f"{folder}/digests").groupBy("digest")
+        seen = seen.agg(F.min("id").alias("keep_id"), F.count("*").alias("group_size"))
+        _run(seen, "noop", "update", f"{folder}/state")
+    state = spark.read.format("statestore").load(f"{folder}/state")
+    state = state.select("key.digest", F.col("value.*")).toDF("digest", "keep_id", "group_size")
+    return spark.read.schema(digests.schema).parquet(f"{folder}/digests"), state
+
+
+def _id(column: str) -> Column:
+    return F.coalesce(F.col(column).cast("long"), F.lit(NO_ID)).alias("id")
 
 
 def find_copies(
@@ -81,16 +97,18 @@ def find_copies(
     only if no equal row has one; rows that repeat both id and text share their
     ``kept``.
     """
-    checkpoint = Staging(spark, "exact-dedup").path("state")
-    groups = register(spark, path, checkpoint, id_column, text_column)
-    docs = _keyed(spark.read.parquet(path), id_column, text_column)
-    joined = docs.join(groups, "digest")
+    staging = Staging(spark, "exact-dedup")
+    digests, groups = register(spark, path, staging.root, id_column, text_column)
+    joined = staging.table(digests.join(groups, "digest"), "joined")
     # A hit: the digest is known under another id, so the bytes must be equal too.
-    same = joined.filter("group_size > 1")
+    copies = joined.filter("group_size > 1").select("id", "digest", "keep_id").distinct()
+    body = spark.read.parquet(path).select(_id(id_column), F.col(text_column).alias("text"))
+    same = body.join(copies, "id").withColumn("body", normalised(F.col("text"))).drop("text")
+    same = same.filter(F.sha2("body", 256) == F.col("digest"))
     kept = same.filter("id = keep_id").select("keep_id", "digest", F.col("body").alias("content"))
     hits = same.filter("id <> keep_id").join(kept, ["keep_id", "digest"])
     differs = hits.filter("body <> content").select("id", "digest").distinct()
-    result = joined.drop("body").join(differs.withColumn("differs", F.lit(True)), ["id", "digest"], "left")
+    result = joined.join(differs.withColumn("differs", F.lit(True)), ["id", "digest"], "left")
     own = F.col("differs").isNotNull()
     missing = lambda c: F.nullif(c, F.lit(NO_ID))
     return result.select(

@@ -173,6 +173,8 @@ def repeated_spans(docs: DataFrame, cut: Cutting, earlier_only: bool, job: str)
     differing = key_filter(kinds.groupBy("key").agg(F.count("*").alias("kinds")).filter("kinds > 1"), "key")
     stand = F.array("head.site") if earlier_only else F.array("head.site", "other")
     edges = key_filter(kinds.select(F.explode(stand).alias("site")), "site")
+    # Only windows that whole blocks have not settled need an answer.
+    lone = edges if earlier_only else key_filter(kinds.filter("n = 1").select("head.site"), "site")
     staging.drop("blocks", "kinds")
 
     def windows(batches):
@@ -181,17 +183,20 @@ def repeated_spans(docs: DataFrame, cut: Cutting, earlier_only: bool, job: str)
             step = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
             at = np.repeat(found["at"], n) + step
             spread = {c: np.repeat(found[c], n) for c in (*who, "print")}
+            spread["ask"] = np.repeat(passes(lone.value, found["site"]), n)
             spread |= {"value": prints.of(at, at + cut.window).view(np.int64), "start": np.repeat(found["start"], n) + step}
-            yield _rows(spread, "value", *who, "print", "start")
+            yield _rows(spread, "value", *who, "print", "start", "ask")
 
-    single = staging.table(docs.mapInArrow(windows, _schema("value", *who, "print", "start")), "windows")
+    single = docs.mapInArrow(windows, _schema("value", *who, "print", "start") + ", ask boolean")
+    single = staging.table(single, "windows")
+    asked = single.filter("ask").drop("ask")
     if earlier_only:
         repeated = single.groupBy("value").agg(F.min("doc").alias("least"), F.max("doc").alias("most")).filter("least < most")
         repeated = staging.table(repeated.drop("most"), "repeated")
-        hits = single.join(repeated, "value").filter("least < doc")
+        hits = asked.join(repeated, "value").filter("least < doc")
     else:
         repeated = single.groupBy("value").agg(F.count("*").alias("n")).filter("n > 1")
-        hits = single.join(staging.table(repeated.drop("n"), "repeated"), "value")
+        hits = asked.join(staging.table(repeated.drop("n"), "repeated"), "value")
     edge = staging.table(hits.select("print", "start", (F.col("start") + cut.window).alias("end")), "edge")
     staging.drop("windows", "repeated")
     spans = whole.union(edge).groupBy("print").agg(F.collect_list(F.struct("start", "end")).alias("spans"))

@@ -35,5 +35,5 @@ def test_rows_without_id_repeated_rows_and_no_rows(spark, make_docs, tmp_path):
 def test_state_goes_on_when_files_arrive_later(spark, make_docs, tmp_path):
     docs, state = f"{tmp_path}/docs", f"{tmp_path}/state"
     register(spark, written(make_docs, [(5, "a"), (6, "b")], docs), state)
-    later = register(spark, written(make_docs, [(1, "a"), (7, "c")], docs), state).collect()
-    assert sorted((r.keep_id, r.group_size) for r in later) == [(1, 2), (6, 1), (7, 1)]
+    _, later = register(spark, written(make_docs, [(1, "a"), (7, "c")], docs), state)
+    assert sorted((r.keep_id, r.group_size) for r in later.collect()) == [(1, 2), (6, 1), (7, 1)]
