@@ -41,7 +41,8 @@ class Cutting:
     """How texts are cut: symbols, and lengths in symbols.
 
     ``symbols`` takes the bytes and row offsets of a piece and gives a 64-bit
-    value for each symbol and each row's first symbol.
+    value for each symbol and each row's first symbol.  ``window`` exceeds
+    ``anchor`` by less than 4096.
     """
 
     symbols: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
@@ -58,17 +59,18 @@ def word_symbols(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     return texts.word_prints(data, start, end), first
 
 
+#: Low bits of an anchor's rank that hold its position, to tell equal anchors apart.
+PLACE_BITS = 12
+
+
 def least_in_window(values: np.ndarray, width: int) -> np.ndarray:
-    """Position of the leftmost least value among each ``width`` neighbours."""
-    at = np.arange(len(values), dtype=np.int64)
+    """The least value among each ``width`` neighbours."""
     have = 1
     while have < width:
         step = min(have, width - have)
-        later = values[step:] < values[:-step]
-        values = np.where(later, values[step:], values[:-step])
-        at = np.where(later, at[step:], at[:-step])
+        values = np.minimum(values[step:], values[:-step])
         have += step
-    return at
+    return values
 
 
 def blocks(symbols: np.ndarray, first: np.ndarray, cut: Cutting):
@@ -77,7 +79,8 @@ def blocks(symbols: np.ndarray, first: np.ndarray, cut: Cutting):
     if len(symbols) < cut.window:
         return none, none, none, none, none, None
     prints = texts.Prints(symbols)
-    order = prints.windows(cut.anchor)
+    order = prints.windows(cut.anchor) >> np.uint64(PLACE_BITS) << np.uint64(PLACE_BITS)
+    order |= np.arange(len(order), dtype=np.uint64) & np.uint64((1 << PLACE_BITS) - 1)
     at = least_in_window(order, cut.window - cut.anchor + 1)
     held = np.maximum(0, np.diff(first) - cut.window + 1)
     edges = np.zeros(len(at) + 2, np.int64)
@@ -89,7 +92,7 @@ def blocks(symbols: np.ndarray, first: np.ndarray, cut: Cutting):
     start = np.flatnonzero(valid[1:] & ~np.concatenate(([False], same)))
     last = np.flatnonzero(valid[1:] & ~np.concatenate((same, [False])))
     row = np.searchsorted(first, start, "right") - 1
-    key = order[at[start]].view(np.int64)
+    key = (at[start] >> np.uint64(PLACE_BITS)).view(np.int64)
     content = prints.of(start, last + cut.window).view(np.int64)
     return row, start, last, key, content, prints
 
