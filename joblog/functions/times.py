@@ -24,8 +24,12 @@ def _col(c) -> Column:
 
 
 def parse_log_time(c) -> Column:
-    """Parse an ISO-8601 instant honouring 'Z' or an offset; other text is null."""
-    return F.try_to_timestamp(_col(c), F.lit(LOG_TIME_PATTERN))
+    """Parse an ISO-8601 instant honouring 'Z' or an offset; other text is null.
+
+    Digits beyond microseconds are cut off.
+    """
+    text = F.regexp_replace(_col(c), r"(\.\d{6})\d+", "$1")
+    return F.try_to_timestamp(text, F.lit(LOG_TIME_PATTERN))
 
 
 def parse_job_time(c) -> Column:

@@ -14,6 +14,8 @@ Stages:
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -204,29 +206,35 @@ def incremental_feature_days(
 ) -> None:
     """Attribute the log rows of the given ``_index`` days (all valid days by default).
 
-    Only the ``index_day`` partitions being processed are overwritten, so a
-    day run twice is replaced, not added twice, and separate daily runs add
-    up to the full build.
+    Each run adds its rows below ``rows`` and the days it covers below ``days``.
+    :func:`read_feature_days` takes each day from its latest run, so a day run
+    twice is replaced, also by nothing, and separate daily runs add up to the
+    full build.  The scan reads the index names of the given days only.
     """
     spark = logs_env.sparkSession
-    day_col = index_day("_index")
-    picked = logs_env.filter(day_col.isNotNull())
-    if days is not None:
-        picked = picked.filter(day_col.cast("string").isin(days))
+    run = time.time_ns()
+    days = index_days(logs_env) if days is None else days
     rows = attribute(
-        log_side(picked, ["log_id", "severity", "_index"]),
+        log_side(logs_env.filter(F.col("_index").isin(["logstash-" + d.replace("-", ".") for d in days])), ["log_id", "severity", "_index"]),
         job_side(jobs_env, ["jobid", "state"]),
         **join,
     )
     out = rows.select(
         index_day("_index").alias("index_day"), "log_id", "jobid", "host", "severity", "log_time", "state"
     )
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        out.hint("rebalance", "index_day").write.mode("overwrite").partitionBy("index_day").parquet(output)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    out.hint("rebalance", "index_day").withColumn("run", F.lit(run)).write.mode("append").partitionBy(
+        "run", "index_day"
+    ).parquet(f"{output}/rows")
+    covered = spark.createDataFrame([(d, run) for d in days], "index_day string, run long")
+    covered.coalesce(1).write.mode("append").parquet(f"{output}/days")
+
+
+def read_feature_days(spark: SparkSession, output: str) -> DataFrame:
+    """The rows of each day's latest run."""
+    schema = "log_id string, jobid long, host string, severity string, log_time timestamp, state string, run long, index_day date"
+    latest = spark.read.parquet(f"{output}/days").groupBy(F.col("index_day").cast("date").alias("index_day"))
+    rows = spark.read.schema(schema).parquet(f"{output}/rows")
+    return rows.join(F.broadcast(latest.agg(F.max("run").alias("run"))), ["index_day", "run"]).drop("run")
 
 
 def index_days(logs_env: DataFrame) -> list[str]:

@@ -390,7 +390,7 @@ def incremental_feature_days(spark, data_dir):
     # A run over every day, then a rerun of the first day, which replaces it.
     feat.incremental_feature_days(env, jobs_env, out)
     feat.incremental_feature_days(env, jobs_env, out, days=days[:1])
-    return spark.read.parquet(out).select(
+    return feat.read_feature_days(spark, out).select(
         "index_day", "log_id", "jobid", "host", "severity", "log_time", "state"
     )
 
@@ -419,12 +419,15 @@ def majority_class_baseline(spark, data_dir):
     return mdl.majority_baseline(rows)
 
 
-def train_state_classifier(spark, data_dir):
-    """Train the job-state classifier and report held-out accuracy."""
+def train_state_classifier(spark, data_dir, model_path=None, run_name="Default-run"):
+    """Train the job-state classifier and report held-out accuracy.
+
+    The model is saved to ``model_path`` if one is given.
+    """
     rows, _ = _training_rows(spark, data_dir)
     model = mdl.train(rows)
-    mdl.save_model(model, work_dir(spark, "state_model"))
-    history = mdl.loss_history(model, "Default-run")
+    mdl.save_model(model, model_path or work_dir(spark, "state_model"))
+    history = mdl.loss_history(model, run_name)
     if history:
         mdl.append_history(spark, history, work_dir(spark, "training_history"))
     return mdl.evaluate(model, rows)
