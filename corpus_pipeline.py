@@ -30,8 +30,10 @@ def keep_one_of_each_text(spark: SparkSession, docs: DataFrame, data_dir: str) -
     """Of equal texts keep the document with the smallest id."""
     staging = Staging(spark, "pipeline-exact")
     staging.table(docs, "docs")
-    copies = find_copies(spark, staging.path("docs")).filter("not kept").select("doc_id", "text_sha256").distinct()
-    return docs.join(copies.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    copies = find_copies(spark, staging.path("docs")).filter("not kept").select("doc_id").distinct()
+    copies = staging.table(copies, "copies")
+    staging.drop("docs")
+    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
