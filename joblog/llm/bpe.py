@@ -50,7 +50,7 @@ def split_words(text: str) -> list[str]:
 
 #: Words whose tokens a task remembers.  Frequent ones come early; later ones
 #: are encoded each time.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 250_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -267,5 +267,5 @@ def decode(rows: DataFrame, tokenizer: bytes, ids_column: str = "ids", text_colu
 
 def _parts(batch: pa.RecordBatch, column: str):
     """The batch in slices of bounded text size."""
-    for row, _, offsets in texts.pieces(batch.column(column), 8 * texts.PIECE_BYTES):
+    for row, _, offsets in texts.pieces(batch.column(column), 16 * texts.PIECE_BYTES):
         yield batch.slice(row, len(offsets) - 1)

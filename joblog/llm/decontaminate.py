@@ -4,7 +4,7 @@ The test items form an inverted index scored by BM25.  Documents are cut into
 overlapping passages, and every passage is a query.  Block-max WAND keeps this
 cheap: a passage is scored only where the greatest scores that its words could
 bring in a block of items reach the threshold.  Most passages fall out at
-once, since they hold none of the words without which no item can reach it.
+once by a coarse table of such scores.
 An item found is then verified: enough of the word sequences of both its
 question and its answer must stand in the passage.
 """
@@ -29,6 +29,9 @@ K1, B = 1.2, 0.75
 #: Items in one broadcast index; larger benchmarks are searched in turns.
 ITEMS_AT_ONCE = 20_000
 BLOCK_ITEMS = 16
+COARSE_BLOCKS = 16
+#: Words in a larger share of items count as common.
+COMMON_SHARE = 0.05
 #: Share of an item's own score that a passage must reach.
 THRESHOLD = 0.5
 #: Share of three-word sequences of the question and of the answer.
@@ -68,7 +71,11 @@ class Index:
     terms: np.ndarray = field(init=False)
     postings: list[list[tuple[int, float]]] = field(init=False)
     bounds: np.ndarray = field(init=False)
-    needed: np.ndarray = field(init=False)
+    starts: np.ndarray = field(init=False)
+    listed: np.ndarray = field(init=False)
+    impacts: np.ndarray = field(init=False)
+    always: np.ndarray = field(init=False)
+    each: np.ndarray = field(init=False)
     passage: int = field(init=False)
 
     @classmethod
@@ -94,25 +101,32 @@ class Index:
         for t, row in enumerate(made.postings):
             for n, s in row:
                 made.bounds[t, n // BLOCK_ITEMS] = max(made.bounds[t, n // BLOCK_ITEMS], s)
-        # Words that even together cannot reach the threshold need not start a search.
-        most = made.bounds.max(axis=1, initial=0)
-        order = np.argsort(most)
-        made.needed = np.ones(len(most), bool)
-        made.needed[order[np.cumsum(most[order]) < threshold * 0.999]] = False
+        made.starts = np.cumsum([0, *map(len, made.postings)])
+        made.listed = np.array([n for row in made.postings for n, _ in row], np.int64)
+        made.impacts = np.array([s for row in made.postings for _, s in row], np.float64)
+        # A coarse table bounds all passages at once: the most that common words
+        # can give any one item of a block, plus all others as they occur.
+        common = np.array([len(row) > COMMON_SHARE * len(items) for row in made.postings], bool)
+        cuts = np.arange(0, made.bounds.shape[1], max(1, -(-made.bounds.shape[1] // COARSE_BLOCKS)))
+        coarse = np.maximum.reduceat(made.bounds, cuts, axis=1) if len(cuts) else made.bounds
+        given = np.zeros(made.bounds.shape[1] * BLOCK_ITEMS)
+        for row, is_common in zip(made.postings, common):
+            for n, s in row if is_common else ():
+                given[n] += s
+        made.always = np.maximum.reduceat(given, cuts * BLOCK_ITEMS) if len(cuts) else given
+        made.each = np.vstack([np.where(common[:, None], 0, coarse), np.zeros((1, coarse.shape[1]), np.float32)])
         made.passage = max(SHORTEST_PASSAGE, 2 * max(sizes, default=0))
         return made
 
     def search(self, terms: np.ndarray, threshold: float) -> list[tuple[int, float]]:
         """Items whose score for a passage with these distinct terms reaches the threshold."""
-        blocks = np.flatnonzero(self.bounds[terms].sum(axis=0) >= threshold * 0.999)
-        if not len(blocks):
+        if not (self.bounds[terms].sum(axis=0) >= threshold * 0.999).any():
             return []
-        wanted, score = set(blocks.tolist()), defaultdict(float)
-        for t in terms.tolist():
-            for n, s in self.postings[t]:
-                if n // BLOCK_ITEMS in wanted:
-                    score[n] += s
-        return [(n, s) for n, s in score.items() if s >= threshold]
+        start, size = self.starts[terms], self.starts[terms + 1] - self.starts[terms]
+        ends = np.cumsum(size)
+        at = np.repeat(start - (ends - size), size) + np.arange(ends[-1] if len(ends) else 0)
+        score = np.bincount(self.listed[at], self.impacts[at])
+        return [(n, float(score[n])) for n in np.flatnonzero(score >= threshold).tolist()]
 
 
 def find_benchmark_items(
@@ -157,12 +171,16 @@ def _searcher(held, threshold: float, overlap: float):
                     continue
                 term = np.minimum(np.searchsorted(index.terms, words), len(index.terms) - 1)
                 known = index.terms[term] == words
-                needed = np.flatnonzero(known & index.needed[term])
-                doc = np.searchsorted(first, needed, "right") - 1
-                half = (needed - first[doc]) // step
-                for i, h in sorted(set(zip(doc.tolist(), half.tolist())) | {(d, h - 1) for d, h in zip(doc.tolist(), half.tolist()) if h}):
-                    a = first[i] + h * step
-                    b = min(a + index.passage, first[i + 1])
+                worth = np.zeros((len(words) + 1, index.each.shape[1]))
+                np.cumsum(index.each[np.where(known, term, -1)], axis=0, out=worth[1:])
+                size = np.diff(first)
+                n = np.where(size > 0, np.maximum(1, -(-(size - step) // step)), 0)
+                doc = np.repeat(np.arange(len(size)), n)
+                begin = first[doc] + (np.arange(len(doc)) - np.repeat(np.cumsum(n) - n, n)) * step
+                stop = np.minimum(begin + index.passage, first[doc + 1])
+                most = (index.always + worth[stop] - worth[begin]).max(axis=1)
+                for k in np.flatnonzero(most >= threshold * 0.999).tolist():
+                    i, a, b = int(doc[k]), begin[k], stop[k]
                     hits = index.search(np.unique(term[a:b][known[a:b]]), threshold)
                     if not hits:
                         continue
