@@ -13,13 +13,10 @@ Only DataFrame operations are used; no Python runs on the executors.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from joblog.llm.staging import Staging
+from joblog.llm.staging import Staging, settings
 
 STORE = {
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
@@ -38,18 +35,6 @@ def normalised(text: Column) -> Column:
     return F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+", " ")
 
 
-@contextmanager
-def _settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
-
-
 def _paths(path: str) -> str:
     """A pattern that matches just ``path``, as a file or as a folder."""
     return f"{path[:-1]}[{path[-1]}]"
@@ -73,7 +58,7 @@ def register(
     schema = spark.read.parquet(path).select(id_column, text_column).schema
     docs = spark.readStream.schema(schema).parquet(_paths(path))
     digests = docs.select(_id(id_column), F.sha2(normalised(F.col(text_column)), 256).alias("digest"))
-    with _settings(spark, STORE):
+    with settings(spark, STORE):
         _run(digests, "parquet", "append", f"{folder}/progress", f"{folder}/digests")
         seen = spark.readStream.schema(digests.schema).parquet(f"{folder}/digests").groupBy("digest")
         seen = seen.agg(F.min("id").alias("keep_id"), F.count("*").alias("group_size"))

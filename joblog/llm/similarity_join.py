@@ -35,6 +35,8 @@ SKETCH, BLOCKS = 24, 14
 LEAST_SHARED = 4
 #: Sets compared in one go; the blocks of more frequent shingles are split.
 BLOCK_SETS = 4_000
+#: Sets passed on at a time.
+SENT_BYTES = 1 << 21
 BITS = 2048
 LEAF = 32
 
@@ -209,7 +211,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
         for batch in batches:
             ids, marks = batch.column("doc").to_pylist(), np.asarray(batch.column("mark"))
             stands = passes(heads.value, marks)
-            rows = []
+            rows, held_bytes = [], 0
             for doc, mark, stand, s in zip(ids, marks.tolist(), stands, shingle_sets(batch.column("text"))):
                 least = s[:SKETCH].view(np.int64)
                 if not stand or not len(s):
@@ -226,9 +228,10 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
                     for other in range(parts):
                         low, high = sorted((own, other))
                         rows.append((token, low * parts + high, own, doc, held))
-                if len(rows) > 2000:
-                    yield _batch(rows)
-                    rows = []
+                        held_bytes += len(held) + 100  # and what the row itself takes
+                        if held_bytes > SENT_BYTES:
+                            yield _batch(rows)
+                            rows, held_bytes = [], 0
             if rows:
                 yield _batch(rows)
 

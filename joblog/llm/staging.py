@@ -8,23 +8,37 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from joblog.session import checkpoint_root
 
 
+LEAN = {
+    # Shuffle files go as soon as their query has ended.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Both sides of a Python task hold a whole batch, so long texts call for small ones.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
+
+
 @contextmanager
-def tidy(spark: SparkSession) -> Iterator[None]:
-    """Free the shuffle files of each query as soon as it has ended."""
-    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, "true")
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Change settings of the session for a while."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(setting, before)
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+def tidy(spark: SparkSession) -> AbstractContextManager[None]:
+    """Run queries with little disk and memory."""
+    return settings(spark, LEAN)
 
 
 class Staging:
