@@ -64,17 +64,31 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in shown} | {chr(256 + k): b for k, b in enumerate(hidden)}
 
 
-class Vocabulary:
+class OffsetTable:
+    """The bytes of all tokens of a ``tokenizer.json`` file, and where each token's lie."""
+
+    def __init__(self, definition: bytes):
+        self._lay_out(json.loads(definition))
+
+    def _lay_out(self, held: dict) -> None:
+        letters = byte_letters()
+        tokens = {i: bytes(letters[c] for c in token) for token, i in held["model"]["vocab"].items()}
+        tokens |= {t["id"]: t["content"].encode() for t in held["added_tokens"]}
+        in_order = [tokens.get(i, b"") for i in range(max(tokens) + 1)]
+        self.sizes = np.array([len(t) for t in in_order], np.int64)
+        self.ends = np.cumsum(self.sizes)
+        self.flat = np.frombuffer(b"".join(in_order), np.uint8)
+        self.bytes = tokens
+
+
+class Vocabulary(OffsetTable):
     """Tokens, merges and special tokens of a ``tokenizer.json`` file."""
 
     def __init__(self, definition: bytes):
         held = json.loads(definition)
-        letters = byte_letters()
-        raw = lambda token: bytes(letters[c] for c in token)
+        self._lay_out(held)
         ids = held["model"]["vocab"]
-        self.bytes = {i: raw(token) for token, i in ids.items()}
         self.special = {t["content"]: t["id"] for t in held["added_tokens"]}
-        self.bytes |= {i: token.encode() for token, i in self.special.items()}
         self.merged: dict[tuple[int, int], int] = {}
         self.born: dict[int, int] = {}
         self.parts: dict[int, tuple[int, int]] = {}
@@ -90,15 +104,11 @@ class Vocabulary:
         for text, i in by_text.items():
             self.automaton.add_word(text, i)
         self.automaton.make_automaton()
-        self.length = [len(self.bytes.get(i, b"")) for i in range(max(self.bytes) + 1)]
+        self.length = self.sizes.tolist()
         self.shorter = [-1] * len(self.length)  # the next shorter token with the same start
         for text, i in by_text.items():
             cuts = (by_text.get(text[:n]) for n in range(len(text) - 1, 0, -1))
             self.shorter[i] = next((c for c in cuts if c is not None), -1)
-        sizes = np.array(self.length, np.int64)
-        self.ends = np.cumsum(sizes)
-        self.sizes = sizes
-        self.flat = np.frombuffer(b"".join(self.bytes.get(i, b"") for i in range(len(sizes))), np.uint8)
         self.special_split = regex.compile("|".join(map(regex.escape, self.special)) or r"(?!)")
 
     def _border(self, token: int, side: int) -> list[tuple[int, float]]:
@@ -197,17 +207,6 @@ class Encoder(dict):
         return ids
 
 
-_loaded: dict[bytes, Encoder] = {}
-
-
-def _encoder(definition: bytes) -> Encoder:
-    """One encoder for each tokenizer and Python worker."""
-    key = texts.sha256_hex(definition)
-    if key not in _loaded:
-        _loaded[key] = Encoder(Vocabulary(definition))
-    return _loaded[key]
-
-
 def _with(schema, field: str) -> str:
     return ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in schema), field])
 
@@ -229,7 +228,7 @@ def encode(docs: DataFrame, tokenizer: bytes, text_column: str = "text", ids_col
     docs = docs if ids_column == text_column else docs.drop(ids_column)
 
     def run(batches):
-        encoder = _encoder(held.value)
+        encoder = Encoder(Vocabulary(held.value))  # goes with the task: later ones need the memory
         for batch in batches:
             for part in _parts(batch, text_column):
                 ids = [encoder.encode(t or "") for t in part.column(text_column).to_pylist()]
@@ -251,7 +250,7 @@ def decode(rows: DataFrame, tokenizer: bytes, ids_column: str = "ids", text_colu
     rows = rows.drop(text_column)
 
     def run(batches):
-        v = _encoder(held.value).vocabulary
+        v = OffsetTable(held.value)
         for batch in batches:
             column = batch.column(ids_column)
             decoded = []
