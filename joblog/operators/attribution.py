@@ -63,7 +63,6 @@ def attribute(
         strategy = "broadcast" if right.count() <= max_broadcast_rows else "shuffle"
     if strategy == "broadcast":
         right = F.broadcast(right)
-        left = spread(left)
     elif strategy == "shuffle":
         right = right.hint("merge")
     else:
@@ -90,24 +89,10 @@ def _bucketed_allocations(allocs: DataFrame, unit: int) -> DataFrame:
     )
 
 
-def choose_strategy(
-    allocs: DataFrame,
-    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
-    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
-) -> str:
-    """``broadcast`` when the bucketed allocations number at most ``max_broadcast_rows``, else ``shuffle``.
-
-    Deciding once lets several joins against the same allocations share one
-    count.
-    """
-    rows = _bucketed_allocations(allocs, bucket_seconds * MICROS_PER_SECOND).count()
-    return "broadcast" if rows <= max_broadcast_rows else "shuffle"
-
-
 def log_side(logs_env: DataFrame, columns: list[str]) -> DataFrame:
     """Flattened log rows restricted to the columns a job needs."""
     need = list(dict.fromkeys(["host", "log_time", *columns]))
-    return log_rows(logs_env).select(*need)
+    return spread(log_rows(logs_env).select(*need))
 
 
 def job_side(jobs_env: DataFrame, columns: list[str], expand=None) -> DataFrame:

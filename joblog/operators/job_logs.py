@@ -16,10 +16,8 @@ from joblog.functions.labels import (
 )
 from joblog.functions.times import MICROS_PER_HOUR, MICROS_PER_SECOND, bucket_of, micros, seconds_between, utc_date
 from joblog.operators.attribution import (
-    DEFAULT_BUCKET_SECONDS,
     PAIRS_SQL,
     attribute,
-    choose_strategy,
     job_side,
     log_side,
     matched_pairs,
@@ -115,10 +113,11 @@ def first_error_offset(logs_env: DataFrame, jobs_env: DataFrame, **join) -> Data
 def mentioned_job_consistency(logs_env: DataFrame, jobs_env: DataFrame, **join) -> DataFrame:
     """Whether a line naming a job id was attributed to a job with that id."""
     logs = (
-        distinct_logs(log_rows(logs_env))
+        log_rows(logs_env)
         .select("log_id", "host", "log_time", mentioned_jobid("message").alias("mentioned_jobid"))
         .filter(F.col("mentioned_jobid").isNotNull())
     )
+    logs = distinct_logs(logs)
     pairs = attribute(logs, job_side(jobs_env, ["jobid"]), **join)
     per_line = pairs.groupBy("log_id").agg(
         F.count_distinct("jobid").alias("n_attributed_jobs"),
@@ -184,9 +183,8 @@ def node_fail_precursors(logs_env: DataFrame, jobs_env: DataFrame, window_minute
     windows = hosts.withColumn(
         "job_start", F.timestamp_micros(micros("job_end") - F.lit(window_minutes * 60 * MICROS_PER_SECOND))
     )
-    logs = distinct_logs(log_rows(logs_env)).select("log_id", "host", "log_time", "severity").filter(
-        is_error("severity")
-    )
+    errors = log_rows(logs_env).filter(is_error("severity"))
+    logs = distinct_logs(errors.select("log_id", "host", "log_time", "severity"))
     pairs = attribute(logs, windows)
     counts = pairs.groupBy("job_doc_id", "host").agg(
         F.count_if(is_critical("severity")).alias("n_crit"),
@@ -284,21 +282,20 @@ def host_error_rates_in_and_out_of_jobs(logs_env: DataFrame, jobs_env: DataFrame
     A host whose errors come mostly while idle is noisy on its own; one whose
     errors cluster inside jobs points at workloads.  Lines are distinct
     documents with a host and time; a line is inside when it falls in at
-    least one job on its host (a semi join), outside otherwise (an anti join).
+    least one job on its host (a semi join); the others are outside.
     """
-    logs = distinct_logs(log_rows(logs_env)).select("log_id", "host", "log_time", "severity")
-    allocs = job_side(jobs_env, [])
-    if join.get("strategy", "auto") == "auto":
-        join = {**join, "strategy": choose_strategy(allocs, join.get("bucket_seconds", DEFAULT_BUCKET_SECONDS))}
-    inside = attribute(logs, allocs, how="left_semi", **join).withColumn("inside", F.lit(True))
-    outside = attribute(logs, allocs, how="left_anti", **join).withColumn("inside", F.lit(False))
-    lines = inside.unionByName(outside)
-    err = is_error("severity")
-    per_host = lines.groupBy("host").agg(
-        F.count_if(F.col("inside")).alias("n_in_jobs"),
-        F.count_if(F.col("inside") & err).alias("n_errors_in_jobs"),
-        F.count_if(~F.col("inside")).alias("n_outside_jobs"),
-        F.count_if(~F.col("inside") & err).alias("n_errors_outside_jobs"),
+    lines = log_rows(logs_env).filter(F.col("host").isNotNull() & F.col("log_time").isNotNull())
+    lines = distinct_logs(lines.select("log_id", "host", "log_time", "severity"))
+    tally = lambda rows, suffix: rows.groupBy("host").agg(
+        F.count("*").alias(f"n_{suffix}"), F.count_if(is_error("severity")).alias(f"n_errors_{suffix}")
+    )
+    inside = tally(attribute(lines, job_side(jobs_env, []), how="left_semi", **join), "in_jobs")
+    per_host = tally(lines, "all").join(inside, "host", "left").fillna(0, ["n_in_jobs", "n_errors_in_jobs"]).select(
+        "host",
+        "n_in_jobs",
+        "n_errors_in_jobs",
+        (F.col("n_all") - F.col("n_in_jobs")).alias("n_outside_jobs"),
+        (F.col("n_errors_all") - F.col("n_errors_in_jobs")).alias("n_errors_outside_jobs"),
     )
     return per_host.select(
         "*",
@@ -309,6 +306,30 @@ def host_error_rates_in_and_out_of_jobs(logs_env: DataFrame, jobs_env: DataFrame
     )
 
 
+def severity_shift_before_end(logs_env: DataFrame, jobs_env: DataFrame, **join) -> DataFrame:
+    """Per job record, the error share of its lines in the last tenth of its run against the rest.
+
+    A rise towards the end hints at a failure that the logs announce.  A line
+    counts once per job record however often it was exported.  In a job of no
+    length every line is late.
+    """
+    pairs = matched_pairs(logs_env, jobs_env, ["log_id", "severity"], ["job_doc_id", "jobid", "state"], **join)
+    late = (micros("job_end") - micros("log_time")) * 10 <= micros("job_end") - micros("job_start")
+    err = is_error("severity")
+    per_job = pairs.dropDuplicates(["job_doc_id", "log_id"]).groupBy("job_doc_id").agg(
+        F.first("jobid").alias("jobid"),
+        F.first("state").alias("state"),
+        F.count_if(~late).alias("n_early"),
+        F.count_if(~late & err).alias("n_early_errors"),
+        F.count_if(late).alias("n_late"),
+        F.count_if(late & err).alias("n_late_errors"),
+    )
+    share = lambda part: F.when(F.col(f"n_{part}") > 0, F.col(f"n_{part}_errors") / F.col(f"n_{part}"))
+    return per_job.select("*", share("early").alias("early_share"), share("late").alias("late_share")).withColumn(
+        "shift", F.col("late_share") - F.col("early_share")
+    )
+
+
 def node_fail_lead_time(logs_env: DataFrame, jobs_env: DataFrame, **join) -> DataFrame:
     """For each NODE_FAIL job, how long before its end the first critical line appeared.
 
@@ -358,9 +379,8 @@ def error_rate_before_failure_by_program(
     windows = hosts.withColumn(
         "job_start", F.timestamp_micros(micros("job_end") - F.lit(window_minutes * 60 * MICROS_PER_SECOND))
     )
-    errors = distinct_logs(log_rows(logs_env)).select("log_id", "host", "log_time", "program", "severity").filter(
-        is_error("severity")
-    )
+    errors = log_rows(logs_env).filter(is_error("severity"))
+    errors = distinct_logs(errors.select("log_id", "host", "log_time", "program", "severity"))
     out = attribute(errors, windows).groupBy("program").agg(
         F.count_if(F.col("state") == "NODE_FAIL").alias("nf"), F.count_if(F.col("state") == "COMPLETED").alias("ok")
     )

@@ -119,6 +119,11 @@ def host_error_rates_in_and_out_of_jobs(spark, data_dir):
     return job_logs.host_error_rates_in_and_out_of_jobs(_logs_env(spark, data_dir), _jobs_env(spark, data_dir))
 
 
+def severity_shift_before_end(spark, data_dir):
+    """Per job record, error shares in the last tenth of its run and before."""
+    return job_logs.severity_shift_before_end(_logs_env(spark, data_dir), _jobs_env(spark, data_dir))
+
+
 def node_fail_lead_time(spark, data_dir):
     """Per NODE_FAIL job, its first critical line and how long before the end it came."""
     return job_logs.node_fail_lead_time(_logs_env(spark, data_dir), _jobs_env(spark, data_dir))

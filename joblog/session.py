@@ -55,7 +55,8 @@ def spread(df):
     A small input read as one file split would otherwise keep every
     downstream map-side step in one task.  Inputs already split at least as
     finely as the default parallelism are returned unchanged, so a large
-    scan never pays for an extra shuffle.
+    scan never pays for an extra shuffle.  For plain scans only: to count the
+    partitions of a plan with a shuffle, Spark would run that shuffle.
     """
     if df.isStreaming:
         return df
