@@ -63,3 +63,24 @@ def test_held_out_junk_is_rejected_and_prose_is_kept(spark):
     assert sum(kept[i] for i in held_out if i % 5) >= 0.97 * 160
     none = judge_quality(docs, spark.createDataFrame([], "doc_id long, quality int"))
     assert none.filter("kept").count() == len(rows)
+
+
+def test_ordinary_words_in_unusual_order_are_rejected(spark):
+    rng = random.Random(8)
+    names = ["".join(rng.choices("aeioubdnrst", k=6)) for _ in range(300)]
+    follows = {w: rng.sample(names, 3) for w in names}
+
+    def prose(n):  # each word allows only a few others after it
+        words = [rng.choice(names)]
+        while len(words) < n:
+            words.append(rng.choice(follows[words[-1]]))
+        return " ".join(words)
+
+    rows = [(i, prose(rng.randint(30, 200)), "xx") for i in range(500)]
+    rows += [(500 + i, " ".join([names[i]] * 80), "xx") for i in range(40)]
+    rows += [(600 + i, " ".join(rng.choices(names, k=80)), "xx") for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string").repartition(3)
+    out = judge_quality(docs, spark.createDataFrame([(i, 1) for i in range(400)], "doc_id long, quality int"))
+    kept = {r.doc_id for r in out.filter("kept").collect()}
+    assert not [i for i in kept if i >= 500]
+    assert len([i for i in kept if 400 <= i < 500]) >= 97
