@@ -3,9 +3,10 @@
 A page is cut into blocks at its block-level tags.  The first pass judges each
 block by itself: what stands in a menu, footer, form, advert or comment
 section is out, as are blocks that are mostly links; long blocks with a normal
-share of common function words, and blocks in the element that the page itself
-marks as its article, are in.  Short blocks often allow no judgement, so the second pass
-gives them the label of the nearest decided blocks around them.
+share of common function words are in.  Other blocks allow no judgement by
+themselves.  The second pass takes them in if they share an element marked as
+article or main part with a block that is in, and else gives them the label of
+the nearest decided blocks around them.
 """
 
 from __future__ import annotations
@@ -38,12 +39,21 @@ OUTSIDE_NAMES = set(
     "breadcrumbs header masthead footer comment comments disqus respond share sharing social related recommended "
     "popup modal overlay login search toolbar pagination pager copyright legal disclaimer".split()
 )
-#: Frequent function words of English, German, French and Spanish.
+#: Frequent function words of English, German, French, Spanish, Portuguese, Italian,
+#: Dutch, Swedish, Danish, Polish, Czech, Turkish, Indonesian, Russian and Ukrainian.
 COMMON_WORDS = set(
     "the of and to in is that for it with as was on be by are this from or an at not have which "
     "der die und das den von zu mit ist des im dem nicht ein eine auf für als auch sich an "
     "le la les des et en un une du que est pour qui dans par sur pas au plus avec ce "
-    "el los las y del se por con para una su al es lo como más o pero sus".split()
+    "el los las y del se por con para una su al es lo como más o pero sus "
+    "os as um uma do da dos das em no na nos nas não com mais mas foi ao pelo pela são ser "
+    "il gli di che è non per sono della del dei delle nel nella alla anche una si ma "
+    "het een van en dat niet te zijn op voor met aan er maar ook door bij naar "
+    "och att det som är på av för med till har inte den om ett men var og at af til ikke de "
+    "w i z na się nie do jest że to o jak ale po od za przez jego a v je s se ve že pro byl "
+    "ve bir bu için ile da daha çok olarak gibi olan yang dan dari untuk dengan pada ini itu tidak adalah "
+    "и в не на что он она с по это как его к но из у за от о же для так все был было они "
+    "й і та що у з не до як це він для але від його є".split()
 )
 LONG_BLOCK = 70
 COMMON_SHARE = 0.2
@@ -55,7 +65,7 @@ class Block:
     text: str
     linked: int
     outside: bool
-    main: bool
+    main: int  # number of the closest element marked as article or main part; 0 for none
     good: bool | None = None
 
 
@@ -82,13 +92,14 @@ def blocks(page: str) -> list[Block]:
     found: list[Block] = []
     parts: list[str] = []
     linked = 0
-    stack: list[tuple[str, bool, bool]] = []  # name, outside, main
+    stack: list[tuple[str, bool, int]] = []  # name, outside, main
+    marked = 0
 
     def close() -> None:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            _, outside, main = stack[-1] if stack else ("", False, False)
+            _, outside, main = stack[-1] if stack else ("", False, 0)
             found.append(Block(text, linked, outside, main))
         parts.clear()
         linked = 0
@@ -130,27 +141,30 @@ def blocks(page: str) -> list[Block]:
         elif name not in VOID:
             if stack and stack[-1][0] in CLOSED_BY_BLOCKS and (name == stack[-1][0] or stack[-1][0] == "p"):
                 stack.pop()
-            _, outside, main = stack[-1] if stack else ("", False, False)
-            main = main or name in MAIN
-            stack.append((name, outside or _is_outside(name, tag[3], main), main))
+            _, outside, main = stack[-1] if stack else ("", False, 0)
+            if name in MAIN:
+                main = marked = marked + 1
+            stack.append((name, outside or _is_outside(name, tag[3], bool(main)), main))
     close()
     return found
 
 
 def judge(found: list[Block]) -> None:
-    """Set each block's ``good``: by itself if it allows it, else by its neighbours."""
+    """Set each block's ``good``: by itself if it allows it, else by what is around it."""
     for b in found:
         words = b.text.lower().split()
-        if b.outside or (b.linked > LINK_SHARE * len(b.text) and not b.main):
+        if b.outside or b.linked > LINK_SHARE * len(b.text):
             b.good = False
-        elif b.main:
+        elif len(b.text) >= LONG_BLOCK and sum(w.strip(".,;:!?") in COMMON_WORDS for w in words) >= COMMON_SHARE * len(words):
             b.good = True
-        elif len(b.text) >= LONG_BLOCK:
-            b.good = sum(w.strip(".,;:!?") in COMMON_WORDS for w in words) >= COMMON_SHARE * len(words)
-    if any(b.main and b.good for b in found):  # the page says where its article is
+    if not any(b.good for b in found):  # all is short, or in a language without words above
         for b in found:
-            b.good = bool(b.main and b.good)
-        return
+            if b.good is None and (b.main or len(b.text) >= LONG_BLOCK):
+                b.good = True
+    stories = {b.main for b in found if b.good and b.main}
+    for b in found:
+        if b.good is None and b.main in stories:
+            b.good = True
     decided = [i for i, b in enumerate(found) if b.good is not None]
     k = 0
     for i, b in enumerate(found):

@@ -26,6 +26,30 @@ def test_unmarked_page_by_density_and_neighbours():
     assert main_text(page) == f"Flood {PROSE} Then it fell. {PROSE}"
 
 
+def test_story_beside_marked_cards_is_taken():
+    cards = "".join(f'<article><h3><a href="/{i}">Another story, number {i}</a></h3><p>Read it</p></article>' for i in range(3))
+    assert main_text(f"<body><div><p>{PROSE}</p><p>Then it fell.</p><p>{PROSE}</p></div>{cards}</body>") == f"{PROSE} Then it fell. {PROSE}"
+
+
+def test_long_blocks_without_common_words_follow_their_neighbours():
+    technical = "Kernel 6.1.0, glibc 2.36, gcc 12.2.0, cmake 3.25.1, openssl 3.0.11, python 3.11.2, zstd 1.5.4, curl 7.88.1"
+    links = '<p><a href="/">A longer headline of another story on this site</a></p>'
+    assert main_text(f"{links}<p>{PROSE}</p><p>{technical}</p><p>{PROSE}</p>{links}") == f"{PROSE} {technical} {PROSE}"
+
+
+@pytest.mark.parametrize(
+    "story",
+    [
+        "Ночью река вышла из берегов, и жители деревни ушли на холм, а с собой они взяли только то, что было у них дома.",
+        "O rio subiu durante a noite e as pessoas da aldeia foram para o monte com o que tinham em casa.",
+        "Joki nousi yöllä, ja kylän asukkaat lähtivät mäelle mukanaan vain se, mitä heillä sattui olemaan kotona.",
+    ],
+)
+def test_stories_in_other_languages_are_taken(story):
+    links = '<p><a href="/">www.example.com</a></p>'
+    assert main_text(f"{links}<p>{story}</p>{links}") == story
+
+
 @pytest.mark.parametrize("page", ["", "<", "<p", "<!-- open", "<script>x", "</div></div>", "<a href='x>y", "<div " * 3000])
 def test_broken_markup_does_not_fail(page):
     main_text(page)
