@@ -31,7 +31,8 @@ PERCENT = 75
 #: Two sets of at least the wanted similarity miss each other in all blocks
 #: with a probability below 0.25 ** 14.  Small sets use all they need.
 SKETCH, BLOCKS = 24, 14
-#: Fingerprints of the sketch that must occur in other sets too.
+#: Fingerprints of a larger set's sketch that must occur in other sets too.  A
+#: larger partner of a small set may show few of those in common.
 LEAST_SHARED = 4
 #: Sets compared in one go; the blocks of more frequent shingles are split.
 BLOCK_SETS = 4_000
@@ -217,7 +218,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
                 if not stand or not len(s):
                     continue
                 known = passes(shared.value, least)
-                if known.sum() < (_needed(len(s)) if len(s) <= SKETCH else LEAST_SHARED):
+                if len(s) > SKETCH and known.sum() < LEAST_SHARED:
                     continue
                 order = sorted(least.tolist(), key=split.value.__contains__)  # frequent shingles come last
                 chosen = set(order[: min(BLOCKS, len(s) - _needed(len(s)) + 1)])

@@ -47,6 +47,16 @@ def test_components_match_all_pairs(make_docs, monkeypatch, seed, block):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got.collect()} == expected(rows)
 
 
+def test_small_sets_meet_larger_ones(make_docs):
+    rng = random.Random(7)
+    rows = []
+    for small, large in [(28, 36), (28, 35), (27, 34)] * 30:  # words; similarity 0.75 or more
+        words = ["".join(rng.choices("abcdefgh", k=6)) for _ in range(large)]
+        rows += [(len(rows), " ".join(words[:small])), (len(rows) + 1, " ".join(words))]
+    got = near_duplicates(make_docs(rows))
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got.collect()} == expected(rows)
+
+
 def test_tree_finds_every_link():
     rng = np.random.default_rng(5)
     base = [rng.integers(0, 1 << 32, 150, np.uint32) for _ in range(12)]
