@@ -5,14 +5,17 @@ being new: a random key cannot be predicted from the code around it.  For each
 longer token near a word such as "key" or "auth", a Zstandard compressor is
 primed with the surrounding text and a dictionary of usual identifiers, and
 the bytes that the token adds are measured.  Identifiers, file names and
-repeated values shrink to a few bytes; a token that does not shrink is
-reported as ``novel``.
+repeated values shrink to a few bytes; a token that shrinks no more than a
+random string of its length and alphabet is reported as ``novel``.
 """
 
 from __future__ import annotations
 
+import random
 import re
+import string
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -41,7 +44,7 @@ IDENTIFIERS = (
 )
 CONTEXT_CHARACTERS = 300
 SENSITIVE_WITHIN = 60
-#: Share of a token's bytes that must remain after compression.
+#: What a token must add, as a share of what a random string of its kind adds.
 NOVEL_SHARE = 0.9
 
 _HEX = np.isin(np.arange(256), list(b"0123456789abcdef"))
@@ -59,6 +62,34 @@ def added_bytes(value: str, surroundings: str) -> int:
     return len(squeeze(value.encode())) - len(squeeze(b""))
 
 
+def alphabet(value: str) -> str:
+    """The characters that a random string of the same kind is made of."""
+    symbols = "".join(sorted({c for c in value if not c.isalnum()}))
+    for letters in ("abcdef", "ABCDEF"):
+        if {c for c in value if c.isalpha()} <= set(letters):
+            return string.digits + letters + symbols
+    kinds = (string.digits, string.ascii_lowercase, string.ascii_uppercase)
+    return "".join(kind for kind in kinds if not set(kind).isdisjoint(value)) + symbols
+
+
+@lru_cache(maxsize=4096)
+def random_bytes(length: int, characters: str) -> float:
+    """Bytes that random strings add on average; long ones shrink by their alphabet."""
+    rng = random.Random(length)
+    return sum(added_bytes("".join(rng.choices(characters, k=length)), "") for _ in range(5)) / 5
+
+
+def is_novel(value: str, surroundings: str) -> bool:
+    """Whether a token, or a longer part of it between dots, is as new as a random one.
+
+    Signed tokens hold readable parts beside the signature.
+    """
+    parts = [p for p in value.split(".") if len(p) >= 20 and any(map(str.isdigit, p)) and any(map(str.isalpha, p))]
+    return any(
+        added_bytes(p, surroundings) >= NOVEL_SHARE * random_bytes(len(p), alphabet(p)) for p in dict.fromkeys([value, *parts])
+    )
+
+
 def _novel(text: str) -> Iterator[tuple[int, int, str]]:
     for found in TOKEN.finditer(text):
         value, (start, end) = found[0], found.span()
@@ -66,7 +97,7 @@ def _novel(text: str) -> Iterator[tuple[int, int, str]]:
         if not mixed or not SENSITIVE.search(text, max(0, start - SENSITIVE_WITHIN), start):
             continue
         around = text[max(0, start - CONTEXT_CHARACTERS) : start] + text[end : end + CONTEXT_CHARACTERS]
-        if added_bytes(value, around) >= NOVEL_SHARE * len(value):
+        if is_novel(value, around):
             yield start, end, "novel"
 
 

@@ -1,4 +1,9 @@
+import base64
+import random
 import re
+import string
+
+import pytest
 
 from joblog.llm.secret_scan import find_secrets, scan_secrets
 
@@ -23,6 +28,26 @@ def test_new_strings_are_told_from_known_ones():
     assert find_secrets(known) == []
 
 
+@pytest.mark.parametrize("characters", ["0123456789ABCDEF", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", string.ascii_letters + string.digits + "+/"])
+@pytest.mark.parametrize("length", [24, 64, 128, 300, 500, 2000])
+def test_long_random_keys_are_new(characters, length):
+    rng = random.Random(length)
+    for _ in range(10):
+        key = "A1" + "".join(rng.choices(characters, k=length - 2))
+        text = f"the signing_key of the client is {key} as given"
+        assert [text[s:e] for s, e, _ in find_secrets(text)] == [key]
+
+
+def test_signed_tokens_are_new_and_long_names_are_not():
+    encode = lambda raw: base64.urlsafe_b64encode(raw).decode().rstrip("=")
+    claims = b'{"name": "value of the claim", "scope": "read write", "id": 1234567}' * 6
+    token = ".".join(map(encode, (b'{"alg":"HS256","typ":"JWT"}', claims, random.Random(4).randbytes(32))))
+    text = f"authorization: bearer {token}"
+    assert [text[s:e] for s, e, _ in find_secrets(text)] == [token]
+    name = "_".join(["the_settings_of_the_client_that_reads_the_main_table_and_writes_the_other_one"] * 3) + "_v2"
+    assert find_secrets(f"auth {name}") == []
+
+
 def test_every_row_and_piece_agrees_with_one_text(spark, make_docs):
     long = ("word " * 300 + f"secret={KEY} " + "f" * 40 + " ") * 400
     rows = [(1, None), (2, ""), (3, long), (3, "f" * 31), (4, "f" * 32), (None, f"private use of {KEY}")]
