@@ -37,7 +37,8 @@ def passage_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def string_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What stays of each document once strings found elsewhere are removed."""
     rows = remove_repeated_strings(_read(spark, data_dir, "documents"))
-    return rows.select("doc_id", "n_bytes", "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256"), F.octet_length("kept_bytes").cast("long").alias("n_kept"))
+    removed = (F.col("n_bytes") - F.octet_length("kept_bytes")).alias("n_removed")
+    return rows.select("doc_id", "n_bytes", removed, "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256"))
 
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from collections import Counter
 
 import pytest
 
+from joblog.llm import queries
 from joblog.llm.passage_dedup import remove_repeated_passages
 from joblog.llm.suffix_dedup import remove_repeated_strings
 
@@ -78,3 +79,12 @@ def test_odd_tables(spark, make_docs):
     passages = sorted((r.doc_id or 0, r.n_removed) for r in remove_repeated_passages(rows).collect())
     assert passages == [(0, 60), (5, 0), (5, 0)]
     assert [len(r.kept_bytes) for r in remove_repeated_strings(rows).collect()] == [0, 0, 0]
+
+
+def test_listing_gives_the_bytes_removed(spark, make_docs, tmp_path):
+    shared = " ".join(f"w{i}" for i in range(100))
+    make_docs([(1, f"{shared} one"), (2, f"two\n{shared}"), (3, "alone"), (4, None)]).write.parquet(f"{tmp_path}/documents.parquet")
+    out = queries.string_dedup(spark, str(tmp_path))
+    assert out.dtypes[:4] == [("doc_id", "bigint"), ("n_bytes", "bigint"), ("n_removed", "bigint"), ("n_spans", "bigint")]
+    n = len(shared)
+    assert sorted(tuple(r)[:4] for r in out.collect()) == [(1, n + 4, n, 1), (2, n + 4, n, 1), (3, 5, 0, 0), (4, 0, 0, 0)]
