@@ -18,6 +18,7 @@ from joblog.operators.attribution import attribute_logs as _attribute_logs
 from joblog.operators.attribution import matched_pairs
 from joblog.plans import features as feat
 from joblog.plans import model as mdl
+from joblog.plans.growing import GrowingAttribution, pieces
 from joblog.session import table_path, work_dir
 from joblog.sources.tables import read_jobs, read_lines, read_logs
 
@@ -54,6 +55,24 @@ def attribute_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     return _attribute_logs(_logs_env(spark, data_dir), _jobs_env(spark, data_dir))
 
 
+def attribute_growing_exports(spark, data_dir, path=None):
+    """The same pairs from exports that arrive by turns, kept in a lasting table.
+
+    Half of the log days come first, then the job months, then the other days;
+    the first day comes twice.  ``path`` names the table; by default it is a new one.
+    """
+    logs_env, jobs_env = _logs_env(spark, data_dir), _jobs_env(spark, data_dir)
+    table = GrowingAttribution(spark, path or work_dir(spark, "attribute_growing_exports"))
+    of = lambda env, names: env.filter(F.col("_index").isin(names))
+    days, months = pieces(logs_env), pieces(jobs_env)
+    table.add_logs(of(logs_env, days[::2]), days[::2])
+    for month in months:
+        table.add_jobs(of(jobs_env, [month]), [month])
+    table.add_logs(of(logs_env, days[1::2]), days[1::2])
+    table.add_logs(of(logs_env, days[:1]), days[:1])
+    return table.pairs()
+
+
 def severity_by_job_state(spark, data_dir):
     """Matched log lines per job state and log severity."""
     return job_logs.severity_by_job_state(_logs_env(spark, data_dir), _jobs_env(spark, data_dir))
