@@ -3,22 +3,17 @@
 A dictionary ranks the distinct non-null labels of a column by row count,
 most frequent first, ties by label in code-point order, from index 0.  Null
 and unseen labels encode as the dictionary size.  The counts are one
-distributed aggregate over all label columns at once; only the ranked
-labels, whose number is bounded by the distinct values, reach the driver to
-become a ``StringIndexerModel`` that MLlib pipelines can save and load.
+distributed aggregate over all label columns at once, and encoding is a join
+with the ranked labels, which never reach the driver.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import StringIndexerModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 # The string columns the feature table encodes.
 LABEL_COLUMNS = ["severity", "state", "exit_code", "qos"]
-# Largest dictionary, in labels, that is turned into an in-memory model.
-MAX_DICTIONARY_LABELS = 1_000_000
 
 
 def label_counts(df: DataFrame, columns: list[str] = LABEL_COLUMNS) -> DataFrame:
@@ -57,43 +52,28 @@ def load_dictionaries(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def dictionary_model(
-    dictionaries: DataFrame,
-    columns: list[str] = LABEL_COLUMNS,
-    suffix: str = "_index",
-    max_labels: int = MAX_DICTIONARY_LABELS,
-) -> PipelineModel:
-    """A pipeline of one ``StringIndexerModel`` per column, built from the dictionaries."""
-    size = dictionaries.count()
-    if size > max_labels:
-        raise ValueError(f"{size} labels exceed the in-memory dictionary limit of {max_labels}")
-    rows = dictionaries.select("column_name", "label", "label_index").collect()
-    labels: dict[str, list[tuple[float, str]]] = {c: [] for c in columns}
-    for r in rows:
-        if r["column_name"] in labels:
-            labels[r["column_name"]].append((r["label_index"], r["label"]))
-    stages = [
-        StringIndexerModel.from_labels(
-            [lab for _, lab in sorted(labels[c])],
-            inputCol=c,
-            outputCol=c + suffix,
-            handleInvalid="keep",
-        )
-        for c in columns
-    ]
-    return PipelineModel(stages=stages)
-
-
-def encode(df: DataFrame, model: PipelineModel, drop_inputs: bool = True) -> DataFrame:
+def encode(
+    df: DataFrame, dictionaries: DataFrame, columns: list[str] = LABEL_COLUMNS, drop_inputs: bool = True
+) -> DataFrame:
     """Append the ``*_index`` columns and, by default, drop the encoded strings.
 
-    The index columns are plain doubles: the nominal metadata MLlib attaches
-    is removed, so the unknown slot is not taken for a class downstream.
+    Each column is joined with its dictionary, so a dictionary of any size will
+    do: Spark broadcasts a small one and shuffles a large one.
     """
-    out = model.transform(df)
-    inputs = [stage.getInputCol() for stage in model.stages]
-    outputs = {stage.getOutputCol() for stage in model.stages}
-    out = out.select(*[F.col(c).alias(c, metadata={}) if c in outputs else F.col(c) for c in out.columns])
-    if drop_inputs:
-        out = out.drop(*inputs)
-    return out
+    sizes = {r["column_name"]: r["count"] for r in dictionaries.groupBy("column_name").count().collect()}
+    kept = [c for c in df.columns if not (drop_inputs and c in columns)]
+    for c in columns:
+        one = dictionaries.filter(F.col("column_name") == c).select(
+            F.col("label").alias(f"_{c}_label"), F.col("label_index").alias(f"_{c}_index")
+        )
+        df = df.join(one, F.col(c).cast("string") == F.col(f"_{c}_label"), "left")
+    indexes = [F.coalesce(f"_{c}_index", F.lit(float(sizes.get(c, 0)))).alias(f"{c}_index") for c in columns]
+    return df.select(*kept, *indexes)
+
+
+def decode(df: DataFrame, dictionaries: DataFrame, column: str, index: str, into: str) -> DataFrame:
+    """Append the label that an index of ``column`` stands for, null for the unknown index."""
+    one = dictionaries.filter(F.col("column_name") == column).select(
+        F.col("label").alias(into), F.col("label_index").alias(f"_{into}")
+    )
+    return df.join(one, F.col(index) == F.col(f"_{into}"), "left").drop(f"_{into}")

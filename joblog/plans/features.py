@@ -23,7 +23,6 @@ from joblog.functions.times import calendar_parts, index_day
 from joblog.operators.attribution import attribute, job_side, log_side
 from joblog.operators.encoding import (
     LABEL_COLUMNS,
-    dictionary_model,
     encode,
     fit_dictionaries,
     load_dictionaries,
@@ -144,8 +143,7 @@ def build_features(
         fit_on = staged if fit_fraction is None else sample_rows(staged, fit_fraction, seed)
         save_dictionaries(fit_dictionaries(fit_on), f"{base}/_dictionaries")
         dictionaries = load_dictionaries(spark, f"{base}/_dictionaries")
-    model = dictionary_model(dictionaries)
-    encoded = encode(staged, model).select(*FEATURE_COLUMNS, *keep)
+    encoded = encode(staged, dictionaries).select(*FEATURE_COLUMNS, *keep)
     table = f"{base}/features"
     encoded.repartition(files).write.mode("overwrite").parquet(table)
     return spark.read.parquet(table), dictionaries
@@ -194,9 +192,7 @@ def encode_with_saved_dictionaries(
     )
     before = F.col("log_time") < F.to_timestamp(F.lit(cutoff + "T00:00:00Z"))
     save_dictionaries(fit_dictionaries(rows.filter(before)), f"{base}/dictionaries")
-    model = dictionary_model(load_dictionaries(spark, f"{base}/dictionaries"))
-    later = rows.filter(~before)
-    return encode(later, model).select(
+    return encode(rows.filter(~before), load_dictionaries(spark, f"{base}/dictionaries")).select(
         "log_id", "jobid", "severity_index", "state_index", "exit_code_index", "qos_index"
     )
 

@@ -18,7 +18,9 @@ from joblog.operators.attribution import attribute_logs as _attribute_logs
 from joblog.operators.attribution import matched_pairs
 from joblog.plans import features as feat
 from joblog.plans import model as mdl
+from joblog.operators.encoding import decode
 from joblog.plans.growing import GrowingAttribution, pieces
+from joblog.plans.training import TrainingRuns
 from joblog.session import table_path, work_dir
 from joblog.sources.tables import read_jobs, read_lines, read_logs
 
@@ -443,42 +445,50 @@ def majority_class_baseline(spark, data_dir):
     return mdl.majority_baseline(rows)
 
 
-def train_state_classifier(spark, data_dir, model_path=None, run_name="Default-run"):
+def _scores(spark, runs, run_name):
+    run = runs.table().filter(F.col("run_name") == run_name)
+    return run.select("n_train", "n_test", "n_classes", "majority_share", "accuracy")
+
+
+def train_state_classifier(spark, data_dir, model_path=None, run_name="Default-run", runs_path=None):
     """Train the job-state classifier and report held-out accuracy.
 
-    The model is saved to ``model_path`` if one is given.
+    The model is saved to ``model_path`` if one is given, and the run is
+    recorded under its name in the table of runs at ``runs_path``.
     """
-    rows, _ = _training_rows(spark, data_dir)
-    model = mdl.train(rows)
-    mdl.save_model(model, model_path or work_dir(spark, "state_model"))
-    history = mdl.loss_history(model, run_name)
-    if history:
-        mdl.append_history(spark, history, work_dir(spark, "training_history"))
-    return mdl.evaluate(model, rows)
+    runs = TrainingRuns(spark, runs_path)
+    runs.train(run_name, *_training_rows(spark, data_dir), model_path=model_path)
+    return _scores(spark, runs, run_name)
 
 
 def train_without_leaky_features(spark, data_dir):
     """Train only on inputs known before a job ends and report accuracy."""
-    rows, _ = _training_rows(spark, data_dir)
-    continuous = [c for c in mdl.CONTINUOUS if c not in mdl.LEAKY]
-    model = mdl.train(rows, continuous=continuous)
-    return mdl.evaluate(model, rows, continuous)
+    runs, known = TrainingRuns(spark), [c for c in mdl.CONTINUOUS if c not in mdl.LEAKY]
+    runs.train("known-before-the-end", *_training_rows(spark, data_dir), continuous=known)
+    return _scores(spark, runs, "known-before-the-end")
 
 
 def train_job_state_on_partition_only(spark, data_dir):
     """Train with partition as the only categorical input and report accuracy."""
-    rows, _ = _training_rows(spark, data_dir)
-    model = mdl.train(rows, categorical=["partition"])
-    return mdl.evaluate(model, rows)
+    runs = TrainingRuns(spark)
+    runs.train("partition-only", *_training_rows(spark, data_dir), categorical=["partition"])
+    return _scores(spark, runs, "partition-only")
 
 
-def training_history(spark, data_dir):
-    """The classifier's training loss per iteration under a run name."""
-    rows, _ = _training_rows(spark, data_dir)
-    model = mdl.train(rows, guard=False)
-    return mdl.append_history(
-        spark, mdl.loss_history(model, "Default-run"), work_dir(spark, "training_history")
-    )
+def training_history(spark, data_dir, run_name="Default-run", budget=mdl.BUDGET, runs_path=None):
+    """The classifier's training loss per iteration, as the table of runs holds it."""
+    runs = TrainingRuns(spark, runs_path)
+    runs.train(run_name, *_training_rows(spark, data_dir), budget=budget)
+    return runs.history().filter(F.col("run_name") == run_name)
+
+
+def compare_training_runs(spark, data_dir, runs_path=None):
+    """Two settings of the classifier side by side, in a table of runs that lasts."""
+    runs = TrainingRuns(spark, runs_path or work_dir(spark, "compare_training_runs"))
+    rows, dicts = _training_rows(spark, data_dir)
+    runs.train("pipeline_model", rows, dicts, budget=5)
+    runs.train("Default-run", rows, dicts, categorical=["partition"], budget=10)
+    return runs.table().drop("n_classes")
 
 
 def assemble_model_inputs(spark, data_dir):
@@ -488,16 +498,18 @@ def assemble_model_inputs(spark, data_dir):
     return out.select("row_id", "log_id", "job_doc_id", "jobid", "is_test", "label", "features")
 
 
-def _test_predictions(spark, data_dir):
+def _test_predictions(spark, data_dir, model_path=None):
+    """Held-out rows scored by a saved model, or by one trained now."""
     rows, dicts = _training_rows(spark, data_dir)
-    model = mdl.train(rows)
-    return mdl.predict(model, rows.filter(F.col("is_test"))), dicts
+    model = mdl.StateClassifier.load(spark, model_path) if model_path else mdl.train(rows, dicts)
+    return model.predict(rows.filter("is_test")), dicts
 
 
 def predict_job_state(spark, data_dir):
     """Predicted and actual state labels of the held-out rows."""
     preds, dicts = _test_predictions(spark, data_dir)
-    return mdl.with_state_labels(preds, dicts).select(
+    preds = decode(preds, dicts, "state", mdl.TARGET, "actual_state")
+    return decode(preds, dicts, "state", "prediction", "predicted_state").select(
         "log_id", "job_doc_id", "jobid", "actual_state", "predicted_state"
     )
 
@@ -514,12 +526,12 @@ def confusion_matrix(spark, data_dir):
     return mdl.confusion_matrix(preds)
 
 
-def save_and_reload_model(spark, data_dir):
+def save_and_reload_model(spark, data_dir, model_path=None):
     """Save the classifier, load it back and compare predictions."""
-    rows, _ = _training_rows(spark, data_dir)
-    model = mdl.train(rows)
-    path = work_dir(spark, "state_model")
-    mdl.save_model(model, path)
+    rows, dicts = _training_rows(spark, data_dir)
+    model = mdl.train(rows, dicts)
+    path = model_path or work_dir(spark, "state_model")
+    model.save(path)
     return mdl.compare_reloaded(model, path, rows)
 
 

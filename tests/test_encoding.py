@@ -1,5 +1,5 @@
 
-from joblog.operators.encoding import dictionary_model, encode, fit_dictionaries, load_dictionaries, save_dictionaries
+from joblog.operators.encoding import decode, encode, fit_dictionaries, load_dictionaries, save_dictionaries
 
 
 def test_rank_ties_and_unknown(spark, scratch):
@@ -7,17 +7,20 @@ def test_rank_ties_and_unknown(spark, scratch):
     df = spark.createDataFrame([(v,) for v in values], "severity string")
     dicts = fit_dictionaries(df, ["severity"])
     save_dictionaries(dicts, f"{scratch}/d")
-    model = dictionary_model(load_dictionaries(spark, f"{scratch}/d"), ["severity"])
+    dicts = load_dictionaries(spark, f"{scratch}/d")
     probe = spark.createDataFrame([(v,) for v in ["z", "a", "b", "c", None, "unseen"]], "severity string")
-    got = [r.severity_index for r in encode(probe, model).collect()]
-    assert got == [0.0, 1.0, 2.0, 3.0, 4.0, 4.0]
+    encoded = encode(probe, dicts, ["severity"], drop_inputs=False)
+    got = {r.severity: r.severity_index for r in encoded.collect()}
+    assert got == {"z": 0.0, "a": 1.0, "b": 2.0, "c": 3.0, None: 4.0, "unseen": 4.0}
+    back = decode(encoded, dicts, "severity", "severity_index", "again")
+    assert all(r.again == (r.severity if r.severity_index < 4 else None) for r in back.collect())
 
 
 def test_empty_fit_maps_to_zero(spark):
     empty = spark.createDataFrame([], "severity string")
-    model = dictionary_model(fit_dictionaries(empty, ["severity"]), ["severity"])
+    dicts = fit_dictionaries(empty, ["severity"])
     probe = spark.createDataFrame([("x",), (None,)], "severity string")
-    assert [r.severity_index for r in encode(probe, model).collect()] == [0.0, 0.0]
+    assert [r.severity_index for r in encode(probe, dicts, ["severity"]).collect()] == [0.0, 0.0]
 
 
 def test_code_point_order_for_ties(spark):
@@ -25,4 +28,3 @@ def test_code_point_order_for_ties(spark):
     df = spark.createDataFrame([(v,) for v in values], "qos string")
     rows = fit_dictionaries(df, ["qos"]).orderBy("label_index").collect()
     assert [r.label for r in rows] == sorted(values)
-    assert encode(df, dictionary_model(fit_dictionaries(df, ["qos"]), ["qos"])).schema["qos_index"].metadata == {}
