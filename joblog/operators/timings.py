@@ -43,6 +43,19 @@ def unrecognised_run_logs(lines: DataFrame) -> DataFrame:
     return timed.groupBy("file_name").agg(F.count("*").alias("n_timing_lines"))
 
 
+def run_outcomes(lines: DataFrame) -> DataFrame:
+    """One row per driver log, timed or not: its cluster size, timing lines and last words."""
+    nodes, run = (
+        F.when(F.col("file_name").rlike(RUN_LOG_NAME), F.regexp_extract("file_name", RUN_LOG_NAME, k)).try_cast("int")
+        for k in (1, 2)
+    )
+    return lines.groupBy("file_name").agg(
+        F.count("*").alias("n_lines"),
+        F.count_if(F.col("line").rlike(TIMING_LINE)).alias("n_timing_lines"),
+        F.max_by("line", F.when(F.col("line").rlike(r"\S"), F.col("line_no"))).alias("last_line"),
+    ).select("file_name", nodes.alias("nodes_number"), run.alias("run_number"), "n_lines", "n_timing_lines", "last_line")
+
+
 def timing_stats(runs: DataFrame) -> DataFrame:
     """Mean, sample deviation, min, max and count of time per node count, ordered."""
     return (
@@ -150,3 +163,11 @@ UNRECOGNISED_RUN_LOGS_SQL = r"""SELECT file_name, count(*) AS n_timing_lines FRO
 WHERE regexp_matches(line, 'Time to process all files: [0-9]+(\.[0-9]+)? seconds')
   AND NOT regexp_matches(file_name, 'speed_up_analizes_\d+_\d+\.log')
 GROUP BY file_name"""
+
+BENCHMARK_RUN_OUTCOMES_SQL = r"""SELECT file_name,
+  TRY_CAST(regexp_extract(file_name, 'speed_up_analizes_(\d+)_(\d+)\.log', 1) AS INTEGER) AS nodes_number,
+  TRY_CAST(regexp_extract(file_name, 'speed_up_analizes_(\d+)_(\d+)\.log', 2) AS INTEGER) AS run_number,
+  count(*) AS n_lines,
+  count(*) FILTER (regexp_matches(line, 'Time to process all files: [0-9]+(\.[0-9]+)? seconds')) AS n_timing_lines,
+  arg_max(line, line_no) FILTER (regexp_matches(line, '\S')) AS last_line
+FROM run_logs GROUP BY file_name"""

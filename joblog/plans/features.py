@@ -16,11 +16,11 @@ from __future__ import annotations
 
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from joblog.functions.times import calendar_parts, index_day
-from joblog.operators.attribution import attribute, job_side, log_side
+from joblog.operators.attribution import attribute, job_side, log_side, matched_pairs
 from joblog.operators.encoding import (
     LABEL_COLUMNS,
     encode,
@@ -160,16 +160,15 @@ def feature_table_shape(features: DataFrame) -> DataFrame:
     )
 
 
-def state_classes(features: DataFrame) -> DataFrame:
-    return features.select("state_index").distinct()
+def state_class_distribution(logs_env: DataFrame, jobs_env: DataFrame, **join) -> DataFrame:
+    """Feature rows per encoded job-state class.
 
-
-def state_class_count(features: DataFrame) -> DataFrame:
-    return features.agg(F.count_distinct(F.col("state_index")).alias("n_classes"))
-
-
-def state_class_distribution(features: DataFrame) -> DataFrame:
-    return features.groupBy("state_index").agg(F.count("*").alias("n_rows"))
+    The classes follow from the rows of each state, so nothing is encoded or
+    written: states are ranked as in their dictionary, null after all others.
+    """
+    states = matched_pairs(logs_env, jobs_env, [], ["state"], **join).groupBy("state").agg(F.count("*").alias("n_rows"))
+    rank = Window.orderBy(F.col("state").isNull(), F.desc("n_rows"), "state")
+    return states.select((F.row_number().over(rank) - 1).cast("double").alias("state_index"), "n_rows")
 
 
 def encode_with_saved_dictionaries(

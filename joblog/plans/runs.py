@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 
 from joblog.functions.hosts import expand_hosts_exact
 from joblog.functions.times import parse_log_time
-from joblog.operators import intervals, job_logs, jobs, logs, repair, timings, upsert
+from joblog.operators import failures, intervals, job_logs, jobs, logs, repair, timings, upsert
 from joblog.operators.attribution import attribute_logs as _attribute_logs
 from joblog.operators.attribution import matched_pairs
 from joblog.plans import features as feat
 from joblog.plans import model as mdl
+from joblog.plans import profile
 from joblog.operators.encoding import decode
 from joblog.plans.growing import GrowingAttribution, pieces
 from joblog.plans.training import TrainingRuns
@@ -130,6 +131,16 @@ def oom_evidence_by_state(spark, data_dir):
     return job_logs.oom_evidence_by_state(_logs_env(spark, data_dir), _jobs_env(spark, data_dir))
 
 
+def failed_job_last_lines(spark, data_dir, k=10):
+    """The last log lines on the hosts of each failed job before it ended."""
+    return failures.failed_job_last_lines(_logs_env(spark, data_dir), _jobs_env(spark, data_dir), k)
+
+
+def failure_message_patterns(spark, data_dir):
+    """Message patterns and how much oftener jobs that show them fail."""
+    return failures.failure_message_patterns(_logs_env(spark, data_dir), _jobs_env(spark, data_dir))
+
+
 def job_failure_signals(spark, data_dir):
     """Per job record that ran, its log evidence and whether it failed."""
     return job_logs.job_failure_signals(_logs_env(spark, data_dir), _jobs_env(spark, data_dir))
@@ -380,19 +391,19 @@ def label_dictionaries(spark, data_dir):
     return feat.label_dictionary_table(_logs_env(spark, data_dir), _jobs_env(spark, data_dir))
 
 
+def state_class_distribution(spark, data_dir):
+    """Feature rows per encoded job-state class."""
+    return feat.state_class_distribution(_logs_env(spark, data_dir), _jobs_env(spark, data_dir))
+
+
 def state_classes(spark, data_dir):
     """The distinct encoded job-state classes of the feature table."""
-    return feat.state_classes(build_features(spark, data_dir))
+    return state_class_distribution(spark, data_dir).select("state_index")
 
 
 def state_class_count(spark, data_dir):
     """The number of encoded job-state classes in the feature table."""
-    return feat.state_class_count(build_features(spark, data_dir))
-
-
-def state_class_distribution(spark, data_dir):
-    """Feature rows per encoded job-state class."""
-    return feat.state_class_distribution(build_features(spark, data_dir))
+    return state_class_distribution(spark, data_dir).agg(F.count("*").alias("n_classes"))
 
 
 def feature_table_shape(spark, data_dir):
@@ -402,6 +413,40 @@ def feature_table_shape(spark, data_dir):
     return feat.feature_table_shape(feat.read_features(spark, f"{out}/features"))
 
 
+def _features(spark, data_dir, path):
+    """The feature table written at ``path``, or a new one."""
+    return feat.read_features(spark, path) if path else build_features(spark, data_dir)
+
+
+def feature_table_profile(spark, data_dir, path=None):
+    """Type, nulls, distinct values and range of every column of the feature table."""
+    return profile.feature_table_profile(_features(spark, data_dir, path))
+
+
+def preview_feature_table(spark, data_dir, n=40, path=None):
+    """The feature table's schema, printed, and a few of its rows."""
+    return profile.preview(_features(spark, data_dir, path), n)
+
+
+def label_drift_by_week(spark, data_dir, cutoff="2025-03-01"):
+    """Weekly distance of the labels in attributed rows from those before ``cutoff``."""
+    return profile.label_drift_by_week(_logs_env(spark, data_dir), _jobs_env(spark, data_dir), cutoff)
+
+
+def features_from_raw_exports(spark, data_dir, output=None):
+    """The feature table straight from broken export files.
+
+    Repaired records are written as newline-delimited JSON by day, fragments
+    beside them, and the written files are read back as the log lines.
+    """
+    out = output or work_dir(spark, "features_from_raw_exports")
+    records, rejects, _ = repair.repair(_export_lines(spark, data_dir))
+    repair.write_records(records, f"{out}/records")
+    repair.write_rejects(rejects, f"{out}/rejects")
+    log_lines = read_logs(spark, f"{out}/records", fmt="json")
+    return feat.build_features(log_lines, _jobs_env(spark, data_dir), output=out)[0]
+
+
 def encode_with_saved_dictionaries(spark, data_dir):
     """Pairs from the cutoff on, encoded with dictionaries saved from earlier pairs."""
     return feat.encode_with_saved_dictionaries(_logs_env(spark, data_dir), _jobs_env(spark, data_dir))
@@ -560,6 +605,12 @@ def timing_mean_by_nodes(spark, data_dir):
     return timings.timing_mean(timings.run_timings(_run_lines(spark, data_dir)))
 
 
+def benchmark_run_outcomes(spark, data_dir, folder=None):
+    """Every driver log with its timing lines and last words; ``folder`` may hold the logs as text files."""
+    lines = repair.read_export_files(spark, f"{folder}/*", folder) if folder else _run_lines(spark, data_dir)
+    return timings.run_outcomes(lines)
+
+
 def unrecognised_run_logs(spark, data_dir):
     """Timed driver logs whose names do not fit the benchmark pattern."""
     return timings.unrecognised_run_logs(_run_lines(spark, data_dir))

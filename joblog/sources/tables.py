@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from joblog.sources.schemas import JOB_ENVELOPE, LOG_ENVELOPE, TEXT_LINES
 
@@ -34,36 +33,3 @@ def read_logs(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Scan a table of text lines ``(file_name, line_no, line)``."""
     return spark.read.schema(TEXT_LINES).parquet(path)
-
-
-def read_text_files(spark: SparkSession, path: str) -> DataFrame:
-    """Scan raw text files as ``(file_name, line)`` rows, one per line.
-
-    The file name is taken from the hidden ``_metadata`` column, so the scan
-    stays splittable and nothing is read file by file on the driver.
-    """
-    return spark.read.text(path).select(
-        F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("line")
-    )
-
-
-def write_parquet(df: DataFrame, path: str, files: int | None = None) -> None:
-    """Overwrite a Parquet dataset, optionally as ``files`` evenly sized parts."""
-    if files:
-        df = df.repartition(files)
-    df.write.mode("overwrite").parquet(path)
-
-
-def read_parquet(spark: SparkSession, path: str) -> DataFrame:
-    """Scan a Parquet dataset with the schema stored in its footers."""
-    return spark.read.parquet(path)
-
-
-def read_run_logs(spark: SparkSession, path: str) -> DataFrame:
-    """Scan a folder of benchmark driver logs as ``(file_name, line)`` rows."""
-    return read_text_files(spark, path)
-
-
-def preview(df: DataFrame, n: int = 20) -> tuple[str, DataFrame]:
-    """The schema as a tree and any ``n`` rows, for a quick look at a table."""
-    return df.schema.treeString(), df.limit(n)

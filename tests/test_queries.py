@@ -2,8 +2,8 @@
 
 import pytest
 
-from joblog.operators import attribution, intervals, job_logs, jobs, logs, timings
-from joblog.plans import features, runs
+from joblog.operators import attribution, failures, intervals, job_logs, jobs, logs, timings
+from joblog.plans import features, profile, runs
 from oracle import assert_same
 
 CASES = {
@@ -51,6 +51,14 @@ CASES = {
     "top_error_hosts": logs.TOP_ERROR_HOSTS_SQL,
     "host_silence_gaps": logs.HOST_SILENCE_GAPS_SQL,
     "program_severity_matrix": logs.PROGRAM_SEVERITY_MATRIX_SQL,
+    "failed_job_last_lines": failures.FAILED_JOB_LAST_LINES_SQL,
+    "failure_message_patterns": failures.FAILURE_MESSAGE_PATTERNS_SQL,
+    "feature_table_profile": profile.FEATURE_TABLE_PROFILE_SQL,
+    "label_drift_by_week": profile.LABEL_DRIFT_BY_WEEK_SQL,
+    "benchmark_run_outcomes": timings.BENCHMARK_RUN_OUTCOMES_SQL,
+    "state_classes": features.STATE_CLASSES_SQL,
+    "timing_mean_by_nodes": timings.TIMING_MEAN_BY_NODES_SQL,
+    "job_runtime_stats": jobs.JOB_RUNTIME_STATS_SQL,
     "build_features": features.BUILD_FEATURES_SQL,
     "label_dictionaries": features.LABEL_DICTIONARIES_SQL,
     "state_class_distribution": features.STATE_CLASS_DISTRIBUTION_SQL,
@@ -65,7 +73,7 @@ CASES = {
     "timing_outlier_runs": timings.TIMING_OUTLIER_RUNS_SQL,
     "unrecognised_run_logs": timings.UNRECOGNISED_RUN_LOGS_SQL,
 }
-ORDERED = {"timing_report", "speedup_by_nodes", "top_node_fail_hosts", "top_error_hosts"}
+ORDERED = {"timing_report", "timing_mean_by_nodes", "speedup_by_nodes", "top_node_fail_hosts", "top_error_hosts"}
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
