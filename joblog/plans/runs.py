@@ -18,7 +18,7 @@ from joblog.operators.attribution import attribute_logs as _attribute_logs
 from joblog.operators.attribution import matched_pairs
 from joblog.plans import features as feat
 from joblog.plans import model as mdl
-from joblog.plans import profile
+from joblog.plans import forecast, profile
 from joblog.operators.encoding import decode
 from joblog.plans.growing import GrowingAttribution, pieces
 from joblog.plans.training import TrainingRuns
@@ -536,6 +536,13 @@ def compare_training_runs(spark, data_dir, runs_path=None):
     return runs.table().drop("n_classes")
 
 
+def forecast_running_job_failures(spark, data_dir, cutoff="2025-03-01", model_path=None, evaluations=None):
+    """Each midnight from ``cutoff`` on, the risk that a running job will fail."""
+    return forecast.forecast_running_job_failures(
+        _logs_env(spark, data_dir), _jobs_env(spark, data_dir), cutoff, model_path, evaluations=evaluations
+    )
+
+
 def assemble_model_inputs(spark, data_dir):
     """Each feature row's assembled input vector and label."""
     rows, _ = _training_rows(spark, data_dir)
