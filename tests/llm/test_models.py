@@ -1,7 +1,11 @@
 import random
+from collections import Counter
+
+import numpy as np
 
 from joblog.llm.decontaminate import Index, find_benchmark_items
-from joblog.llm.quality import judge_quality
+from joblog.llm.quality import Words, discounts, judge_quality, log_likelihoods, marks, train
+from joblog.llm.staging import Staging
 
 
 def sentence(rng, n):
@@ -54,7 +58,7 @@ def test_held_out_junk_is_rejected_and_prose_is_kept(spark):
         if i < 200:
             labels.append((i, int(good)))
     rows += [(900, None, "xx"), (901, "", None), (902, "ba", "zz")]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string").repartition(3).selectExpr("*", "1 as kept", "2 as own_")
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string").repartition(3).selectExpr("*", "1 as kept", "2 as own", "3 as n_bytes", "4 as key")
     out = judge_quality(docs, spark.createDataFrame(labels, "doc_id long, quality int"))
     kept = {r.doc_id: r.kept for r in out.collect()}
     assert len(kept) == len(rows) and kept[900] and kept[901]
@@ -84,3 +88,54 @@ def test_ordinary_words_in_unusual_order_are_rejected(spark):
     kept = {r.doc_id for r in out.filter("kept").collect()}
     assert not [i for i in kept if i >= 500]
     assert len([i for i in kept if 400 <= i < 500]) >= 97
+
+
+def smoothed(counts, lower):
+    """Interpolated modified Kneser-Ney smoothing of n-gram counts, as its formula says."""
+    rare = Counter(counts.values())
+    taken = [0.0, *discounts(*(float(rare[k]) for k in (1, 2, 3, 4)))]
+    total, left = Counter(), Counter()
+    for gram, n in counts.items():
+        total[gram[:-1]] += n
+        left[gram[:-1]] += taken[min(n, 3)]
+
+    def p(gram):
+        context, n = gram[:-1], counts[gram]
+        return (n - taken[min(n, 3)] + left[context] * lower(gram)) / total[context] if total[context] else lower(gram)
+
+    return p
+
+
+def test_likelihoods_equal_the_formula(spark):
+    rng = random.Random(9)
+    write = lambda n: " ".join(rng.choice("the of and red green house tree runs is".split()) for _ in range(n))
+    trusted = [write(rng.randint(1, 30)) for _ in range(60)] + ["", " one"]
+    others = [write(rng.randint(1, 40)) for _ in range(20)] + ["entirely new words", "the", "the unheard of house"]
+    staging = Staging(spark, "test")
+    model = train(spark.createDataFrame([(t,) for t in trusted], "text string").repartition(3), staging)
+    docs = spark.createDataFrame(list(enumerate(others)), "key long, text string").selectExpr("*", "false as own")
+    got = {r.key: r.log_p for r in log_likelihoods(docs, model, staging).collect()}
+
+    def spelled(gram):
+        word = np.frombuffer(gram[-1].encode(), np.uint8)
+        return np.exp(Words.of(word, np.array([0, len(word)])).spelled(model.spelling.value)[1 if len(word) else 0])
+
+    edged = [["", *t.split(), ""] for t in trusted if t.split()]
+    triples = Counter(gram for t in edged for gram in zip(t, t[1:], t[2:]))
+    pairs = Counter(gram[1:] for gram in triples)  # by the different words before them
+    one = smoothed(Counter(gram[1:] for gram in pairs), spelled)
+    two = smoothed(pairs, lambda gram: one(gram[1:]))
+    three = smoothed(triples, lambda gram: two(gram[1:]))
+    for key, text in enumerate(others):
+        words = ["", *text.split(), ""]
+        expected = np.log(two(tuple(words[:2]))) + sum(np.log(three(gram)) for gram in zip(words, words[1:], words[2:]))
+        assert abs(got[key] - expected) < 1e-4 * len(words), text
+
+
+def test_marked_ids_are_exact_however_large(spark):
+    ids = [*range(-50, 50), *(i + 2**27 for i in range(100)), *(i * 2**27 for i in range(2, 40)), -(2**63), 2**63 - 1, None]
+    chosen = ids[::3]
+    rows, wanted = (spark.createDataFrame([(i,) for i in some], "doc_id long") for some in (ids, chosen))
+    got = {r.doc_id for r in rows.filter(marks(rows, wanted)).collect()}
+    assert got == {i for i in chosen if i is not None}
+    assert rows.filter(marks(rows, wanted.limit(0))).count() == 0
