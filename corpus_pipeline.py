@@ -26,27 +26,48 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     return judge_quality(docs, labels).filter("kept").select(docs.columns)
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """Documents as ``doc_id``, which no two rows share, ``text``, and their other columns in ``row``.
+
+    Rows without an id, or with an id that other rows have too, get a new one
+    beyond all others, so that they can be told apart.
+    """
+    plain = docs.select("doc_id", "text", F.struct(*(c for c in docs.columns if c != "text")).alias("row"))
+    shared = docs.groupBy("doc_id").agg(F.count("*").alias("n")).filter("n > 1 or doc_id is null").select("doc_id")
+    if shared.isEmpty():
+        return plain
+    free = (docs.agg(F.max("doc_id")).first()[0] or 0) + 1
+    shared = shared.withColumnRenamed("doc_id", "_shared").withColumn("_found", F.lit(True))
+    marked = plain.join(shared, F.col("doc_id").eqNullSafe(F.col("_shared")), "left")
+    own = F.when(F.col("_found"), F.monotonically_increasing_id() + F.lit(free)).otherwise(F.col("doc_id"))
+    # Written, as the new ids would not be the same if they were worked out again.
+    return Staging(docs.sparkSession, "numbered").table(marked.select(own.alias("doc_id"), "text", "row"), "docs")
+
+
+def without(docs: DataFrame, rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The columns of ``docs`` for numbered ``rows`` whose id is not among the dropped ones."""
+    left = rows.join(dropped.select("doc_id").distinct(), "doc_id", "left_anti")
+    return left.select(*(F.col(c) if c == "text" else F.col("row").getField(c).alias(c) for c in docs.columns))
+
+
 def keep_one_of_each_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of equal texts keep the document with the smallest id."""
+    """Of equal texts keep the document with the smallest id; one of those that share an id or have none."""
     staging = Staging(spark, "pipeline-exact")
-    staging.table(docs, "docs")
-    copies = find_copies(spark, staging.path("docs")).filter("not kept").select("doc_id").distinct()
-    copies = staging.table(copies, "copies")
-    staging.drop("docs")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    rows = staging.table(numbered(docs), "docs")
+    copies = find_copies(spark, staging.path("docs")).filter("not kept").select("doc_id")
+    return without(docs, rows, staging.table(copies, "copies"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of near-duplicates keep the document with the smallest id."""
-    copies = near_duplicates(docs).filter("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Of near-duplicates keep the document with the smallest id, as for equal texts."""
+    rows = numbered(docs)
+    return without(docs, rows, near_duplicates(rows.select("doc_id", "text")).filter("doc_id <> component_id"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold an item of the benchmark."""
-    items = spark.read.parquet(table_path(data_dir, "benchmark"))
-    leaks = find_benchmark_items(docs, items).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    items, rows = spark.read.parquet(table_path(data_dir, "benchmark")), numbered(docs)
+    return without(docs, rows, find_benchmark_items(rows.select("doc_id", "text"), items))
 
 
 def to_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
