@@ -2,7 +2,9 @@ import random
 from collections import Counter
 
 import numpy as np
+import pytest
 
+from joblog.llm import quality
 from joblog.llm.decontaminate import Index, find_benchmark_items
 from joblog.llm.quality import Words, discounts, judge_quality, log_likelihoods, marks, train
 from joblog.llm.staging import Staging
@@ -106,7 +108,9 @@ def smoothed(counts, lower):
     return p
 
 
-def test_likelihoods_equal_the_formula(spark):
+@pytest.mark.parametrize("share_bytes", [1 << 20, 1000])
+def test_likelihoods_equal_the_formula(spark, monkeypatch, share_bytes):
+    monkeypatch.setattr(quality, "SHARE_BYTES", share_bytes)  # one share, and several
     rng = random.Random(9)
     write = lambda n: " ".join(rng.choice("the of and red green house tree runs is".split()) for _ in range(n))
     trusted = [write(rng.randint(1, 30)) for _ in range(60)] + ["", " one"]
