@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 BRACKET_LIST = r"^([A-Za-z]+)\[([0-9,\-]+)\]"
 # One list item: a number or an inclusive range of numbers.
 ITEM = r"^[0-9]{1,18}(-[0-9]{1,18})?$"
+# Hosts in one list beyond which it is taken for damaged.
+MOST_HOSTS = 1_000_000
 # A comma that is not inside brackets separates two host groups.
 GROUP_SEPARATOR = r",(?![^\[]*\])"
 
@@ -22,6 +24,17 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _sound(items: Column) -> Column:
+    """Whether all items are numbers or ranges, of a believable number of hosts together."""
+
+    def count(item: Column) -> Column:
+        lo, hi = (F.substring_index(item, "-", side).try_cast("double") for side in (1, -1))
+        return F.coalesce(F.greatest(hi - lo + 1, F.lit(0.0)), F.lit(0.0))
+
+    hosts = F.aggregate(items, F.lit(0.0), lambda total, item: total + count(item))
+    return F.forall(items, lambda item: item.rlike(ITEM)) & (hosts <= MOST_HOSTS)
+
+
 def _expand_items(prefix: Column, items: Column, pad: int | None) -> Column:
     """Expand number and range items into host names.
 
@@ -54,7 +67,8 @@ def expand_hosts(nodes, pad: int | None = 4, all_groups: bool = False) -> Column
     ``letters[items]`` at the start expands each item (a number or an
     inclusive range) to the letters plus the number, zero-padded to ``pad``
     digits; descending ranges give nothing and repeats stay.  Any other text
-    is a single host as written.  Null input or a malformed item gives null.
+    is a single host as written.  Null input, a malformed item or more than a
+    million hosts give null.
 
     ``pad=None`` keeps each number's own width; ``all_groups=True`` expands
     every comma-separated group instead of the first (see
@@ -65,7 +79,7 @@ def expand_hosts(nodes, pad: int | None = 4, all_groups: bool = False) -> Column
     text = _col(nodes)
     prefix = F.regexp_extract(text, BRACKET_LIST, 1)
     items = F.split(F.regexp_extract(text, BRACKET_LIST, 2), ",")
-    valid = F.forall(items, lambda x: x.rlike(ITEM))
+    valid = _sound(items)
     return (
         F.when(text.isNull(), F.lit(None).cast("array<string>"))
         .when(
@@ -83,7 +97,7 @@ def host_list_problem(nodes) -> Column:
     """
     text = _col(nodes)
     items = F.split(F.regexp_extract(text, BRACKET_LIST, 2), ",")
-    valid = F.forall(items, lambda x: x.rlike(ITEM))
+    valid = _sound(items)
     hosts = expand_hosts(text)
     return (
         F.when(text.isNull(), F.lit("null"))
@@ -115,7 +129,7 @@ def expand_hosts_exact(nodes, pad: int | None = None) -> Column:
     def group_ok(g: Column) -> Column:
         items = F.split(F.regexp_extract(g, group_form, 2), ",")
         bracketed = g.rlike(group_form)
-        return F.when(bracketed, F.forall(items, lambda x: x.rlike(ITEM))).otherwise(
+        return F.when(bracketed, _sound(items)).otherwise(
             ~g.contains("[") & ~g.contains("]") & ~g.contains(" ")
         )
 
