@@ -28,6 +28,8 @@ DICTIONARY_FRAME = 0x184D2A5D
 DICTIONARY_BYTES = 32 << 10
 #: A new archive is begun after so many bytes of payload.
 ARCHIVE_BYTES = 16 << 20
+#: Archives that one task reads at most.
+ARCHIVES_PER_TASK = 8
 #: Records from which an archive's dictionary is made.
 SAMPLE_RECORDS = 256
 SAMPLE_BYTES = 4 << 20
@@ -180,7 +182,10 @@ def read_pages(archives: DataFrame) -> DataFrame:
                 if rows:
                     yield _table(rows, names)
 
-    return archives.select("archive").repartition("archive").mapInArrow(read, READ)
+    # Spark would put all these short rows into one task; a fixed number spreads the archives behind them.
+    count = archives.count()
+    tasks = max(1, min(count, archives.sparkSession.sparkContext.defaultParallelism), -(-count // ARCHIVES_PER_TASK))
+    return archives.select("archive").repartition(tasks).mapInArrow(read, READ)
 
 
 def _table(rows: list[tuple], names: list[str]) -> pa.RecordBatch:

@@ -1,9 +1,11 @@
 import base64
 import hashlib
 import struct
+import time
 
 import pytest
 import zstandard
+from pyspark.sql import functions as F
 
 from joblog.llm.html_text import extract_text, main_text
 from joblog.llm.warc import DICTIONARY_FRAME, archive_folder, read_pages, write_pages
@@ -50,6 +52,34 @@ def test_stories_in_other_languages_are_taken(story):
     assert main_text(f"{links}<p>{story}</p>{links}") == story
 
 
+@pytest.mark.parametrize(
+    "wrapper", ['div class="content no-sidebar"', 'div class="header-fixed"', 'form action="/"', 'div id="comments-page"><h1>Flood</h1', 'div title="ad hidden"']
+)
+def test_names_of_page_wide_wrappers_do_not_hide_the_article(wrapper):
+    page = f"<{wrapper}><p>{PROSE}</p><div class='sidebar'><p>Short note</p></div></{wrapper.split()[0]}><footer>Us</footer>"
+    assert main_text(page).removeprefix("Flood ") == PROSE
+
+
+def test_titles_captions_and_single_links_belong_to_the_article():
+    page = f"""<article><div class="article-header"><h2>Flood</h2></div><figure><img src="x"><figcaption>The hill</figcaption></figure>
+    <p>{PROSE}</p><p><a href="/report">Read the whole report</a></p></article>"""
+    assert main_text(page) == f"Flood The hill {PROSE} Read the whole report"
+    assert main_text(f"<p>{PROSE}</p><p><a href='/'>The report</a></p><p>{PROSE}</p>") == f"{PROSE} The report {PROSE}"
+
+
+def test_longer_reader_comments_and_notices_stay_out():
+    comments = f'<div id="comments"><article class="comment"><p>{PROSE} {PROSE}</p></article></div>'
+    assert main_text(f"<p>{PROSE}</p>{comments}") == PROSE
+    assert main_text(f'<div class="cookie-notice"><h2>Hello</h2><p>{PROSE}</p></div>') == ""
+
+
+@pytest.mark.parametrize("piece", ["<a ", "<!", "<span hidden>", '<p ="', "<i class=ad>", "<script"])
+def test_long_broken_pages_take_linear_time(piece):
+    begun = time.process_time()
+    main_text(f"<p>{PROSE}</p>" + piece * (1_000_000 // len(piece)))
+    assert time.process_time() - begun < 10  # a quadratic search takes many minutes
+
+
 @pytest.mark.parametrize("page", ["", "<", "<p", "<!-- open", "<script>x", "</div></div>", "<a href='x>y", "<div " * 3000])
 def test_broken_markup_does_not_fail(page):
     main_text(page)
@@ -83,6 +113,13 @@ def test_archives_give_back_what_was_written(spark):
     assert read_pages(write_pages(pages.limit(0), archive_folder(spark))).count() == 0
 
 
+def test_archives_are_read_by_several_tasks(spark):
+    pages = spark.createDataFrame([(i, "u", f"{PROSE}{i}") for i in range(64)], "page_id long, url string, html string")
+    archives = write_pages(pages.repartition(8), archive_folder(spark))
+    read = read_pages(archives).groupBy(F.spark_partition_id()).count().collect()
+    assert len(read) > 1 and sum(r["count"] for r in read) == 64
+
+
 def test_archive_starts_with_its_dictionary_and_records_stand_alone(spark):
     pages = spark.createDataFrame([(i, "u", f"{PROSE}{i}") for i in range(50)], "page_id long, url string, html string")
     path = write_pages(pages.coalesce(1), archive_folder(spark)).first().archive.removeprefix("file://")
