@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from joblog.functions.hosts import expand_hosts_exact
 from joblog.functions.times import parse_log_time
-from joblog.operators import failures, intervals, job_logs, jobs, logs, repair, timings, upsert
+from joblog.operators import failures, intervals, job_logs, jobs, logs, reliability, repair, timings, upsert
 from joblog.operators.attribution import attribute_logs as _attribute_logs
 from joblog.operators.attribution import matched_pairs
 from joblog.plans import features as feat
@@ -136,6 +136,27 @@ def failed_job_last_lines(spark, data_dir, k=10):
     return failures.failed_job_last_lines(_logs_env(spark, data_dir), _jobs_env(spark, data_dir), k)
 
 
+def failure_history_at_start(spark, data_dir):
+    """Per job record, ends, failures and error lines on its hosts in the week before it started."""
+    return reliability.failure_history_at_start(_logs_env(spark, data_dir), _jobs_env(spark, data_dir))
+
+
+def failure_incidents(spark, data_dir, members_path=None):
+    """Outages: failed jobs that ended close together on shared hosts.
+
+    The incident of each job record is written to ``members_path``, by default a new folder.
+    """
+    jobs_env = _jobs_env(spark, data_dir)
+    path = members_path or work_dir(spark, "incident_members")
+    reliability.incident_members(jobs_env).write.parquet(path)
+    return reliability.failure_incidents(jobs_env, spark.read.parquet(path))
+
+
+def time_to_failure_curve(spark, data_dir):
+    """Share of jobs expected to outlive each run time, per partition."""
+    return reliability.time_to_failure_curve(_jobs_env(spark, data_dir))
+
+
 def failure_message_patterns(spark, data_dir):
     """Message patterns and how much oftener jobs that show them fail."""
     return failures.failure_message_patterns(_logs_env(spark, data_dir), _jobs_env(spark, data_dir))

@@ -2,7 +2,7 @@
 
 import pytest
 
-from joblog.operators import attribution, failures, intervals, job_logs, jobs, logs, timings
+from joblog.operators import attribution, failures, intervals, job_logs, jobs, logs, reliability, timings
 from joblog.plans import features, profile, runs
 from oracle import assert_same
 
@@ -53,6 +53,9 @@ CASES = {
     "program_severity_matrix": logs.PROGRAM_SEVERITY_MATRIX_SQL,
     "failed_job_last_lines": failures.FAILED_JOB_LAST_LINES_SQL,
     "failure_message_patterns": failures.FAILURE_MESSAGE_PATTERNS_SQL,
+    "failure_history_at_start": reliability.FAILURE_HISTORY_AT_START_SQL,
+    "failure_incidents": reliability.FAILURE_INCIDENTS_SQL,
+    "time_to_failure_curve": reliability.TIME_TO_FAILURE_CURVE_SQL,
     "feature_table_profile": profile.FEATURE_TABLE_PROFILE_SQL,
     "label_drift_by_week": profile.LABEL_DRIFT_BY_WEEK_SQL,
     "benchmark_run_outcomes": timings.BENCHMARK_RUN_OUTCOMES_SQL,
