@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from joblog.llm import texts
+from joblog.llm.staging import Staging
 
 #: Letters, digits and all non-ASCII characters make up words.
 GAPS = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
@@ -62,6 +63,16 @@ def sequences(text: str) -> tuple[int, np.ndarray]:
     return length, np.unique(texts.Prints(values).windows(length))
 
 
+@dataclass
+class Known:
+    """What BM25 needs to know of a whole benchmark: words in all and in the longest item, items per word."""
+
+    items: int
+    words: int
+    longest: int
+    spread: dict[int, int]
+
+
 @dataclass
 class Index:
     """BM25 impacts of items, as shares of each item's own score."""
@@ -79,17 +90,18 @@ class Index:
     passage: int = field(init=False)
 
     @classmethod
-    def build(cls, items: list[tuple[int, str]], threshold: float) -> Index:
+    def build(cls, items: list[tuple[int, str]], known: Known | None = None) -> Index:
+        """Index some items; ``known`` tells of the whole benchmark if these are a part of it."""
         items = [(i, t) for i, t in items if len(word_values(t or ""))]
         made = cls([i for i, _ in items], [tuple(sequences(p) for p in question_and_answer(t)) for _, t in items])
         counts = [Counter(word_values(t).tolist()) for _, t in items]
         sizes = [sum(c.values()) for c in counts]
-        spread = Counter(w for c in counts for w in c)
-        mean = sum(sizes) / max(1, len(sizes))
+        known = known or Known(len(items), sum(sizes), max(sizes, default=0), Counter(w for c in counts for w in c))
+        spread, mean = known.spread, known.words / max(1, known.items)
         postings = defaultdict(list)
         for n, (count, size) in enumerate(zip(counts, sizes)):
             score = {
-                w: math.log(1 + (len(items) - spread[w] + 0.5) / (spread[w] + 0.5)) * c * (K1 + 1) / (c + K1 * (1 - B + B * size / mean))
+                w: math.log(1 + (known.items - spread[w] + 0.5) / (spread[w] + 0.5)) * c * (K1 + 1) / (c + K1 * (1 - B + B * size / mean))
                 for w, c in count.items()
             }
             whole = sum(score.values())
@@ -115,16 +127,18 @@ class Index:
                 given[n] += s
         made.always = np.maximum.reduceat(given, cuts * BLOCK_ITEMS) if len(cuts) else given
         made.each = np.vstack([np.where(common[:, None], 0, coarse), np.zeros((1, coarse.shape[1]), np.float32)])
-        made.passage = max(SHORTEST_PASSAGE, 2 * max(sizes, default=0))
+        made.passage = max(SHORTEST_PASSAGE, 2 * known.longest)
         return made
 
     def search(self, terms: np.ndarray, threshold: float) -> list[tuple[int, float]]:
         """Items whose score for a passage with these distinct terms reaches the threshold."""
-        if not (self.bounds[terms].sum(axis=0) >= threshold * 0.999).any():
+        reach = self.bounds[terms].sum(axis=0) >= threshold * 0.999
+        if not reach.any():
             return []
         start, size = self.starts[terms], self.starts[terms + 1] - self.starts[terms]
         ends = np.cumsum(size)
         at = np.repeat(start - (ends - size), size) + np.arange(ends[-1] if len(ends) else 0)
+        at = at[reach[self.listed[at] // BLOCK_ITEMS]]
         score = np.bincount(self.listed[at], self.impacts[at])
         return [(n, float(score[n])) for n in np.flatnonzero(score >= threshold).tolist()]
 
@@ -136,6 +150,7 @@ def find_benchmark_items(
     overlap: float = OVERLAP,
     id_column: str = "doc_id",
     text_column: str = "text",
+    items_at_once: int = ITEMS_AT_ONCE,
 ) -> DataFrame:
     """Pairs of a document and a benchmark item that it holds.
 
@@ -143,21 +158,43 @@ def find_benchmark_items(
     ``score`` (the best passage's BM25 score as a share of the item's own),
     ``question_overlap`` and ``answer_overlap``.  Documents without any item have no
     row; null or empty texts have none and match none.  Case does not matter.
+    Larger benchmarks are searched ``items_at_once`` at a time, with the same scores.
     """
     spark = docs.sparkSession
     docs = docs.selectExpr(f"`{id_column}` as id", f"lower(`{text_column}`) as text")
     items = items.selectExpr("item_id", "lower(text) as text").filter("text is not null")
-    turns = max(1, -(-items.count() // ITEMS_AT_ONCE))
+    turns = max(1, -(-items.count() // items_at_once))
+    items = items.withColumn("turn", F.pmod(F.xxhash64("item_id", "text"), F.lit(turns)))
+    sizes, words = _benchmark_words(items)
     schema = f"id {docs.schema['id'].dataType.simpleString()}, item_id long, score double, question_overlap double, answer_overlap double"
     found = None
     for turn in range(turns):
-        part = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(turns)) == turn)
-        index = spark.sparkContext.broadcast(Index.build([tuple(r) for r in part.collect()], threshold))
+        part = items.filter(F.col("turn") == turn).select("item_id", "text").collect()
+        spread = words.filter(F.array_contains("turns", F.lit(turn).cast("long"))).select("word", "n").collect()
+        known = Known(*sizes, {r.word % 2**64: r.n for r in spread})
+        index = spark.sparkContext.broadcast(Index.build([tuple(r) for r in part], known))
         hits = docs.mapInArrow(_searcher(index, threshold, overlap), schema)
         found = hits if found is None else found.union(hits)
     return found.withColumnRenamed("id", id_column)
 
 
+def _benchmark_words(items: DataFrame) -> tuple[tuple[int, int, int], DataFrame]:
+    """Items with words, their words in all and in the longest; and for each ``word`` its items and their turns."""
+
+    def run(batches):
+        for batch in batches:
+            values = [word_values(t) for t in batch.column("text").to_pylist()]
+            distinct = [np.unique(v).view(np.int64) for v in values]
+            columns = [batch.column("turn"), pa.array([len(v) for v in values], pa.int64()), pa.array(distinct, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, ["turn", "size", "words"])
+
+    staging = Staging(items.sparkSession, "benchmark-words")
+    each = staging.table(items.mapInArrow(run, "turn long, size long, words array<long>"), "items").filter("size > 0")
+    sizes = each.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0)), F.coalesce(F.max("size"), F.lit(0))).first()
+    words = each.select("turn", F.explode("words").alias("word")).groupBy("word")
+    return tuple(sizes), staging.table(words.agg(F.count("*").alias("n"), F.collect_set("turn").alias("turns")), "words")
+
+
 def _searcher(held, threshold: float, overlap: float):
     def run(batches):
         index = held.value

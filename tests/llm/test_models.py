@@ -33,9 +33,22 @@ def test_only_documents_with_an_item_are_found(spark, make_docs):
     assert find_benchmark_items(make_docs(rows), table.limit(0)).count() == 0
 
 
+def test_scores_do_not_depend_on_how_many_items_are_searched_at_once(spark, make_docs):
+    rng = random.Random(5)
+    items = [(i, f"{sentence(rng, rng.randint(6, 40))} {sentence(rng, 9)}") for i in range(90)]
+    table = spark.createDataFrame(items, "item_id long, text string")
+    # Items with their ends cut off score close to the threshold.
+    docs = make_docs([(i, f"{sentence(rng, 200)} {t[: rng.randint(len(t) * 9 // 10, len(t))]} {sentence(rng, 90)}") for i, t in items])
+    found = [
+        {(r.doc_id, r.item_id): (round(r.score, 9), r.question_overlap, r.answer_overlap) for r in find_benchmark_items(docs, table, items_at_once=n).collect()}
+        for n in (1000, 30)
+    ]
+    assert found[0] == found[1] and len(found[0]) > 20
+
+
 def test_block_bounds_lose_no_item():
     rng = random.Random(4)
-    index = Index.build([(i, sentence(rng, rng.randint(3, 30))) for i in range(100)], 0.3)
+    index = Index.build([(i, sentence(rng, rng.randint(3, 30))) for i in range(100)])
     for _ in range(200):
         terms = sorted(rng.sample(range(len(index.terms)), 40))
         score = {}
