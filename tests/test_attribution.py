@@ -1,11 +1,13 @@
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
 
-from joblog.operators.attribution import attribute, attribute_logs
+from joblog.operators.attribution import attribute, attribute_logs, count_pairs
 from joblog.operators.jobs import allocations, job_rows
 from joblog.operators.logs import log_rows
+from joblog.plans.features import build_features
 from joblog.sources.schemas import JOB_ENVELOPE, LOG_ENVELOPE
 from joblog.sources.tables import read_jobs, read_logs
 
@@ -129,3 +131,27 @@ def test_host_recovery_time_across_days(spark):
     assert rows["arc0001"].recovery_seconds == 2 * 3600
     assert rows["arc0002"].recovery_seconds == (3 * 24 - 4) * 3600
     assert rows["arc0003"].next_completed_end is None and rows["arc0003"].recovery_seconds is None
+
+
+def test_pairs_are_counted_without_forming_them(spark):
+    at = lambda text: dt.datetime.fromisoformat(text)
+    lines = [("a", at(f"2025-02-0{d} {h:02}:00:00"), s) for d in (1, 2, 3) for h, s in ((0, "err"), (12, "info"), (12, None), (23, "err"))]
+    logs = spark.createDataFrame(lines + [("b", at("2025-02-01 05:00:00"), "err"), (None, at("2025-02-01 05:00:00"), "err"), ("a", None, "err")], "host string, log_time timestamp, severity string")
+    spans = [("2025-02-01 00:00:00", "2025-02-03 23:00:00"), ("2025-02-01 12:00:00", "2025-02-01 12:00:00"), ("2025-02-02 12:00:01", "2025-02-03 00:00:00"), ("2025-02-03 00:00:00", "2025-02-01 00:00:00")]
+    allocs = spark.createDataFrame([(h, k, at(s), at(e)) for h in ("a", "b", "c") for k, (s, e) in enumerate(spans)], "host string, job int, job_start timestamp, job_end timestamp")
+    pairs = attribute(logs, allocs)
+    counted = count_pairs(logs, allocs, n_errors=F.col("severity") == "err")
+    of_jobs = counted.filter("not is_line").groupBy("host", "job").agg(F.sum("n_pairs").alias("n"), F.sum("n_errors").alias("e"))
+    expected = pairs.groupBy("host", "job").agg(F.count("*").alias("n"), F.count_if(F.col("severity") == "err").alias("e"))
+    assert sorted(of_jobs.filter("n > 0").collect()) == sorted(expected.collect())
+    by_severity = lambda rows, n: {r["severity"]: r["n"] for r in rows.groupBy("severity").agg(n.alias("n")).collect()}
+    assert by_severity(counted.filter("is_line"), F.sum("n_pairs")) == by_severity(pairs, F.count("*"))
+    shuffled = attribute(logs, allocs, strategy="shuffle")
+    assert sorted(map(str, shuffled.select(pairs.columns).collect())) == sorted(map(str, pairs.collect()))
+
+
+def test_feature_pairs_are_written_once(spark, sf001, scratch):
+    logs_env, jobs_env = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("log_events", "slurm_jobs"))
+    table, _ = build_features(logs_env, jobs_env, output=scratch)
+    assert sorted(os.listdir(scratch)) == ["_dictionaries", "features"]
+    assert len(table.inputFiles()) == 128
