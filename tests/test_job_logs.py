@@ -1,7 +1,11 @@
+import pytest
+
 """Reports on attributed lines, on small rows made up for the tests."""
 
 from joblog.operators.job_logs import severity_shift_before_end
 from joblog.sources.schemas import JOB_ENVELOPE, LOG_ENVELOPE
+from joblog.operators import attribution, failures, job_logs
+from joblog.plans import features, runs
 
 
 def test_severity_shift_counts_each_line_once(spark):
@@ -24,3 +28,19 @@ def test_severity_shift_counts_each_line_once(spark):
         ("j1", 1, "FAILED", 2, 1, 1, 1, 0.5, 1.0, 0.5),
         ("j2", 2, "FAILED", 0, 0, 1, 0, None, 0.0, None),
     ]
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        "state_class_count",
+        "state_classes",
+    ],
+)
+def test_no_pairs_are_formed(spark, sf001, monkeypatch, query):
+    def fail(*args, **options):
+        raise AssertionError("a busy host has far more pairs than log lines")
+
+    for module in (attribution, failures, features, job_logs):
+        monkeypatch.setattr(module, "attribute", fail)
+    assert getattr(runs, query)(spark, sf001).count() > 0
