@@ -158,6 +158,51 @@ def count_pairs(logs: DataFrame, allocs: DataFrame, **measures: Column) -> DataF
     return events.select(*kept, is_line.alias("is_line"), *counts)
 
 
+def first_lines(logs: DataFrame, allocs: DataFrame) -> DataFrame:
+    """Each allocation that holds a log line, with the ``log_time`` of its first one.
+
+    The first line from the start on stands on the same day, or else opens the next
+    day that has one.
+    """
+    lines = logs.filter(F.col("host").isNotNull() & F.col("log_time").isNotNull()).select("host", "log_time")
+    allocs = has_interval(allocs.filter(F.col("host").isNotNull()))
+    day = bucket_of("_time", DEFAULT_BUCKET_SECONDS * MICROS_PER_SECOND)
+    events = lines.withColumn("_time", F.col("log_time")).unionByName(
+        allocs.withColumn("_time", F.col("job_start")), allowMissingColumns=True
+    ).withColumn("_day", day)
+    days = events.groupBy(F.col("host").alias("_host"), F.col("_day").alias("_before")).agg(F.min("log_time").alias("_first"))
+    later = Window.partitionBy("_host").orderBy(F.desc("_before")).rowsBetween(Window.unboundedPreceding, -1)
+    days = days.select("_host", "_before", F.min("_first").over(later).alias("_later"))
+    rest = Window.partitionBy("host", "_day").orderBy(F.desc("_time"), F.col("job_start").isNotNull())
+    events = events.withColumn("_next", F.min("log_time").over(rest.rowsBetween(Window.unboundedPreceding, 0)))
+    found = events.filter("job_start is not null").join(days, (F.col("host") == F.col("_host")) & (F.col("_day") == F.col("_before")))
+    found = found.select(*allocs.columns, F.coalesce("_next", "_later").alias("log_time"))
+    return found.filter(F.col("log_time") <= F.col("job_end"))
+
+
+def last_lines(lines: DataFrame, allocs: DataFrame, k: int) -> DataFrame:
+    """Each allocation with the ``log_id`` and ``log_time`` of its last ``k`` lines, or all if it has fewer.
+
+    ``lines`` are distinct by ``log_id``, ``allocs`` by ``job_doc_id`` and host.  The lines of a
+    host are numbered, and an allocation asks for the last numbers it holds.
+    """
+    day = bucket_of("log_time", DEFAULT_BUCKET_SECONDS * MICROS_PER_SECOND)
+    lines = lines.filter("host is not null and log_time is not null").select("host", "log_time", "log_id", day.alias("_day"))
+    earlier = Window.partitionBy("_host").orderBy("_before").rowsBetween(Window.unboundedPreceding, -1)
+    days = lines.groupBy(F.col("host").alias("_host"), F.col("_day").alias("_before")).agg(F.count("*").alias("n"))
+    days = days.select("_host", "_before", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("_offset"))
+    order = Window.partitionBy("host", "_day").orderBy("log_time", F.desc("log_id"))
+    numbered = lines.withColumn("_number", F.row_number().over(order)).join(
+        days, (F.col("host") == F.col("_host")) & (F.col("_day") == F.col("_before"))
+    ).select("host", "log_time", "log_id", (F.col("_number") + F.col("_offset")).alias("_number"))
+    bounds = count_pairs(lines.select("host", "log_time"), allocs).filter("not is_line").groupBy("host", "job_doc_id")
+    kept = [c for c in allocs.columns if c not in ("host", "job_doc_id")]
+    bounds = bounds.agg(*(F.first(c).alias(c) for c in kept), F.max("n_pairs").alias("_to"), (-F.min("n_pairs")).alias("_from"))
+    numbers = F.sequence(F.greatest(F.col("_from") + 1, F.col("_to") - (k - 1)), F.col("_to"))
+    asked = bounds.filter("_to > _from").select("host", "job_doc_id", *kept, F.explode(numbers).alias("_number"))
+    return asked.join(numbered, ["host", "_number"]).drop("_number")
+
+
 def log_side(logs_env: DataFrame, columns: list[str]) -> DataFrame:
     """Flattened log rows restricted to the columns a job needs."""
     need = list(dict.fromkeys(["host", "log_time", *columns]))

@@ -16,6 +16,8 @@ from joblog.functions.labels import (
 )
 from joblog.functions.times import MICROS_PER_HOUR, MICROS_PER_SECOND, bucket_of, micros, seconds_between, utc_date
 from joblog.operators.attribution import (
+    count_pairs,
+    first_lines,
     PAIRS_SQL,
     attribute,
     job_side,
@@ -306,24 +308,34 @@ def host_error_rates_in_and_out_of_jobs(logs_env: DataFrame, jobs_env: DataFrame
     )
 
 
-def severity_shift_before_end(logs_env: DataFrame, jobs_env: DataFrame, **join) -> DataFrame:
+def severity_shift_before_end(logs_env: DataFrame, jobs_env: DataFrame) -> DataFrame:
     """Per job record, the error share of its lines in the last tenth of its run against the rest.
 
     A rise towards the end hints at a failure that the logs announce.  A line
     counts once per job record however often it was exported.  In a job of no
     length every line is late.
     """
-    pairs = matched_pairs(logs_env, jobs_env, ["log_id", "severity"], ["job_doc_id", "jobid", "state"], **join)
-    late = (micros("job_end") - micros("log_time")) * 10 <= micros("job_end") - micros("job_start")
-    err = is_error("severity")
-    per_job = pairs.dropDuplicates(["job_doc_id", "log_id"]).groupBy("job_doc_id").agg(
+    columns = ["job_doc_id", "jobid", "state", "job_start", "job_end"]
+    jobs = allocations(has_interval(distinct_jobs(job_rows(jobs_env))).select(*columns, "nodes"), columns=columns)
+    jobs = jobs.dropDuplicates(["job_doc_id", "host"]).drop("position")
+    length = micros("job_end") - micros("job_start")
+    turn = micros("job_end") - ((length - length % 10) / 10).cast("long")
+    part = lambda late, start, end: F.struct(F.lit(late).alias("late"), start.alias("job_start"), end.alias("job_end"))
+    parts = F.array(
+        part(False, F.col("job_start"), F.timestamp_micros(turn - 1)), part(True, F.timestamp_micros(turn), F.col("job_end"))
+    )
+    jobs = jobs.select("job_doc_id", "jobid", "state", "host", F.inline(parts))
+    lines = distinct_logs(log_side(logs_env, ["log_id", "severity"]))
+    counted = count_pairs(lines, jobs, n_errors=is_error("severity")).filter("not is_line")
+    total = lambda late, column: F.sum(F.when(F.col("late") == late, F.col(column)).otherwise(0))
+    per_job = counted.groupBy("job_doc_id").agg(
         F.first("jobid").alias("jobid"),
         F.first("state").alias("state"),
-        F.count_if(~late).alias("n_early"),
-        F.count_if(~late & err).alias("n_early_errors"),
-        F.count_if(late).alias("n_late"),
-        F.count_if(late & err).alias("n_late_errors"),
-    )
+        total(False, "n_pairs").alias("n_early"),
+        total(False, "n_errors").alias("n_early_errors"),
+        total(True, "n_pairs").alias("n_late"),
+        total(True, "n_errors").alias("n_late_errors"),
+    ).filter("n_early + n_late > 0")
     share = lambda part: F.when(F.col(f"n_{part}") > 0, F.col(f"n_{part}_errors") / F.col(f"n_{part}"))
     return per_job.select("*", share("early").alias("early_share"), share("late").alias("late_share")).withColumn(
         "shift", F.col("late_share") - F.col("early_share")

@@ -33,6 +33,7 @@ def test_severity_shift_counts_each_line_once(spark):
 @pytest.mark.parametrize(
     "query",
     [
+        "severity_shift_before_end",
         "state_class_count",
         "state_classes",
     ],
