@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from joblog.functions.labels import is_failed
 from joblog.functions.times import seconds_between
-from joblog.operators.attribution import PAIRS_SQL, attribute, log_side
+from joblog.operators.attribution import PAIRS_SQL, attribute, last_lines, log_side
 from joblog.operators.jobs import JOB_ROWS_SQL, allocations, distinct_jobs, job_rows
-from joblog.operators.logs import LOG_ROWS_SQL
+from joblog.operators.logs import LOG_ROWS_SQL, distinct_logs
 
 # A run of letters and digits that holds a digit.  It can only begin where a run
 # begins and never steps back, so long messages take linear time.
@@ -24,18 +24,19 @@ def _distinct_allocations(jobs: DataFrame, columns: list[str]) -> DataFrame:
     return allocations(distinct_jobs(jobs).select(*kept, "nodes"), columns=kept).drop("position").distinct()
 
 
-def failed_job_last_lines(logs_env: DataFrame, jobs_env: DataFrame, k: int = 10, **join) -> DataFrame:
+def failed_job_last_lines(logs_env: DataFrame, jobs_env: DataFrame, k: int = 10) -> DataFrame:
     """The last ``k`` log lines on the hosts of each failed job record, latest first.
 
-    Copies of a line have equal times and ids, so they share a dense rank, and
-    every task can drop all but its own last ``k`` before anything is shuffled.
+    Only the last ``k`` lines of each host come into question.  They are ranked
+    by time, and those that stay are given their texts.
     """
     failed = job_rows(jobs_env).filter(is_failed("state"))
-    lines = log_side(logs_env, ["log_id", "severity", "program", "message"])
-    pairs = attribute(lines, _distinct_allocations(failed, ["jobid", "state"]), **join)
+    lines = distinct_logs(log_side(logs_env, ["log_id"]))
+    last = last_lines(lines, _distinct_allocations(failed, ["jobid", "state"]), k)
     latest = Window.partitionBy("job_doc_id").orderBy(F.desc("log_time"), "log_id")
-    last = pairs.withColumn("rank", F.dense_rank().over(latest)).filter(F.col("rank") <= k)
-    return last.dropDuplicates(["job_doc_id", "rank"]).select(
+    last = last.withColumn("rank", F.row_number().over(latest)).filter(F.col("rank") <= k)
+    texts = distinct_logs(log_side(logs_env, ["log_id", "severity", "program", "message"])).drop("host", "log_time")
+    return last.join(texts, "log_id").select(
         "job_doc_id",
         "rank",
         "jobid",

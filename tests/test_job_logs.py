@@ -34,6 +34,7 @@ def test_severity_shift_counts_each_line_once(spark):
     "query",
     [
         "severity_shift_before_end",
+        "failed_job_last_lines",
         "state_class_count",
         "state_classes",
     ],
