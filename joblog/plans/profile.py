@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from joblog.functions.times import utc_date
-from joblog.operators.attribution import matched_pairs
+from joblog.functions.times import utc_date, utc_day_start
+from joblog.operators.attribution import count_pairs, job_side, log_side
+from joblog.operators.jobs import has_interval
 from joblog.plans.features import FEATURES_SQL_BODY, _with_pairs
 
 # The labels whose drift is measured: of the log line, then of the job.
@@ -17,20 +20,22 @@ LOG_LABELS, JOB_LABELS = ["host", "severity"], ["partition", "state", "exit_code
 def feature_table_profile(features: DataFrame) -> DataFrame:
     """Type, nulls, distinct values and range of every column: one row for each.
 
-    Rows are first counted per column and value, which all tasks do for
-    themselves; the exact figures follow from those counts.
+    Each column is read by itself and its rows are counted per value, which all
+    tasks do for themselves; the exact figures follow from those counts.
     """
     fields = [(i + 1, f.name, f.dataType.simpleString()) for i, f in enumerate(features.schema)]
-    cells = [
-        F.struct(
+
+    def counted(position: int, name: str, kind: str) -> DataFrame:
+        # 0.0 and -0.0 are one value.
+        value = F.col(name) + F.lit(0.0) if kind == "double" else F.col(name)
+        return features.groupBy(value.alias("value")).agg(F.count("*").alias("n")).select(
             F.lit(position).alias("position"),
-            # 0.0 and -0.0 are one value.
-            (F.col(name) + F.lit(0.0) if kind == "double" else F.col(name)).cast("string").alias("value"),
-            (F.lit(None) if kind == "string" else F.col(name)).cast("double").alias("number"),
+            F.col("value").cast("string").alias("value"),
+            (F.lit(None) if kind == "string" else F.col("value")).cast("double").alias("number"),
+            "n",
         )
-        for position, name, kind in fields
-    ]
-    values = features.select(F.inline(F.array(*cells))).groupBy("position", "value", "number").agg(F.count("*").alias("n"))
+
+    values = reduce(DataFrame.union, (counted(*field) for field in fields))
     known = F.col("value").isNotNull()
     figures = values.groupBy("position").agg(
         F.sum("n").alias("n_rows"),
@@ -53,18 +58,27 @@ def preview(table: DataFrame, n: int = 40) -> DataFrame:
     return table.limit(n)
 
 
-def label_drift_by_week(logs_env: DataFrame, jobs_env: DataFrame, cutoff: str = "2025-03-01", **join) -> DataFrame:
+def label_drift_by_week(logs_env: DataFrame, jobs_env: DataFrame, cutoff: str = "2025-03-01") -> DataFrame:
     """How far each week's labels have moved from those before ``cutoff``.
 
     ``distance`` is half the summed difference of label shares: what a week has
     in excess, plus what it lacks of the base.  Null is a label like any other.
+    Jobs are cut at midnight, so that their lines can be counted day by day.
     """
-    pairs = matched_pairs(logs_env, jobs_env, ["severity"], JOB_LABELS, **join)
-    day = utc_date("log_time")
+    jobs = has_interval(job_side(jobs_env, JOB_LABELS))
+    jobs = jobs.withColumn("day", F.explode(F.sequence(utc_date("job_start"), utc_date("job_end"))))
+    midnight, next_midnight = utc_day_start("day"), utc_day_start(F.date_add("day", 1))
+    jobs = jobs.withColumns({
+        "job_start": F.greatest("job_start", midnight),
+        "job_end": F.least("job_end", F.timestamp_micros(F.unix_micros(next_midnight) - 1)),
+    })
+    pairs = count_pairs(log_side(logs_env, ["severity"]), jobs)
+    day = F.coalesce("day", utc_date("log_time"))
     week = F.when(day >= F.lit(cutoff).cast("date"), F.trunc(day, "week"))
     labels = [F.struct(F.lit(c).alias("column_name"), F.col(c).cast(StringType()).alias("label")) for c in LOG_LABELS + JOB_LABELS]
-    counts = pairs.select(week.alias("week_start"), F.inline(F.array(*labels))).groupBy("column_name", "week_start", "label")
-    counts = counts.agg(F.count("*").alias("n"))
+    counts = pairs.select("is_line", "n_pairs", week.alias("week_start"), F.inline(F.array(*labels)))
+    counts = counts.filter(F.col("column_name").isin(LOG_LABELS) == F.col("is_line")).groupBy("column_name", "week_start", "label")
+    counts = counts.agg(F.sum("n_pairs").alias("n")).filter("n > 0")
     totals = counts.groupBy(F.col("column_name").alias("_column"), F.col("week_start").alias("_week")).agg(F.sum("n").alias("n_rows"))
     shares = counts.join(totals, (F.col("column_name") == F.col("_column")) & F.col("week_start").eqNullSafe(F.col("_week")))
     shares = shares.withColumn("share", F.col("n") / F.col("n_rows"))

@@ -35,6 +35,7 @@ def test_severity_shift_counts_each_line_once(spark):
     [
         "severity_shift_before_end",
         "failed_job_last_lines",
+        "label_drift_by_week",
         "state_class_count",
         "state_classes",
     ],
