@@ -92,11 +92,11 @@ def severity_mix_by_partition(logs_env: DataFrame, jobs_env: DataFrame, **join)
     return counts.withColumn("share", F.col("n_lines") / total)
 
 
-def first_error_offset(logs_env: DataFrame, jobs_env: DataFrame, **join) -> DataFrame:
+def first_error_offset(logs_env: DataFrame, jobs_env: DataFrame) -> DataFrame:
     """Per job record, the first matched error line and its delay after the start."""
     logs = log_side(logs_env, ["severity"]).filter(is_error("severity"))
-    pairs = attribute(logs, job_side(jobs_env, ["job_doc_id", "jobid", "state"]), **join)
-    first = pairs.groupBy("job_doc_id").agg(
+    firsts = first_lines(logs, job_side(jobs_env, ["job_doc_id", "jobid", "state"]))
+    first = firsts.groupBy("job_doc_id").agg(
         F.first("jobid").alias("jobid"),
         F.first("state").alias("state"),
         F.first("job_start").alias("job_start"),

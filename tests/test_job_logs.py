@@ -36,6 +36,7 @@ def test_severity_shift_counts_each_line_once(spark):
         "severity_shift_before_end",
         "failed_job_last_lines",
         "label_drift_by_week",
+        "first_error_offset",
         "state_class_count",
         "state_classes",
     ],
