@@ -55,10 +55,11 @@ def _eligible_jobs(jobs_env: DataFrame) -> DataFrame:
     )
 
 
-def jobs_without_logs(logs_env: DataFrame, jobs_env: DataFrame, **join) -> DataFrame:
+def jobs_without_logs(logs_env: DataFrame, jobs_env: DataFrame) -> DataFrame:
     """Distinct job records that ran on at least one host and match no log line."""
     jobs = _eligible_jobs(jobs_env)
-    matched = matched_pairs(logs_env, jobs_env, [], ["job_doc_id"], **join).select("job_doc_id")
+    counted = count_pairs(log_side(logs_env, []), job_side(jobs_env, ["job_doc_id"])).filter("not is_line")
+    matched = counted.groupBy("job_doc_id").agg(F.sum("n_pairs").alias("n")).filter("n > 0").select("job_doc_id")
     return jobs.join(matched, "job_doc_id", "left_anti").select(
         "job_doc_id",
         "jobid",

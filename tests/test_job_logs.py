@@ -37,6 +37,7 @@ def test_severity_shift_counts_each_line_once(spark):
         "failed_job_last_lines",
         "label_drift_by_week",
         "first_error_offset",
+        "jobs_without_logs",
         "state_class_count",
         "state_classes",
     ],
