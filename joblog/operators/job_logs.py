@@ -113,19 +113,28 @@ def first_error_offset(logs_env: DataFrame, jobs_env: DataFrame) -> DataFrame:
     )
 
 
-def mentioned_job_consistency(logs_env: DataFrame, jobs_env: DataFrame, **join) -> DataFrame:
-    """Whether a line naming a job id was attributed to a job with that id."""
+def mentioned_job_consistency(logs_env: DataFrame, jobs_env: DataFrame) -> DataFrame:
+    """Whether a line naming a job id was attributed to a job with that id.
+
+    Overlapping records of one job id on a host are taken as one, so that the jobs
+    of a line can be counted without listing them.
+    """
     logs = (
         log_rows(logs_env)
         .select("log_id", "host", "log_time", mentioned_jobid("message").alias("mentioned_jobid"))
         .filter(F.col("mentioned_jobid").isNotNull())
     )
     logs = distinct_logs(logs)
-    pairs = attribute(logs, job_side(jobs_env, ["jobid"]), **join)
-    per_line = pairs.groupBy("log_id").agg(
-        F.count_distinct("jobid").alias("n_attributed_jobs"),
-        F.max(F.col("jobid") == F.col("mentioned_jobid")).alias("attributed"),
-    )
+    jobs = has_interval(job_side(jobs_env, ["jobid"]).filter("jobid is not null"))
+    earlier = Window.partitionBy("host", "jobid").orderBy("job_start", "job_end")
+    ended = F.max("job_end").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+    jobs = jobs.withColumn("_apart", (F.coalesce(F.col("job_start") > ended, F.lit(True))).cast("int"))
+    jobs = jobs.withColumn("_run", F.sum("_apart").over(earlier.rowsBetween(Window.unboundedPreceding, 0)))
+    jobs = jobs.groupBy("host", "jobid", "_run").agg(F.min("job_start").alias("job_start"), F.max("job_end").alias("job_end"))
+    per_line = count_pairs(logs, jobs).filter("is_line").select("log_id", F.col("n_pairs").alias("n_attributed_jobs"))
+    named = logs.join(jobs.withColumnRenamed("host", "_host"), (F.col("host") == F.col("_host"))
+                      & (F.col("mentioned_jobid") == F.col("jobid")) & F.col("log_time").between(F.col("job_start"), F.col("job_end")), "left_semi")
+    per_line = per_line.join(named.select("log_id", F.lit(True).alias("attributed")), "log_id", "left")
     known = job_rows(jobs_env).select(F.col("jobid").alias("mentioned_jobid")).filter(
         F.col("mentioned_jobid").isNotNull()
     ).distinct().withColumn("known", F.lit(True))

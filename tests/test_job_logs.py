@@ -39,6 +39,7 @@ def test_severity_shift_counts_each_line_once(spark):
         "first_error_offset",
         "jobs_without_logs",
         "state_class_count",
+        "mentioned_job_consistency",
         "state_classes",
     ],
 )
