@@ -190,7 +190,6 @@ def encode_with_saved_dictionaries(
     jobs_env: DataFrame,
     cutoff: str = "2025-03-01",
     folder: str | None = None,
-    **join,
 ) -> DataFrame:
     """Fit dictionaries on pairs before ``cutoff``, save them, and encode later pairs.
 
@@ -199,13 +198,13 @@ def encode_with_saved_dictionaries(
     """
     spark = logs_env.sparkSession
     base = folder or work_dir(spark, "dictionaries")
-    rows = stage(
-        attributed_rows(logs_env, jobs_env, ["log_id", "log_time"], ["jobid"], **join),
-        f"{base}/_staged_rows",
-    )
+    logs = log_side(logs_env, ["log_id", "severity"])
+    jobs = job_side(jobs_env, ["jobid", "state", "exit_code", "qos"])
     before = F.col("log_time") < F.to_timestamp(F.lit(cutoff + "T00:00:00Z"))
-    save_dictionaries(fit_dictionaries(rows.filter(before)), f"{base}/dictionaries")
-    return encode(rows.filter(~before), load_dictionaries(spark, f"{base}/dictionaries")).select(
+    save_dictionaries(fit_dictionaries(count_pairs(logs.filter(before), jobs), weight="n_pairs"), f"{base}/dictionaries")
+    saved = load_dictionaries(spark, f"{base}/dictionaries")
+    later = encode(logs.filter(~before), saved, ["severity"])
+    return attribute(later, encode(jobs, saved, ["state", "exit_code", "qos"])).select(
         "log_id", "jobid", "severity_index", "state_index", "exit_code_index", "qos_index"
     )
 
