@@ -16,10 +16,10 @@ from joblog.functions.labels import (
 )
 from joblog.functions.times import MICROS_PER_HOUR, MICROS_PER_SECOND, bucket_of, micros, seconds_between, utc_date
 from joblog.operators.attribution import (
-    count_pairs,
-    first_lines,
     PAIRS_SQL,
     attribute,
+    count_pairs,
+    first_lines,
     job_side,
     log_side,
     matched_pairs,
@@ -132,8 +132,12 @@ def mentioned_job_consistency(logs_env: DataFrame, jobs_env: DataFrame) -> DataF
     jobs = jobs.withColumn("_run", F.sum("_apart").over(earlier.rowsBetween(Window.unboundedPreceding, 0)))
     jobs = jobs.groupBy("host", "jobid", "_run").agg(F.min("job_start").alias("job_start"), F.max("job_end").alias("job_end"))
     per_line = count_pairs(logs, jobs).filter("is_line").select("log_id", F.col("n_pairs").alias("n_attributed_jobs"))
-    named = logs.join(jobs.withColumnRenamed("host", "_host"), (F.col("host") == F.col("_host"))
-                      & (F.col("mentioned_jobid") == F.col("jobid")) & F.col("log_time").between(F.col("job_start"), F.col("job_end")), "left_semi")
+    holds = (
+        (F.col("host") == F.col("_host"))
+        & (F.col("mentioned_jobid") == F.col("jobid"))
+        & F.col("log_time").between(F.col("job_start"), F.col("job_end"))
+    )
+    named = logs.join(jobs.withColumnRenamed("host", "_host"), holds, "left_semi")
     per_line = per_line.join(named.select("log_id", F.lit(True).alias("attributed")), "log_id", "left")
     known = job_rows(jobs_env).select(F.col("jobid").alias("mentioned_jobid")).filter(
         F.col("mentioned_jobid").isNotNull()

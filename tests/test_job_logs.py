@@ -1,11 +1,11 @@
-import pytest
-
 """Reports on attributed lines, on small rows made up for the tests."""
 
-from joblog.operators.job_logs import severity_shift_before_end
-from joblog.sources.schemas import JOB_ENVELOPE, LOG_ENVELOPE
+import pytest
+
 from joblog.operators import attribution, failures, job_logs
+from joblog.operators.job_logs import severity_shift_before_end
 from joblog.plans import features, runs
+from joblog.sources.schemas import JOB_ENVELOPE, LOG_ENVELOPE
 
 
 def test_severity_shift_counts_each_line_once(spark):
