@@ -80,11 +80,13 @@ def expand_hosts(nodes, pad: int | None = 4, all_groups: bool = False) -> Column
     prefix = F.regexp_extract(text, BRACKET_LIST, 1)
     items = F.split(F.regexp_extract(text, BRACKET_LIST, 2), ",")
     valid = _sound(items)
+    # Bound to a variable, the list is matched once and not again for each host.
+    group = F.array(F.struct(prefix.alias("prefix"), items.alias("items")))
     return (
         F.when(text.isNull(), F.lit(None).cast("array<string>"))
         .when(
             text.rlike(BRACKET_LIST),
-            F.when(valid, _expand_items(prefix, items, pad)),
+            F.when(valid, F.flatten(F.transform(group, lambda g: _expand_items(g["prefix"], g["items"], pad)))),
         )
         .otherwise(F.array(text))
     )

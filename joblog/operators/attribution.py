@@ -33,6 +33,9 @@ BUSY_BUCKET_SECONDS, BUSY_HOSTS = 600, 100
 # Least number of tasks of a join without broadcast.  The pairs may be many times
 # the input, so the size of the input tells too little about the tasks needed.
 LEAST_PARTITIONS = 128
+# Tasks for each core in which host lists are expanded.
+TASKS_PER_CORE = 4
+
 # Largest allocation side, in rows, that is ever broadcast (about 100 bytes a
 # row after projection, so some 100 MB per executor at the limit).
 MAX_BROADCAST_ROWS = 1_000_000
@@ -133,15 +136,18 @@ def count_pairs(logs: DataFrame, allocs: DataFrame, **measures: Column) -> DataF
     sums = [f"_{m}" for m in measures]
     none = [F.lit(0).cast("long").alias(c) for c in sums]
 
-    def bounds(time: str, turn: int, sign: int) -> DataFrame:
-        return allocs.select("*", F.col(time).alias("_time"), F.lit(turn).alias("_turn"), F.lit(sign).cast("long").alias("_open"), *none)
+    bound = lambda time, turn, sign: F.struct(
+        F.col(time).alias("_time"), F.lit(turn).alias("_turn"), F.lit(sign).cast("long").alias("_open")
+    )
+    # Both bounds come from one pass, as the host lists behind the allocations are costly to expand.
+    bounds = allocs.select("*", F.inline(F.array(bound("job_start", 0, 1), bound("job_end", 2, -1)))).select("*", *none)
 
     # At one instant jobs start first and end last, as both bounds belong to a job.
     lines = lines.select(
         "*", F.col("log_time").alias("_time"), F.lit(1).alias("_turn"), F.lit(0).cast("long").alias("_open"),
         *(F.coalesce(of.cast("long"), F.lit(0)).alias(c) for c, of in zip(sums, measures.values())),
     )
-    events = lines.unionByName(bounds("job_start", 0, 1).unionByName(bounds("job_end", 2, -1)), allowMissingColumns=True)
+    events = lines.unionByName(bounds, allowMissingColumns=True)
     events = events.withColumn("_day", bucket_of("_time", DEFAULT_BUCKET_SECONDS * MICROS_PER_SECOND))
     running = ["_open", *sums]
     before = Window.partitionBy("_host").orderBy("_before").rowsBetween(Window.unboundedPreceding, -1)
@@ -214,7 +220,9 @@ def job_side(jobs_env: DataFrame, columns: list[str], expand=None) -> DataFrame:
     jobs = job_rows(jobs_env)
     need = list(dict.fromkeys(["job_start", "job_end", *columns]))
     kwargs = {"expand": expand} if expand is not None else {}
-    return allocations(jobs.select(*need, "nodes"), columns=need, **kwargs)
+    # A host list takes far longer to expand than to read, so lists are dealt evenly, however the table is split.
+    tasks = TASKS_PER_CORE * jobs_env.sparkSession.sparkContext.defaultParallelism
+    return allocations(jobs.select(*need, "nodes").repartition(tasks), columns=need, **kwargs)
 
 
 def matched_pairs(

@@ -4,7 +4,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from joblog.operators.attribution import attribute, attribute_logs, count_pairs
+from joblog.operators.attribution import attribute, attribute_logs, count_pairs, job_side
 from joblog.operators.jobs import allocations, job_rows
 from joblog.operators.logs import log_rows
 from joblog.plans.features import build_features
@@ -155,3 +155,8 @@ def test_feature_pairs_are_written_once(spark, sf001, scratch):
     table, _ = build_features(logs_env, jobs_env, output=scratch)
     assert sorted(os.listdir(scratch)) == ["_dictionaries", "features"]
     assert len(table.inputFiles()) == 128
+
+
+def test_host_lists_are_expanded_by_all_tasks(spark, data_root):
+    jobs = read_jobs(spark, f"{data_root}/sf0.001/slurm_jobs.parquet").coalesce(1)
+    assert job_side(jobs, []).rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
