@@ -1,5 +1,5 @@
 
-from joblog.operators.encoding import decode, encode, fit_dictionaries, load_dictionaries, save_dictionaries
+from joblog.operators.encoding import decode, encode, fit_dictionaries, load_dictionaries, sampled_counts, save_dictionaries
 
 
 def test_rank_ties_and_unknown(spark, scratch):
@@ -28,3 +28,14 @@ def test_code_point_order_for_ties(spark):
     df = spark.createDataFrame([(v,) for v in values], "qos string")
     rows = fit_dictionaries(df, ["qos"]).orderBy("label_index").collect()
     assert [r.label for r in rows] == sorted(values)
+
+
+def test_counts_of_a_sample_follow_the_rows_of_each_label(spark):
+    # Made-up labels: two with many rows, 2,000 with one row each.
+    rows = [("state", "a", 10**9), ("state", "b", 10**6)] + [("qos", f"q{i}", 1) for i in range(2_000)]
+    counts = spark.createDataFrame(rows, "column_name string, label string, label_count long")
+    got = {r.label: r.label_count for r in sampled_counts(counts, 0.01).collect()}
+    assert abs(got.pop("a") - 10**7) < 20_000 and abs(got.pop("b") - 10**4) < 600
+    assert 2 <= len(got) <= 50 and set(got.values()) == {1}
+    again = {r.label: r.label_count for r in sampled_counts(counts.repartition(7), 0.01).filter("column_name = 'qos'").collect()}
+    assert again == got

@@ -50,3 +50,9 @@ def test_no_pairs_are_formed(spark, sf001, monkeypatch, query):
     for module in (attribution, failures, features, job_logs):
         monkeypatch.setattr(module, "attribute", fail)
     assert getattr(runs, query)(spark, sf001).count() > 0
+
+
+def test_dictionaries_of_a_sample_form_no_pairs(spark, sf001, monkeypatch):
+    monkeypatch.delattr(features, "attribute")
+    fitted = features.pair_dictionaries(runs._logs_env(spark, sf001), runs._jobs_env(spark, sf001), fraction=0.01)
+    assert {r.column_name for r in fitted.collect()} == {"severity", "state", "exit_code", "qos"}
