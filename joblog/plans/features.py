@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from joblog.functions.times import calendar_parts, index_day
-from joblog.operators.attribution import attribute, count_pairs, job_side, log_side
+from joblog.operators.attribution import attribute, count_pairs, first_lines, job_side, log_side
 from joblog.operators.encoding import (
     encode,
     fit_dictionaries,
@@ -177,6 +177,17 @@ def state_class_distribution(logs_env: DataFrame, jobs_env: DataFrame) -> DataFr
     return states.select((F.row_number().over(rank) - 1).cast("double").alias("state_index"), "n_rows")
 
 
+def state_classes(logs_env: DataFrame, jobs_env: DataFrame) -> DataFrame:
+    """The distinct encoded job-state classes of the feature table.
+
+    Classes are numbered without gaps, null last, so they follow from the states of
+    the jobs that hold any log line.
+    """
+    states = first_lines(log_side(logs_env, []), job_side(jobs_env, ["state"])).select("state").distinct()
+    rank = Window.orderBy(F.col("state").isNull(), "state")
+    return states.select((F.row_number().over(rank) - 1).cast("double").alias("state_index"))
+
+
 def encode_with_saved_dictionaries(
     logs_env: DataFrame,
     jobs_env: DataFrame,

@@ -52,6 +52,18 @@ def test_no_pairs_are_formed(spark, sf001, monkeypatch, query):
     assert getattr(runs, query)(spark, sf001).count() > 0
 
 
+def test_state_classes_need_no_counts(spark, monkeypatch):
+    # Made-up jobs: one of them, with a state of its own, holds no log line.
+    job = lambda i, node, state: (f"j{i}", "slurm-2025.03", {"jobid": i, "nodes": node, "@start": "2025-03-09T10:00:00", "@end": "2025-03-09T11:00:00", "state": state})
+    jobs = spark.createDataFrame([job(1, "n1", "FAILED"), job(2, "n1", None), job(3, "n2", "TIMEOUT")], JOB_ENVELOPE)
+    line = {"@timestamp": "2025-03-09T10:30:00Z", "host": "n1"}
+    logs = spark.createDataFrame([("a", "logstash-2025.03.09", line)], LOG_ENVELOPE)
+    counted = features.state_class_distribution(logs, jobs).select("state_index").collect()
+    monkeypatch.delattr(features, "count_pairs")
+    got = features.state_classes(logs, jobs).collect()
+    assert sorted(got) == sorted(counted) == [(0.0,), (1.0,)]
+
+
 def test_dictionaries_of_a_sample_form_no_pairs(spark, sf001, monkeypatch):
     monkeypatch.delattr(features, "attribute")
     fitted = features.pair_dictionaries(runs._logs_env(spark, sf001), runs._jobs_env(spark, sf001), fraction=0.01)
