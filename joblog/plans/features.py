@@ -58,6 +58,8 @@ FEATURE_COLUMNS = [
     "exit_code_index",
     "qos_index",
 ]
+# Those that come from the log line; all others come from the job.
+LINE_FEATURES = ["host", "year", "month", "day", "day_of_week", "hour", "minute", "second", "severity_index"]
 JOB_FEATURES = [
     "cpu_hours",
     "elapsed",
@@ -125,24 +127,60 @@ def build_features(
     """
     spark = logs_env.sparkSession
     base = output or work_dir(spark, "features")
-    log_extra = [c for c in keep if c in ("log_id", "timestamp_raw", "facility", "program", "message")]
-    job_extra = [c for c in keep if c not in log_extra and c != "row_id"]
     if dictionaries is None:
-        fitted = pair_dictionaries(logs_env, jobs_env, fit_fraction, seed)
-        save_dictionaries(fitted, f"{base}/_dictionaries")
-        dictionaries = load_dictionaries(spark, f"{base}/_dictionaries")
-    logs = log_side(logs_env, ["severity", *log_extra]).select("*", *calendar_parts("log_time"))
-    logs = encode(logs, dictionaries, ["severity"])
-    jobs = encode(job_side(jobs_env, [*JOB_FEATURES, *job_extra]), dictionaries, ["state", "exit_code", "qos"])
+        dictionaries = fitted_dictionaries(logs_env, jobs_env, base, fit_fraction, seed)
+    table = f"{base}/features"
+    # Jobs on one host repeat its lines, which this codec stores in the least room.
+    feature_rows(logs_env, jobs_env, dictionaries, keep, files).write.mode("overwrite").option(
+        "compression", "zstd"
+    ).parquet(table)
+    return spark.read.parquet(table), dictionaries
+
+
+def feature_rows(
+    logs_env: DataFrame, jobs_env: DataFrame, dictionaries: DataFrame, keep: list[str] = (), files: int = FEATURE_FILES
+) -> DataFrame:
+    """The rows of the feature table, not written: for uses that read them once.
+
+    A ``row_id`` in ``keep`` is unique, but may change if the rows are worked out again.
+    """
+    logs, jobs = _encoded_sides(logs_env, jobs_env, dictionaries, keep)
     # Spark joins in no fewer tasks than it is set to; each file takes the same number of them.
-    tasks = files * -(-int(spark.conf.get("spark.sql.shuffle.partitions")) // files)
+    tasks = files * -(-int(logs_env.sparkSession.conf.get("spark.sql.shuffle.partitions")) // files)
     rows = attribute(logs, jobs, strategy="shuffle", partitions=tasks).coalesce(files)
     if "row_id" in keep:
         rows = rows.withColumn("row_id", F.monotonically_increasing_id())
-    table = f"{base}/features"
-    # Jobs on one host repeat its lines, which this codec stores in the least room.
-    rows.select(*FEATURE_COLUMNS, *keep).write.mode("overwrite").option("compression", "zstd").parquet(table)
-    return spark.read.parquet(table), dictionaries
+    return rows.select(*FEATURE_COLUMNS, *keep)
+
+
+def feature_counts(logs_env: DataFrame, jobs_env: DataFrame, dictionaries: DataFrame) -> DataFrame:
+    """The values of the feature table with how many of its rows have them, without forming these rows.
+
+    Log lines (``is_line``) hold the columns in ``LINE_FEATURES`` and jobs all others.
+    ``n_pairs`` adds up to the rows of the table over any group of either.
+    """
+    counts = count_pairs(*_encoded_sides(logs_env, jobs_env, dictionaries))
+    return counts.select(*FEATURE_COLUMNS, "is_line", "n_pairs")
+
+
+def _encoded_sides(
+    logs_env: DataFrame, jobs_env: DataFrame, dictionaries: DataFrame, keep: list[str] = ()
+) -> tuple[DataFrame, DataFrame]:
+    """Log lines and job allocations with their columns of the feature table and of ``keep``."""
+    log_extra = [c for c in keep if c in ("log_id", "timestamp_raw", "facility", "program", "message")]
+    job_extra = [c for c in keep if c not in log_extra and c != "row_id"]
+    logs = log_side(logs_env, ["severity", *log_extra]).select("*", *calendar_parts("log_time"))
+    jobs = job_side(jobs_env, [*JOB_FEATURES, *job_extra])
+    return encode(logs, dictionaries, ["severity"]), encode(jobs, dictionaries, ["state", "exit_code", "qos"])
+
+
+def fitted_dictionaries(
+    logs_env: DataFrame, jobs_env: DataFrame, folder: str | None = None, fraction: float | None = None, seed: int = 42
+) -> DataFrame:
+    """The dictionaries of :func:`pair_dictionaries`, saved below ``folder`` and read back."""
+    path = f"{folder or work_dir(logs_env.sparkSession, 'features')}/_dictionaries"
+    save_dictionaries(pair_dictionaries(logs_env, jobs_env, fraction, seed), path)
+    return load_dictionaries(logs_env.sparkSession, path)
 
 
 def pair_dictionaries(

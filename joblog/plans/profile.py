@@ -11,31 +11,36 @@ from pyspark.sql.types import StringType
 from joblog.functions.times import utc_date, utc_day_start
 from joblog.operators.attribution import count_pairs, job_side, log_side
 from joblog.operators.jobs import has_interval
-from joblog.plans.features import FEATURES_SQL_BODY, _with_pairs
+from joblog.plans.features import FEATURE_COLUMNS, FEATURES_SQL_BODY, LINE_FEATURES, _with_pairs
 
 # The labels whose drift is measured: of the log line, then of the job.
 LOG_LABELS, JOB_LABELS = ["host", "severity"], ["partition", "state", "exit_code", "qos"]
 
 
-def feature_table_profile(features: DataFrame) -> DataFrame:
+def feature_table_profile(features: DataFrame, counted: bool = False) -> DataFrame:
     """Type, nulls, distinct values and range of every column: one row for each.
 
     Each column is read by itself and its rows are counted per value, which all
     tasks do for themselves; the exact figures follow from those counts.
+    ``features`` is a feature table or, if ``counted``, what ``feature_counts`` gives
+    in its place.
     """
-    fields = [(i + 1, f.name, f.dataType.simpleString()) for i, f in enumerate(features.schema)]
+    columns = [f for f in features.schema if not counted or f.name in FEATURE_COLUMNS]
+    fields = [(i + 1, f.name, f.dataType.simpleString()) for i, f in enumerate(columns)]
+    n_rows = F.sum("n_pairs") if counted else F.count("*")
 
-    def counted(position: int, name: str, kind: str) -> DataFrame:
+    def per_value(position: int, name: str, kind: str) -> DataFrame:
         # 0.0 and -0.0 are one value.
         value = F.col(name) + F.lit(0.0) if kind == "double" else F.col(name)
-        return features.groupBy(value.alias("value")).agg(F.count("*").alias("n")).select(
+        rows = features.filter(F.col("is_line") == F.lit(name in LINE_FEATURES)) if counted else features
+        return rows.groupBy(value.alias("value")).agg(n_rows.alias("n")).filter("n > 0").select(
             F.lit(position).alias("position"),
             F.col("value").cast("string").alias("value"),
             (F.lit(None) if kind == "string" else F.col("value")).cast("double").alias("number"),
             "n",
         )
 
-    values = reduce(DataFrame.union, (counted(*field) for field in fields))
+    values = reduce(DataFrame.union, (per_value(*field) for field in fields))
     known = F.col("value").isNotNull()
     figures = values.groupBy("position").agg(
         F.sum("n").alias("n_rows"),

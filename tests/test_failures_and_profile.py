@@ -97,6 +97,21 @@ def test_profile_and_preview_of_written_tables(spark, data_root, scratch, capsys
     assert runs.preview_feature_table(spark, None, path=f"{scratch}/seven").count() == 7
 
 
+def test_feature_rows_are_looked_at_without_being_written(spark, data_root, monkeypatch):
+    data_dir = f"{data_root}/odd"
+    table = runs.build_features(spark, data_dir)
+    wanted = {r.column_name: r for r in profile.feature_table_profile(table).collect()}
+
+    def written(*args, **kwargs):
+        raise AssertionError("the feature table was written")
+
+    monkeypatch.setattr(runs.feat, "build_features", written)
+    got = {r.column_name: r for r in runs.feature_table_profile(spark, data_dir).collect()}
+    assert got.keys() == wanted.keys()
+    for name, row in got.items():
+        assert row[:-1] == wanted[name][:-1] and row.mean_value == pytest.approx(wanted[name].mean_value)
+
+
 def test_run_logs_from_a_folder(spark, scratch):
     # Made-up driver logs: one that ended, one that failed, one without text.
     texts = {
