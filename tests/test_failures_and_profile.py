@@ -110,6 +110,8 @@ def test_feature_rows_are_looked_at_without_being_written(spark, data_root, monk
     assert got.keys() == wanted.keys()
     for name, row in got.items():
         assert row[:-1] == wanted[name][:-1] and row.mean_value == pytest.approx(wanted[name].mean_value)
+    some = runs.preview_feature_table(spark, data_dir, n=30)
+    assert some.columns == table.columns and some.exceptAll(table).count() == 0 and some.count() == 30
 
 
 def test_run_logs_from_a_folder(spark, scratch):
