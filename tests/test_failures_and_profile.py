@@ -101,6 +101,8 @@ def test_feature_rows_are_looked_at_without_being_written(spark, data_root, monk
     data_dir = f"{data_root}/odd"
     table = runs.build_features(spark, data_dir)
     wanted = {r.column_name: r for r in profile.feature_table_profile(table).collect()}
+    rows, dicts = runs._training_rows(spark, data_dir, ["log_id", "job_doc_id"])
+    inputs = runs.mdl.assemble_model_inputs(rows).select("log_id", "job_doc_id", "jobid", "is_test", "label", "features")
 
     def written(*args, **kwargs):
         raise AssertionError("the feature table was written")
@@ -112,6 +114,10 @@ def test_feature_rows_are_looked_at_without_being_written(spark, data_root, monk
         assert row[:-1] == wanted[name][:-1] and row.mean_value == pytest.approx(wanted[name].mean_value)
     some = runs.preview_feature_table(spark, data_dir, n=30)
     assert some.columns == table.columns and some.exceptAll(table).count() == 0 and some.count() == 30
+    assembled = runs.assemble_model_inputs(spark, data_dir)
+    assert assembled.select("row_id").distinct().count() == rows.count()
+    count = lambda df: collections.Counter(map(str, df.collect()))
+    assert count(assembled.drop("row_id")) == count(inputs)
 
 
 def test_run_logs_from_a_folder(spark, scratch):
