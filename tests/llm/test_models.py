@@ -156,3 +156,11 @@ def test_marked_ids_are_exact_however_large(spark):
     got = {r.doc_id for r in rows.filter(marks(rows, wanted)).collect()}
     assert got == {i for i in chosen if i is not None}
     assert rows.filter(marks(rows, wanted.limit(0))).count() == 0
+
+
+def test_filters_of_few_ids_take_little_room(spark, monkeypatch):
+    sizes, build = [], quality.key_filter
+    monkeypatch.setattr(quality, "key_filter", lambda *args: sizes.append(args[2] if len(args) > 2 else 1 << 27) or build(*args))
+    rows = spark.range(2000).withColumnRenamed("id", "doc_id")
+    assert rows.filter(marks(rows, rows.filter("doc_id % 3 = 0"))).count() == 667
+    assert sizes and max(sizes) <= 128 * 2000
